@@ -32,8 +32,12 @@ def is_blank(text: Column) -> Column:
 
 
 def split_pipe(col: Column) -> Column:
-    """Split a pipe-packed list and trim spaces from each piece. Null stays null."""
-    return F.transform(F.split(col, "[|]"), lambda p: F.trim(p))
+    """Split a pipe-packed list and trim spaces from each piece. Null stays null.
+
+    Trimming the whole string and splitting on spaces-pipe-spaces gives the
+    same pieces as trimming each piece, without a per-element lambda.
+    """
+    return F.split(F.trim(col), " *[|] *")
 
 
 def _accent_table() -> tuple[str, str]:

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crowdlabel.functions.text import split_pipe
 from crowdlabel.labels import NOT_STRESSFUL, OTHER, STRESS_LABELS, column_suffix
 from crowdlabel.operators.validation import normalized_labels, vote_reject_reason
 
@@ -37,9 +38,11 @@ def valid_vote_rows(judgements: DataFrame) -> DataFrame:
     are collapsed after ranking (see ``task_votes``), which saves a separate
     deduplicating aggregate.
     """
-    return (judgements
-            .filter(vote_reject_reason(F.col("answer"), F.col("severity"), F.col("is_stress")).isNull())
-            .withColumn("labels", normalized_labels(F.col("answer"))))
+    pieces = F.col("_pieces")
+    return (judgements.withColumn("_pieces", split_pipe(F.col("answer")))
+            .filter(vote_reject_reason(F.col("answer"), F.col("severity"), F.col("is_stress"), pieces=pieces).isNull())
+            .withColumn("labels", normalized_labels(F.col("answer"), pieces=pieces))
+            .drop("_pieces"))
 
 
 def task_votes(judgements: DataFrame, k: int = 5, extra: Sequence[str] = ()) -> DataFrame:
@@ -58,7 +61,7 @@ def task_votes(judgements: DataFrame, k: int = 5, extra: Sequence[str] = ()) ->
     ranked = v.withColumn("rank", F.dense_rank().over(w)).filter(F.col("rank") <= k)
     entry = F.struct(*[F.col(c) for c in VOTE_FIELDS])
     return (ranked.groupBy(TASK)
-            .agg(F.min("text").alias("text"), F.array_distinct(F.array_sort(F.collect_list(entry))).alias("votes")))
+            .agg(F.min("text").alias("text"), F.array_distinct(F.sort_array(F.collect_list(entry))).alias("votes")))
 
 
 def cut_votes(votes: Column, k) -> Column:
@@ -99,14 +102,14 @@ def n_ticked(votes: Column) -> Column:
 def weights_map(votes: Column) -> Column:
     """label -> points / (2 * voters), rounded half to even to 2 decimals; entries sorted by label."""
     n = F.size(votes)
-    return F.map_from_entries(F.array_sort(F.transform(
+    return F.map_from_entries(F.sort_array(F.transform(
         label_stats(votes), lambda s: F.struct(s["label"].alias("label"),
                                                F.bround(s["points"] / (2 * n), 2).alias("weight")))))
 
 
 def top_label(stats: Column) -> Column:
     """Most points; ties go to the label that appeared first."""
-    srt = F.array_sort(F.transform(stats, lambda s: F.struct(
+    srt = F.sort_array(F.transform(stats, lambda s: F.struct(
         (-s["points"]).alias("a"), s["first_seen"].alias("b"), s["position"].alias("c"), s["label"].alias("label"))))
     return srt[0]["label"]
 
@@ -114,7 +117,7 @@ def top_label(stats: Column) -> Column:
 def second_label(stats: Column) -> Column:
     """Runner-up: by points descending then appearance descending; the second entry,
     or the first when the second is the winner. Null for a single label."""
-    srt = F.array_sort(F.transform(stats, lambda s: F.struct(
+    srt = F.sort_array(F.transform(stats, lambda s: F.struct(
         (-s["points"]).alias("a"), (-s["first_seen"]).alias("b"), (-s["position"]).alias("c"),
         s["label"].alias("label"))))
     top = top_label(stats)
@@ -150,7 +153,7 @@ def severity_mean(votes: Column) -> Column:
 
 
 def severity_median(votes: Column) -> Column:
-    s = F.array_sort(F.transform(votes, lambda v: v["severity"].cast("double")))
+    s = F.sort_array(F.transform(votes, lambda v: v["severity"].cast("double")))
     n = F.size(s)
     mid = F.floor(n / 2).cast("int")
     return F.when(n % 2 == 1, F.get(s, mid)).otherwise((F.get(s, mid - 1) + F.get(s, mid)) / 2)
@@ -173,7 +176,7 @@ def plurality(votes: Column) -> Column:
         (-F.size(F.filter(answers, lambda a: a["answer"] == nm))).alias("neg_n"),
         F.array_min(F.transform(F.filter(answers, lambda a: a["answer"] == nm), lambda a: a["rank"])).alias("first"),
         nm.alias("answer")))
-    best = F.array_sort(scored)[0]
+    best = F.sort_array(scored)[0]
     return F.struct(best["answer"].alias("answer"), (-best["neg_n"]).cast("bigint").alias("n_answer"))
 
 
@@ -181,7 +184,11 @@ def plurality(votes: Column) -> Column:
 
 
 def consensus_columns(votes: Column) -> list[Column]:
-    """All consensus columns of a task, computed from its (already budget-cut) vote array."""
+    """All consensus columns of a task from its (already budget-cut) vote array, as one projection.
+
+    Prefer ``with_consensus``, which stages the shared label statistics so
+    they are computed once per row.
+    """
     stats = label_stats(votes)
     st, stc = flag_of(votes, "is_stress")
     cv, cvc = flag_of(votes, "is_covid")
@@ -199,10 +206,53 @@ def consensus_columns(votes: Column) -> list[Column]:
     ]
 
 
+CONSENSUS_FIELDS = ("top_label", "second_label", "weights", "n_ticked", "n_voters", "is_stressor",
+                    "is_stressor_conf", "is_covid", "is_covid_conf", "avg_severity", "median_severity",
+                    "sd_severity")
+
+
+def with_consensus(df: DataFrame, votes: Column, keep: Sequence[str]) -> DataFrame:
+    """Adds the consensus columns computed from ``votes``, keeping the columns ``keep``.
+
+    The label statistics and the two orderings are materialized as columns in
+    successive projections; the optimizer keeps them separate because they
+    are referenced more than once, so each is evaluated once per row.
+    """
+    keep = list(keep)
+    v = df.select(*keep, votes.alias("_v"))
+    v = v.select(*keep, "_v", label_stats(F.col("_v")).alias("_s"), F.size("_v").alias("_n"))
+    win = F.sort_array(F.transform(F.col("_s"), lambda s: F.struct(
+        (-s["points"]).alias("a"), s["first_seen"].alias("b"), s["position"].alias("c"), s["label"].alias("label"))))
+    run = F.sort_array(F.transform(F.col("_s"), lambda s: F.struct(
+        (-s["points"]).alias("a"), (-s["first_seen"]).alias("b"), (-s["position"]).alias("c"),
+        s["label"].alias("label"))))
+    v = v.select("*", win[0]["label"].alias("top_label"), run.alias("_run"))
+    second = F.when(F.size("_s") > 1, F.when(F.col("_run")[1]["label"] == F.col("top_label"), F.col("_run")[0]["label"])
+                    .otherwise(F.col("_run")[1]["label"]))
+    wmap = F.map_from_entries(F.sort_array(F.transform(
+        F.col("_s"), lambda s: F.struct(s["label"].alias("label"), F.bround(s["points"] / (2 * F.col("_n")), 2)
+                                         .alias("weight")))))
+    st, stc = flag_of(F.col("_v"), "is_stress")
+    cv, cvc = flag_of(F.col("_v"), "is_covid")
+    v = v.select(*keep, "_v", "top_label", second.alias("second_label"), wmap.alias("weights"),
+                 n_ticked(F.col("_v")).alias("n_ticked"), F.col("_n").cast("bigint").alias("n_voters"),
+                 st.alias("is_stressor"), stc.alias("is_stressor_conf"), cv.alias("is_covid"),
+                 cvc.alias("is_covid_conf"), severity_mean(F.col("_v")).alias("_mean"))
+    sev = F.sort_array(F.transform(F.col("_v"), lambda x: x["severity"].cast("double")))
+    mid = F.floor(F.col("_n") / 2).cast("int")
+    median = F.when(F.col("_n") % 2 == 1, F.get(F.col("_srt"), mid)).otherwise(
+        (F.get(F.col("_srt"), mid - 1) + F.get(F.col("_srt"), mid)) / 2)
+    ss = F.aggregate(F.col("_v"), F.lit(0.0),
+                     lambda a, x: a + (x["severity"] - F.col("_mean")) * (x["severity"] - F.col("_mean")))
+    v = v.select("*", sev.alias("_srt"), F.size("_v").alias("_n"))
+    return v.select(*keep, *CONSENSUS_FIELDS[:9], F.col("_mean").alias("avg_severity"),
+                    median.alias("median_severity"), F.bround(F.sqrt(ss / F.col("_n")), 2).alias("sd_severity"))
+
+
 def task_consensus(tasks: DataFrame, k: int | None = None) -> DataFrame:
     """Adds the consensus columns to ``task_votes`` rows, optionally cutting to budget k first."""
     votes = F.col("votes") if k is None else cut_votes(F.col("votes"), k)
-    return tasks.select("*", *consensus_columns(votes))
+    return with_consensus(tasks, votes, [c for c in tasks.columns if c != "votes"])
 
 
 def label_weight_rows(tasks: DataFrame) -> DataFrame:
@@ -264,7 +314,7 @@ CONSENSUS_COLUMNS = (
 
 def sentence_consensus(judgements: DataFrame, sentences: DataFrame, k: int = 5) -> DataFrame:
     """Flagship: per master sentence, the consensus of its task's first k valid votes and its provenance."""
-    per_task = task_consensus(task_votes(judgements, k)).drop("votes")
+    per_task = task_consensus(task_votes(judgements, k))
     per_text = first_task_per_text(per_task)
     return per_text.join(provenance(sentences), "text").select(*CONSENSUS_COLUMNS)
 
@@ -280,4 +330,4 @@ def budget_consensus(judgements: DataFrame, sentences: DataFrame,
     kept = first_task_per_text(tasks).join(provenance(sentences).select("text", "sentence_id"), "text")
     ks = F.array(*[F.lit(int(b)) for b in budgets])
     per_k = kept.select("sentence_id", TASK, F.explode(ks).alias("k"), "votes")
-    return per_k.select("k", "sentence_id", TASK, *consensus_columns(cut_votes(F.col("votes"), F.col("k"))))
+    return with_consensus(per_k, cut_votes(F.col("votes"), F.col("k")), ["k", "sentence_id", TASK])

@@ -39,13 +39,13 @@ def dedupe_judgements(votes: DataFrame) -> DataFrame:
 
 
 def vote_reject_reason(answer: Column, severity: Column, is_stress: Column,
-                       not_stressful: str = NOT_STRESSFUL) -> Column:
-    """The first vote-form rule an answer breaks, or null."""
-    pieces = split_pipe(answer)
+                       not_stressful: str = NOT_STRESSFUL, pieces: Column | None = None) -> Column:
+    """The first vote-form rule an answer breaks, or null. ``pieces`` may pass the split answer."""
+    pieces = split_pipe(answer) if pieces is None else pieces
     first = pieces[0]
     return (
         F.when(answer.isNotNull() & (F.size(pieces) > 2), F.lit("too_many_labels"))
-        .when(answer.isNull() | F.exists(pieces, lambda p: p == F.lit("")) | severity.isNull()
+        .when(answer.isNull() | F.array_contains(pieces, "") | severity.isNull()
               | (severity == -1) | is_stress.isNull(), F.lit("unanswered"))
         .when((is_stress == 1) & (first == not_stressful), F.lit("stress_but_not_stressful"))
         .when((is_stress == 0) & (first != not_stressful), F.lit("not_stress_but_label"))
@@ -56,18 +56,21 @@ def vote_reject_reason(answer: Column, severity: Column, is_stress: Column,
 
 def audit_judgements(votes: DataFrame) -> DataFrame:
     """Adds ``reject_reason`` (null for a valid vote)."""
-    return votes.withColumn(
-        "reject_reason", vote_reject_reason(F.col("answer"), F.col("severity"), F.col("is_stress")))
+    staged = votes.withColumn("_pieces", split_pipe(F.col("answer")))
+    return staged.withColumn(
+        "reject_reason", vote_reject_reason(F.col("answer"), F.col("severity"), F.col("is_stress"),
+                                            pieces=F.col("_pieces"))).drop("_pieces")
 
 
-def normalized_labels(answer: Column, not_stressful: str = NOT_STRESSFUL, other: str = OTHER) -> Column:
+def normalized_labels(answer: Column, not_stressful: str = NOT_STRESSFUL, other: str = OTHER,
+                      pieces: Column | None = None) -> Column:
     """The answer's label list with Not Stressful folded into Other.
 
     One piece 'Not Stressful' -> [Other]; a pair led by 'Not Stressful' has it
     replaced by Other, and Other+Other collapses to [Other]. Everything else is
     kept as split (trimmed), in order.
     """
-    pieces = split_pipe(answer)
+    pieces = split_pipe(answer) if pieces is None else pieces
     first = pieces[0]
     return (
         F.when(answer.isNull(), F.lit(None).cast("array<string>"))
