@@ -226,9 +226,12 @@ def ambiguity(x: Column) -> tuple[Column, Column, Column]:
     return sd, n_above, F.when(n_above > 1, 1).otherwise(0)
 
 
-def multi_hot(x: Column, t) -> Column:
-    """1 where a value exceeds t times the array's population standard deviation."""
-    sd = arr_sd(x, ddof=0)
+def multi_hot(x: Column, t, sd: Column | None = None) -> Column:
+    """1 where a value exceeds t times the array's population standard deviation.
+
+    Pass ``sd`` as an already computed column to avoid re-evaluating it inside the lambda.
+    """
+    sd = arr_sd(x, ddof=0) if sd is None else sd
     tt = t if isinstance(t, Column) else F.lit(float(t))
     return F.transform(x, lambda v: F.when(v > tt * sd, 1).otherwise(0))
 

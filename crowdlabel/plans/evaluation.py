@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crowdlabel.functions.arrays import arr_sd
 from crowdlabel.labels import OTHER
 from crowdlabel.operators import evaluation as E
 from crowdlabel.sources.tables import Tables
@@ -81,11 +82,15 @@ def ambiguity_flag(spark: SparkSession, data_dir: str) -> DataFrame:
                     wa.alias("weight_ambiguous"))
 
 
+def _with_sds(df: DataFrame) -> DataFrame:
+    return df.select("*", arr_sd(F.col("scores"), 0).alias("_sd_s"), arr_sd(F.col("target_weights"), 0).alias("_sd_w"))
+
+
 def multi_hot(spark: SparkSession, data_dir: str, t: float = 1.0) -> DataFrame:
     """Multi-label sets from scores and weights: on where a value exceeds t standard deviations."""
-    s = _scores(spark, data_dir)
-    return s.select(*KEYS, "sentence_id", E.multi_hot(F.col("scores"), t).alias("pred_hot"),
-                    E.multi_hot(F.col("target_weights"), t).alias("true_hot"))
+    s = _with_sds(_scores(spark, data_dir))
+    return s.select(*KEYS, "sentence_id", E.multi_hot(F.col("scores"), t, F.col("_sd_s")).alias("pred_hot"),
+                    E.multi_hot(F.col("target_weights"), t, F.col("_sd_w")).alias("true_hot"))
 
 
 def multilabel_metrics(spark: SparkSession, data_dir: str, t: float = 1.0) -> DataFrame:
@@ -101,9 +106,10 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multi-label metrics for t = 0.5, 0.6, ..., 3.9 applied to truth and prediction."""
     test = _scores(spark, data_dir).filter(F.col("split") == "test")
     ts = F.transform(F.sequence(F.lit(5), F.lit(39)), lambda k: k / 10.0)
-    rows = test.select(*KEYS, "sentence_id", "scores", "target_weights", F.explode(ts).alias("t"))
-    hot = rows.select(*KEYS, "t", E.multi_hot(F.col("scores"), F.col("t")).alias("pred_hot"),
-                      E.multi_hot(F.col("target_weights"), F.col("t")).alias("true_hot"))
+    rows = _with_sds(test).select(*KEYS, "sentence_id", "scores", "target_weights", "_sd_s", "_sd_w",
+                                  F.explode(ts).alias("t"))
+    hot = rows.select(*KEYS, "t", E.multi_hot(F.col("scores"), F.col("t"), F.col("_sd_s")).alias("pred_hot"),
+                      E.multi_hot(F.col("target_weights"), F.col("t"), F.col("_sd_w")).alias("true_hot"))
     return E.multilabel_scores(hot, KEYS + ["t"]).select(*KEYS, "t", "exact_match", "weighted_f1",
                                                          "hamming_loss", "hamming_score")
 
