@@ -7,3 +7,11 @@ table readers and writers (``crowdlabel.sources``), column-expression helpers
 """
 
 __all__ = ["labels", "session"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions handed to Python workers (Pandas UDF bodies) are shipped by value,
+# so executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

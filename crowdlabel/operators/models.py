@@ -56,14 +56,15 @@ def softmax(x: Column) -> Column:
 def ovr_margins(train: DataFrame, test: DataFrame, classifier, n_labels: int = len(STRESS_LABELS),
                 weight_col: str | None = None, parallelism: int = 9) -> DataFrame:
     """One-versus-rest fit; adds ``margins`` (per-label raw scores, padded to n_labels) to ``test``."""
-    ovr = OneVsRest(classifier=classifier, featuresCol="features", labelCol="label",
-                    rawPredictionCol="_raw", predictionCol="_pred", parallelism=parallelism)
+    # OneVsRestModel reads each sub-model's raw column under its own column
+    # name, so both keep Spark's default names.
+    ovr = OneVsRest(classifier=classifier, featuresCol="features", labelCol="label", parallelism=parallelism)
     if weight_col:
         ovr = ovr.setWeightCol(weight_col)
     model = ovr.fit(train)
-    out = model.transform(test).withColumn("_m", vector_to_array("_raw"))
+    out = model.transform(test).withColumn("_m", vector_to_array("rawPrediction"))
     pad = F.array_repeat(F.lit(float("-inf")), F.lit(n_labels) - F.size("_m"))
-    return out.withColumn("margins", F.concat("_m", pad)).drop("_raw", "_pred", "_m")
+    return out.withColumn("margins", F.concat("_m", pad)).drop("rawPrediction", "prediction", "_m")
 
 
 def _kernel(kind: str, gamma: float, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -112,6 +113,7 @@ def nystroem_features(spark: SparkSession, train: DataFrame, frames: Sequence[Da
 
     res = []
     for f in frames:
+        f = f.drop("features")
         schema = ", ".join(f"`{c}` {t}" for c, t in f.dtypes if c != "features_arr") + ", kernel_arr array<double>"
         mapped = f.mapInPandas(run, schema)
         res.append(mapped.withColumn("features", array_to_vector("kernel_arr")).drop("kernel_arr"))

@@ -47,6 +47,12 @@ def run_rows(spark: SparkSession, data_dir: str, run_id: str = "soft-head", tria
 
 
 def assemble_features(spark: SparkSession, data_dir: str, mode: str = "both", run_id: str = "soft-head",
+                      trial: int = 0) -> DataFrame:
+    """One feature array per run sentence: its vector, its TF-IDF weights in term order, or both side by side."""
+    return labelled_features(spark, data_dir, mode, run_id, trial).select("sentence_id", "split", "features")
+
+
+def labelled_features(spark: SparkSession, data_dir: str, mode: str = "both", run_id: str = "soft-head",
                       trial: int = 0, clean: bool = False) -> DataFrame:
     """One feature array per run sentence: its vector, its TF-IDF weights (vocabulary in term order), or both.
 
@@ -82,7 +88,7 @@ def assemble_features(spark: SparkSession, data_dir: str, mode: str = "both", ru
 
 
 def _labelled(spark: SparkSession, data_dir: str, mode: str = "both", clean: bool = False):
-    f = assemble_features(spark, data_dir, mode, clean=clean).filter(F.col("true_label").isNotNull()) \
+    f = labelled_features(spark, data_dir, mode, clean=clean).filter(F.col("true_label").isNotNull()) \
         .withColumn("label", M.label_index(F.col("true_label"))).withColumnRenamed("features", "features_arr")
     f = M.with_vector_features(f)
     return f.filter(F.col("split") == "train"), f.filter(F.col("split") == "test")
