@@ -161,3 +161,19 @@ SELECT DISTINCT judgement_id, severity, CASE
   WHEN severity BETWEEN 4 AND 6 THEN 'Moderate' WHEN severity BETWEEN 7 AND 9 THEN 'Severe'
   WHEN severity = 10 THEN 'Extreme' END AS band
 FROM judgements"""
+
+JUDGEMENT_INGEST_SQL = FIRST_VOTES_CTE + """
+SELECT judgement_id, hit_id, worker_id, vote_seq, text, labels, severity, is_stress, is_covid, batch,
+       submitted_at, loaded_at FROM v"""
+
+# Per task: the batch consensus over every valid vote, plus the number of distinct valid judgements.
+STREAMING_CONSENSUS_SQL = FIRST_VOTES_CTE + """
+, nv AS (SELECT hit_id, count(DISTINCT judgement_id) AS n_valid FROM v GROUP BY hit_id)
+SELECT t.hit_id, t.top_label, t.second_label, t.n_ticked, t.is_stressor, nv.n_valid
+FROM task t JOIN nv USING (hit_id)"""
+
+# Per task after merging every batch: the k = 5 consensus and the greatest batch among its valid votes.
+CONSENSUS_UPSERT_SQL = FIRST_VOTES_CTE + """
+, lb AS (SELECT hit_id, max(batch) AS last_batch FROM v GROUP BY hit_id)
+SELECT t.hit_id, t.top_label, t.second_label, t.is_stressor, t.avg_severity, lb.last_batch
+FROM task t JOIN lb USING (hit_id)"""

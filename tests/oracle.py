@@ -6,6 +6,8 @@ import glob
 import math
 import os
 
+import datetime
+
 import duckdb
 
 
@@ -25,6 +27,8 @@ def _norm(v, digits):
         if math.isnan(v):
             return "nan"
         return round(v, digits) + 0.0
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
