@@ -78,8 +78,10 @@ def stratified_split(df: DataFrame, p=0.2, rule: str = "floor_plus_one", seed=0,
         sizes = df.groupBy(*strata).agg(F.count(F.lit(1)).alias("_n"))
         total_n = F.sum("_n").over(Window.partitionBy(F.lit(0)))
         t_total = F.ceil(total_n.cast("decimal(20,0)") * S.exact_decimal(p)).cast("bigint")
-        sizes = sizes.withColumn("_N", total_n).withColumn("_T", t_total)
-        quotas = S.largest_remainder(sizes, strata[0], F.col("_n") * F.col("_T"), F.col("_N"), F.col("_T"))
+        # Column names are case-insensitive, so the totals get names distinct from "_n".
+        sizes = sizes.withColumn("_rows", total_n).withColumn("_test_total", t_total)
+        quotas = S.largest_remainder(sizes, strata[0], F.col("_n") * F.col("_test_total"), F.col("_rows"),
+                                     F.col("_test_total"))
         ranked = ranked.join(F.broadcast(quotas.select(*strata, "quota")), strata, "left")
         quota = F.coalesce(F.col("quota"), F.lit(0))
     else:
