@@ -14,12 +14,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdlabel.labels import STRESS_LABELS
 from crowdlabel.operators import curation as U
 from crowdlabel.operators import evaluation as E
+from crowdlabel.operators import model_selection as MS
 from crowdlabel.operators import models as M
 from crowdlabel.operators import text as X
 from crowdlabel.plans.curation import consensus
@@ -87,10 +88,16 @@ def labelled_features(spark: SparkSession, data_dir: str, mode: str = "both", ru
     return out.select("sentence_id", "split", "true_label", "target_weights", feats.alias("features"))
 
 
+def _cut(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder, so iterative fits reread it instead of its lineage."""
+    checkpoint_dir(spark)
+    return df.checkpoint()
+
+
 def _labelled(spark: SparkSession, data_dir: str, mode: str = "both", clean: bool = False):
     f = labelled_features(spark, data_dir, mode, clean=clean).filter(F.col("true_label").isNotNull()) \
         .withColumn("label", M.label_index(F.col("true_label"))).withColumnRenamed("features", "features_arr")
-    f = M.with_vector_features(f)
+    f = M.with_vector_features(_cut(spark, f))
     return f.filter(F.col("split") == "train"), f.filter(F.col("split") == "test")
 
 
@@ -157,7 +164,7 @@ def classical_text_classifier(spark: SparkSession, data_dir: str, model_dir: str
 
 def _vector_rows(spark: SparkSession, data_dir: str, run_id: str = "soft-head", trial: int = 0) -> DataFrame:
     rows = run_rows(spark, data_dir, run_id, trial).join(_vector_or_zeros(spark, data_dir), "sentence_id", "left")
-    return rows.withColumn("features_arr", _zeros_if_missing())
+    return _cut(spark, rows.withColumn("features_arr", _zeros_if_missing()))
 
 
 def _one_hot_targets(label_col: str = "true_label") -> F.Column:
@@ -198,12 +205,18 @@ def covid_flag_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Fit the single-label head, save it, reload it and score every sentence with a vector."""
+    """Fit the single-label head, save it, reload it and score every sentence with a vector.
+
+    The reloaded coefficients are checked against the fitted ones before
+    scoring, so the batch scores are those of the in-memory model.
+    """
     rows = _vector_rows(spark, data_dir).filter(F.col("true_label").isNotNull()).withColumn("y", _one_hot_targets())
     model = M.fit_label_sigmoids(rows.filter(F.col("split") == "train"), "y", DIM)
     path = model_path or os.path.join(checkpoint_dir(spark), "models", f"single-label-head-{uuid.uuid4().hex}")
     model.write().overwrite().save(path)
     loaded = LogisticRegressionModel.load(path)
+    if list(loaded.coefficients.toArray()) != list(model.coefficients.toArray()):
+        raise RuntimeError(f"reloaded model at {path} differs from the fitted one")
     vecs = Tables(spark, data_dir).sentence_vectors.filter(F.col("vector").isNotNull()).select(
         "sentence_id", F.transform("vector", lambda x: x.cast("double")).alias("features_arr"))
     scored = vecs.withColumn("scores", M.sigmoid_scores(loaded, DIM))
@@ -222,94 +235,85 @@ def _consensus_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.join(v, "sentence_id").select("sentence_id", "top_label", "features_arr", weights.alias("target_weights"))
 
 
-def _trials(spark: SparkSession, data_dir: str, trials: int, fit_and_score, parallel: int = 4) -> list[DataFrame]:
-    base = _consensus_vectors(spark, data_dir)
-    base = base.checkpoint() if spark.sparkContext.getCheckpointDir() else base.persist()
+def run_trials(spark: SparkSession, data_dir: str, trials: int, fit_and_score, out_dir: str, settings: dict,
+               parallel: int = 4) -> DataFrame:
+    """Run seeded trials and return all their scored test rows, read back from ``out_dir``.
+
+    Features are computed once and checkpointed to the shared checkpoint
+    folder, which cuts their lineage for every trial. Each trial's distributed
+    fit writes its scored rows to ``out_dir/trial=<t>`` (overwritten on a
+    rerun), and the settings go to ``out_dir/_settings``; results never pass
+    through the driver. Trials are independent jobs, a few submitted at once.
+    """
+    checkpoint_dir(spark)
+    base = _consensus_vectors(spark, data_dir).checkpoint()
+    spark.createDataFrame([(experiment_settings(trials=trials, **settings),)], "settings string") \
+        .write.mode("overwrite").json(os.path.join(out_dir, "_settings"))
 
     def one(trial):
         split = U.stratified_split(base, 0.2, "floor_plus_one", trial, ["top_label"])
-        return fit_and_score(trial, split)
+        fit_and_score(trial, split).write.mode("overwrite").parquet(os.path.join(out_dir, f"trial={trial}"))
 
-    checkpoint_dir(spark)
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        return list(pool.map(one, range(trials)))
+        list(pool.map(one, range(trials)))
+    return spark.read.parquet(*[os.path.join(out_dir, f"trial={t}") for t in range(trials)])
 
 
-def repeated_holdout_evaluation(spark: SparkSession, data_dir: str, trials: int = 20) -> DataFrame:
+def repeated_holdout_evaluation(spark: SparkSession, data_dir: str, trials: int = 20,
+                                out_dir: str | None = None) -> DataFrame:
     """Twenty seeded stratified splits, each fitting the single-label head; per-class report per trial."""
+    out_dir = out_dir or os.path.join(checkpoint_dir(spark), f"holdout-{uuid.uuid4().hex}")
+
     def fit_and_score(trial, split):
-        split = split.withColumn("y", _one_hot_targets("top_label")).persist()
+        split = split.withColumn("y", _one_hot_targets("top_label"))
         model = M.fit_label_sigmoids(split.filter(F.col("split") == "train"), "y", DIM)
         test = split.filter(F.col("split") == "test").withColumn("scores", M.sigmoid_scores(model, DIM))
-        scored = test.select(F.lit("holdout").alias("run_id"), F.lit(trial).alias("trial"),
-                             F.col("top_label").alias("true_label"),
-                             M.argmax_label(F.col("scores")).alias("predicted_label"))
-        rows = scored.collect()
-        return spark.createDataFrame(rows, scored.schema) if rows else scored
+        return test.select(F.lit("holdout").alias("run_id"), F.lit(trial).alias("trial"), "sentence_id",
+                           F.col("top_label").alias("true_label"),
+                           M.argmax_label(F.col("scores")).alias("predicted_label"), "scores")
 
-    parts = _trials(spark, data_dir, trials, fit_and_score)
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    return E.classification_report(allp)
+    scored = run_trials(spark, data_dir, trials, fit_and_score, out_dir,
+                        {"head": "single-label", "p": 0.2, "quota": "floor_plus_one"})
+    return E.classification_report(scored)
 
 
-def soft_label_holdout(spark: SparkSession, data_dir: str, trials: int = 20) -> DataFrame:
+def soft_label_holdout(spark: SparkSession, data_dir: str, trials: int = 20, out_dir: str | None = None) -> DataFrame:
     """Twenty seeded splits fitting the soft-label head; per-label AUC and the trial's mean cross-entropy."""
+    out_dir = out_dir or os.path.join(checkpoint_dir(spark), f"soft-holdout-{uuid.uuid4().hex}")
+
     def fit_and_score(trial, split):
-        split = split.persist()
         model = M.fit_label_sigmoids(split.filter(F.col("split") == "train"), "target_weights", DIM)
-        test = split.filter(F.col("split") == "test").withColumn("scores", M.sigmoid_scores(model, DIM)) \
-            .select(F.lit("soft").alias("run_id"), F.lit(trial).alias("trial"), "scores", "target_weights")
-        rows = test.collect()
-        return spark.createDataFrame(rows, test.schema) if rows else test
-
-    parts = _trials(spark, data_dir, trials, fit_and_score)
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    auc = E.roc_auc(allp, 1.0)
-    loss = E.soft_losses(allp)
+        test = split.filter(F.col("split") == "test").withColumn("scores", M.sigmoid_scores(model, DIM))
+        return test.select(F.lit("soft").alias("run_id"), F.lit(trial).alias("trial"), "sentence_id", "scores",
+                           "target_weights")
+
+    scored = run_trials(spark, data_dir, trials, fit_and_score, out_dir,
+                        {"head": "soft-label", "p": 0.2, "quota": "floor_plus_one"})
+    auc = E.roc_auc(scored, 1.0)
+    loss = E.soft_losses(scored)
     return auc.join(loss, ["run_id", "trial"]).select("trial", "label", "auc", "mean_bce")
 
 
 def grid_search(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 0,
                 kernels: Sequence[str] = ("linear", "rbf", "poly", "sigmoid"),
                 cs: Sequence[float] = (1.0, 10.0, 100.0, 1000.0), gammas: Sequence[float] = (0.001, 0.0001)) -> DataFrame:
-    """Five-fold cross-validated macro F1 of support vector settings (kernel, C, gamma) on training rows.
+    """Five-fold cross-validated macro F1 of every (kernel, C, gamma) setting on a run's training rows.
 
-    Kernels are explicit feature maps against landmark rows (linear: the
-    features themselves); each setting's five folds and nine labels are fitted
-    as one-versus-rest LinearSVC models with regularization 1 / (C n).
+    Folds are stratified by label and fixed by ``seed``; test rows are never
+    read. Each setting is a one-versus-rest least-squares SVM on a kernel map
+    against shared landmark rows (gamma is ignored by the linear kernel), so
+    the whole grid costs two passes over the rows. ``best`` marks the highest
+    mean F1, ties to the first setting in grid order.
     """
-    from pyspark.ml.classification import LinearSVC
     train, _ = _labelled(spark, data_dir)
-    train = train.withColumn("fold", F.pmod(F.xxhash64(F.lit(f"fold:{seed}"), "sentence_id"), F.lit(folds)))
-    n = train.count()
-    settings = [(k, c, g) for k in kernels for c in cs for g in gammas]
-    results = []
-    for kernel, c, g in settings:
-        f1s = []
-        for fold in range(folds):
-            tr = train.filter(F.col("fold") != fold)
-            te = train.filter(F.col("fold") == fold)
-            if kernel == "linear":
-                tr_f, te_f = tr, te
-            else:
-                tr_f, te_f = _kernel_map(spark, kernel, g, tr, te, seed)
-            out = M.ovr_margins(tr_f, te_f, LinearSVC(maxIter=50, regParam=1.0 / (c * max(n, 1))))
-            scored = out.select(F.lit("cv").alias("run_id"), F.lit(fold).alias("trial"), "true_label",
-                                M.argmax_label(F.col("margins")).alias("predicted_label"))
-            rep = E.classification_report(scored).filter(F.col("class") == "macro avg").collect()
-            f1s.append(rep[0]["f1"] if rep else 0.0)
-        results.append((kernel, float(c), "scale" if kernel == "linear" else str(g), float(sum(f1s) / len(f1s))))
-    best = max(range(len(results)), key=lambda i: (results[i][3], -i))
-    rows = [(k, c, g, f, 1 if i == best else 0) for i, (k, c, g, f) in enumerate(results)]
-    return spark.createDataFrame(rows, "kernel string, c double, gamma string, mean_f1 double, best int")
-
-
-def _kernel_map(spark, kernel, gamma, tr, te, seed):
-    return M.nystroem_features(spark, tr, [tr, te], gamma=gamma, seed=seed, kind=kernel)
+    rows = MS.stratified_folds(train.select("sentence_id", F.col("label").cast("int").alias("label"), "features_arr"),
+                               "label", "sentence_id", folds, seed)
+    settings = [(k, float(c), float(g)) for k in kernels for c in cs for g in gammas]
+    scores = MS.grid_scores(spark, rows, settings, len(STRESS_LABELS), folds, seed=seed)
+    # The grid is a short list of settings: one ordering over it picks the best.
+    order = Window.partitionBy(F.lit(0)).orderBy(F.col("mean_f1").desc(), F.col("setting"))
+    return scores.withColumn("best", (F.row_number().over(order) == 1).cast("int")) \
+        .select("kernel", "c", "gamma", "mean_f1", "best")
 
 
 def experiment_settings(**kw) -> str:
