@@ -179,3 +179,25 @@ def class_sizes(df: DataFrame, label_col: str = "top_label", size_col: str = "cl
     """Attaches each row's class size: a partial aggregate joined back (broadcast when small)."""
     sizes = df.groupBy(label_col).agg(F.count(F.lit(1)).alias(size_col))
     return df.join(sizes, label_col)
+
+
+def training_rows(df: DataFrame, label_col: str = "top_label", excluded: Sequence[str] = (),
+                  positive_only: bool = False, flag_col: str = "is_stressor", text_col: str = "text",
+                  missing_text: str = "") -> DataFrame:
+    """Rows fit for training: a non-null label outside ``excluded``, optionally stressors only, text never null."""
+    lab = F.col(label_col)
+    out = df.filter(lab.isNotNull() & ~lab.isin(list(excluded))) if excluded else df.filter(lab.isNotNull())
+    if positive_only:
+        out = out.filter(F.col(flag_col) == 1)
+    return out.withColumn(text_col, F.coalesce(F.col(text_col), F.lit(missing_text)))
+
+
+def conform_columns(df: DataFrame, layout: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Rename, order and type columns by ``layout`` (source name, output name, type); drop the rest.
+
+    A source column absent from ``df`` becomes a typed null, so tables from
+    different exports line up by name before a union.
+    """
+    have = set(df.columns)
+    cols = [(F.col(f"`{src}`") if src in have else F.lit(None)).cast(typ).alias(dst) for src, dst, typ in layout]
+    return df.select(*cols)
