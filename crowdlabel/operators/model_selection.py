@@ -75,6 +75,20 @@ def _add_partials(pdf: pd.DataFrame) -> pd.DataFrame:
                          "zy": [np.sum(np.stack(pdf["zy"].to_numpy()), axis=0)]})
 
 
+SUMS_SCHEMA = "map int, fold int, zz array<double>, zy array<double>"
+
+
+def tree_sum(partial: DataFrame) -> DataFrame:
+    """One row per (map, fold): the element-wise sums of the partial Z'Z and Z'Y rows.
+
+    Two-level tree: partials are first added within buckets of partitions,
+    then across buckets, so no task receives one partial per input partition.
+    """
+    bucketed = partial.withColumn("_b", F.spark_partition_id() % F.lit(TREE_FANIN))
+    level1 = bucketed.groupBy("map", "fold", "_b").applyInPandas(_add_partials, SUMS_SCHEMA)
+    return level1.groupBy("map", "fold").applyInPandas(_add_partials, SUMS_SCHEMA)
+
+
 def grid_scores(spark: SparkSession, rows: DataFrame, settings: Sequence[tuple[str, float, float]],
                 n_labels: int, folds: int = 5, n_landmarks: int = 200, seed: int = 0) -> DataFrame:
     """Mean macro F1 over folds of each (kernel, C, gamma) in ``settings``, in the given order.
@@ -133,13 +147,7 @@ def grid_scores(spark: SparkSession, rows: DataFrame, settings: Sequence[tuple[s
                 out.append((int(pdf["map"].iloc[0]), f, float(c), w.ravel()))
         return pd.DataFrame(out, columns=["map", "fold", "c", "w"])
 
-    sums_schema = "map int, fold int, zz array<double>, zy array<double>"
-    partial = rows.select("features_arr", "label", "fold").mapInPandas(sums, sums_schema)
-    # Two-level tree: partials are first added within buckets of partitions, then across buckets, so no task
-    # receives one partial per input partition.
-    bucketed = partial.withColumn("_b", F.spark_partition_id() % F.lit(TREE_FANIN))
-    level1 = bucketed.groupBy("map", "fold", "_b").applyInPandas(_add_partials, sums_schema)
-    totals = level1.groupBy("map", "fold").applyInPandas(_add_partials, sums_schema)
+    totals = tree_sum(rows.select("features_arr", "label", "fold").mapInPandas(sums, SUMS_SCHEMA))
     weights = totals.groupBy("map").applyInPandas(solve, "map int, fold int, c double, w array<double>").collect()
     # The weights are bounded by settings x folds x landmarks x labels.
     wts = {(r["map"], r["fold"], r["c"]): np.asarray(r["w"]).reshape(m, n_labels) for r in weights}

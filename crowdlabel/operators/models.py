@@ -25,9 +25,6 @@ from pyspark.sql import functions as F
 from crowdlabel.functions.hashing import seeded_hash
 from crowdlabel.labels import STRESS_LABELS
 
-MAX_LANDMARKS = 2000
-
-
 def label_index(col: Column, labels: Sequence[str] = STRESS_LABELS) -> Column:
     return (F.array_position(F.array(*[F.lit(x) for x in labels]), col) - 1).cast("double")
 
@@ -67,59 +64,6 @@ def ovr_margins(train: DataFrame, test: DataFrame, classifier, n_labels: int = l
     return out.withColumn("margins", F.concat("_m", pad)).drop("rawPrediction", "prediction", "_m")
 
 
-def _kernel(kind: str, gamma: float, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Kernel matrix between rows of a and b: rbf, poly (degree 3, coef 1) or sigmoid (coef 0)."""
-    if kind == "rbf":
-        d = (a * a).sum(1)[:, None] - 2 * a @ b.T + (b * b).sum(1)[None, :]
-        return np.exp(-gamma * np.maximum(d, 0))
-    if kind == "poly":
-        return (gamma * (a @ b.T) + 1.0) ** 3
-    if kind == "sigmoid":
-        return np.tanh(gamma * (a @ b.T))
-    raise ValueError(kind)
-
-
-def nystroem_features(spark: SparkSession, train: DataFrame, frames: Sequence[DataFrame], n_landmarks: int = 200,
-                      gamma: float | None = None, seed: int = 0, kind: str = "rbf") -> list[DataFrame]:
-    """Kernel map against landmark rows (Williams and Seeger 2001), applied to each frame.
-
-    Landmarks are a seeded sample of training rows, at most MAX_LANDMARKS,
-    broadcast to the tasks; each Arrow batch is mapped with NumPy:
-    z = K(x, L) K(L, L)^(-1/2). gamma defaults to 1 / (d * var(X)).
-    """
-    n_landmarks = min(n_landmarks, MAX_LANDMARKS)
-    cand = train.select("features_arr", seeded_hash(f"landmark:{seed}", F.col("sentence_id")).alias("_r")) \
-        .orderBy("_r").limit(n_landmarks)
-    lm = np.array([r["features_arr"] for r in cand.collect()], dtype=np.float64)
-    if gamma is None:
-        st = train.select(F.explode("features_arr").alias("v")).agg(F.var_pop("v").alias("var")).collect()[0]["var"]
-        gamma = 1.0 / (lm.shape[1] * (st or 1.0))
-    kmm = _kernel(kind, gamma, lm, lm)
-    w, v = np.linalg.eigh((kmm + kmm.T) / 2)
-    w = np.maximum(w, 1e-12)
-    norm = v @ np.diag(1.0 / np.sqrt(w)) @ v.T
-    block = spark.sparkContext.broadcast((lm, norm, gamma, kind))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lmk, nrm, g, knd = block.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["features_arr"].to_numpy()).astype(np.float64)
-            z = _kernel(knd, g, x, lmk) @ nrm
-            out = pdf.drop(columns=["features_arr"])
-            out["kernel_arr"] = list(z)
-            yield out
-
-    res = []
-    for f in frames:
-        f = f.drop("features")
-        schema = ", ".join(f"`{c}` {t}" for c, t in f.dtypes if c != "features_arr") + ", kernel_arr array<double>"
-        mapped = f.mapInPandas(run, schema)
-        res.append(mapped.withColumn("features", array_to_vector("kernel_arr")).drop("kernel_arr"))
-    return res
-
-
 def with_vector_features(df: DataFrame, col: str = "features_arr") -> DataFrame:
     return df.withColumn("features", array_to_vector(col))
 
@@ -129,13 +73,6 @@ def linear_svm(train: DataFrame, test: DataFrame) -> DataFrame:
     return ovr_margins(train, test, LinearSVC(maxIter=100, regParam=0.001)).withColumn("scores", F.col("margins"))
 
 
-def kernel_svm(spark: SparkSession, train: DataFrame, test: DataFrame, seed: int = 0) -> DataFrame:
-    """Class-balanced RBF-kernel SVM (Nystroem map + one-versus-rest LinearSVC), softmax-calibrated probabilities."""
-    tr, te = nystroem_features(spark, train, [balanced_weights(train), test], seed=seed)
-    out = ovr_margins(tr, te, LinearSVC(maxIter=100, regParam=0.001), weight_col="weight")
-    return out.withColumn("scores", softmax(F.col("margins")))
-
-
 def random_forest(train: DataFrame, test: DataFrame, seed: int = 0, n_trees: int = 100, max_depth: int = 10) -> DataFrame:
     """Class-balanced random forest; scores are class probabilities."""
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight", numTrees=n_trees,

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from crowdlabel.labels import STRESS_LABELS
 from crowdlabel.operators import curation as U
+from crowdlabel.operators.ensemble import KernelSvm, SoftVoteEnsemble
 from crowdlabel.operators import evaluation as E
 from crowdlabel.operators import model_selection as MS
 from crowdlabel.operators import models as M
@@ -114,7 +115,7 @@ def linear_svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def kernel_svm_classifier(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Class-balanced RBF-kernel SVM with probability outputs on test rows."""
     train, test = _labelled(spark, data_dir)
-    return _predictions(M.kernel_svm(spark, train, test, seed))
+    return _predictions(KernelSvm.fit(spark, train, seed).scores(spark, test))
 
 
 def random_forest_classifier(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -129,34 +130,41 @@ def boosted_stumps_classifier(spark: SparkSession, data_dir: str, rounds: int =
     return _predictions(M.boosted_stumps(train, test, rounds))
 
 
-def _normalized(col: str) -> F.Column:
-    s = F.aggregate(F.col(col), F.lit(0.0), lambda a, v: a + v)
-    return F.transform(F.col(col), lambda v: F.when(s > 0, v / s).otherwise(F.lit(1.0 / len(STRESS_LABELS))))
-
-
-def ensemble_rows(spark: SparkSession, data_dir: str, clean: bool = False, seed: int = 0) -> DataFrame:
-    """Test rows with the mean of the kernel SVM, forest and (normalized) boosted probabilities."""
-    train, test = _labelled(spark, data_dir, clean=clean)
-    train = train.persist()
-    k = M.kernel_svm(spark, train, test, seed).select("sentence_id", F.col("scores").alias("k"))
-    r = M.random_forest(train, test, seed).select("sentence_id", F.col("scores").alias("r"))
-    b = M.boosted_stumps(train, test).select("sentence_id", F.col("scores").alias("b"))
-    j = k.join(r, "sentence_id").join(b.withColumn("b", _normalized("b")), "sentence_id")
-    avg = F.zip_with(F.zip_with("k", "r", lambda x, y: x + y), F.col("b"), lambda x, y: (x + y) / 3)
-    return j.select("sentence_id", avg.alias("scores")).join(test.select("sentence_id", "true_label"), "sentence_id")
-
-
-def soft_vote_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+def soft_vote_ensemble(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Mean probability of the kernel SVM, forest and boosted models; the most probable label."""
-    return _predictions(ensemble_rows(spark, data_dir))
+    train, test = _labelled(spark, data_dir)
+    return _predictions(SoftVoteEnsemble.fit(spark, train, seed).scores(spark, test))
 
 
-def classical_text_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Whole classical job: cleaned text, TF-IDF + vector features, soft-vote ensemble, test report."""
-    rows = ensemble_rows(spark, data_dir, clean=True)
-    scored = rows.select("sentence_id", "true_label", M.argmax_label(F.col("scores")).alias("predicted_label"),
-                         F.lit("classical").alias("run_id"), F.lit(0).alias("trial"))
-    return E.classification_report(scored)
+def classical_text_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              seed: int = 0) -> DataFrame:
+    """Whole classical job: cleaned text, TF-IDF (fitted on train rows) + vector features, soft-vote ensemble.
+
+    The fitted ensemble is saved under ``out_dir/model`` and reloaded; test
+    rows are scored by the reloaded copy, which must agree with the fitted
+    one on every row. Per-row predictions, the confusion matrix and the
+    report are written under ``out_dir``; the report is returned.
+    """
+    out_dir = out_dir or os.path.join(checkpoint_dir(spark), f"classical-{uuid.uuid4().hex}")
+    train, test = _labelled(spark, data_dir, clean=True)
+    fitted = SoftVoteEnsemble.fit(spark, train, seed)
+    model_path = os.path.join(out_dir, "model")
+    fitted.save(spark, model_path)
+    loaded = SoftVoteEnsemble.load(spark, model_path)
+    truth = test.select("sentence_id", "true_label")
+    scored = _predictions(loaded.scores(spark, test)).join(truth, "sentence_id") \
+        .select(F.lit("classical").alias("run_id"), F.lit(0).alias("trial"), "sentence_id", "true_label",
+                "predicted_label", "scores")
+    scored.write.mode("overwrite").parquet(os.path.join(out_dir, "predictions"))
+    scored = spark.read.parquet(os.path.join(out_dir, "predictions"))
+    fresh = _predictions(fitted.scores(spark, test)).select("sentence_id", F.col("predicted_label").alias("_fresh"))
+    n_diff = scored.join(fresh, "sentence_id").filter(F.col("_fresh") != F.col("predicted_label")).count()
+    if n_diff:
+        raise RuntimeError(f"reloaded ensemble at {model_path} disagrees with the fitted one on {n_diff} rows")
+    E.confusion(scored).write.mode("overwrite").parquet(os.path.join(out_dir, "confusion"))
+    report = E.classification_report(scored)
+    report.write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
+    return spark.read.parquet(os.path.join(out_dir, "report"))
 
 
 # ----------------------------------------------------------------- vector heads
