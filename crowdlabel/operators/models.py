@@ -114,7 +114,7 @@ def _block_rows(df: DataFrame, n_labels: int, dim: int, targets: str) -> DataFra
 
 
 def fit_label_sigmoids(train: DataFrame, targets: str, dim: int, n_labels: int = len(STRESS_LABELS),
-                       reg: float = 1e-4, max_iter: int = 200) -> LogisticRegressionModel:
+                       reg: float = 1e-4, max_iter: int = 100) -> LogisticRegressionModel:
     """One logistic model over block-diagonal label copies; ``targets`` holds n_labels values in [0, 1]."""
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", fitIntercept=False,
                             regParam=reg, maxIter=max_iter, standardization=False, family="binomial")

@@ -244,7 +244,7 @@ def _consensus_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_trials(spark: SparkSession, data_dir: str, trials: int, fit_and_score, out_dir: str, settings: dict,
-               parallel: int = 4) -> DataFrame:
+               parallel: int = 8) -> DataFrame:
     """Run seeded trials and return all their scored test rows, read back from ``out_dir``.
 
     Features are computed once and checkpointed to the shared checkpoint
