@@ -49,11 +49,13 @@ def label_weights(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 
 def top_two_labels(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Winner and runner-up label of each task."""
-    stats = C.label_stats(F.col("votes"))
-    return _tasks(spark, data_dir, k).select(
-        "hit_id", C.top_label(stats).alias("top_label"), C.second_label(stats).alias("second_label"),
-        C.n_ticked(F.col("votes")).alias("n_ticked"))
+    """Winner and runner-up label of each task.
+
+    Goes through the staged consensus projection, which computes each
+    task's label statistics once and derives both labels from them.
+    """
+    return C.with_consensus(_tasks(spark, data_dir, k), F.col("votes"), ["hit_id"]).select(
+        "hit_id", "top_label", "second_label", "n_ticked")
 
 
 def flag_majority(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

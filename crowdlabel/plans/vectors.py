@@ -14,6 +14,7 @@ from crowdlabel.operators import sampling as S
 from crowdlabel.operators import vectors as V
 from crowdlabel.operators.text import letter_tokens
 from crowdlabel.plans.curation import consensus
+from crowdlabel.session import checkpoint_dir
 from crowdlabel.sources.tables import Tables
 
 
@@ -111,22 +112,18 @@ def sentence_similarity_search(spark: SparkSession, data_dir: str, k: int = 10,
     return hits.select(F.col("query_id").alias("sentence_id"), "rank", "corpus_id", "similarity")
 
 
-MAX_QUERY_ROWS = 100_000
-
-
 def _centroid_queries(cents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Number the rows of a small query table (one row per class and replicate) and materialize it once.
+    """Number the rows of a small query table (one row per class and replicate) and checkpoint it.
 
-    The table is bounded by classes x replicates; it is checked against
-    MAX_QUERY_ROWS and rebuilt from its collected rows so the plan that made
-    it is not re-run by each consumer.
+    The checkpoint in the shared checkpoint folder cuts the sampling plan
+    behind the table, so the search and the join back to the query labels
+    read the same rows without recomputing them.
     """
+    spark = cents.sparkSession
+    checkpoint_dir(spark)
+    # The table has one row per class and replicate, so one ordering over it numbers the queries.
     w = Window.partitionBy(F.lit(0)).orderBy(*keys)
-    numbered = cents.withColumn("query_id", F.row_number().over(w).cast("bigint"))
-    rows = numbered.limit(MAX_QUERY_ROWS + 1).collect()
-    if len(rows) > MAX_QUERY_ROWS:
-        raise ValueError("query table too large to materialize; pass it through top_k_similar directly")
-    return cents.sparkSession.createDataFrame(rows, numbered.schema)
+    return cents.withColumn("query_id", F.row_number().over(w).cast("bigint")).checkpoint()
 
 
 def centroid_retrieval(spark: SparkSession, data_dir: str, k: int = 10, min_words: int = 4,
