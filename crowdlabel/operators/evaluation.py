@@ -218,22 +218,39 @@ def soft_losses(df: DataFrame, keys: Sequence[str] = RUN_KEYS, eps: float = 1e-7
                                  F.avg(cos_dist).alias("mean_cos_dist"))
 
 
-def ambiguity(x: Column) -> tuple[Column, Column, Column]:
-    """(sample sd, count strictly above max - 2 sd, ambiguous flag) of a score array."""
-    sd = arr_sd(x, ddof=1)
+def ambiguity(x: Column, sd: Column | None = None) -> tuple[Column, Column, Column]:
+    """(sample sd, count strictly above max - 2 sd, ambiguous flag) of a score array.
+
+    Pass ``sd`` as a column staged in an earlier projection (``with_sample_sd``)
+    so it is computed once per row rather than once per element.
+    """
+    sd = arr_sd(x, ddof=1) if sd is None else sd
     thr = F.array_max(x) - 2 * sd
-    n_above = F.size(F.filter(x, lambda v: v > thr))
+    # A null sd makes every comparison null, so nothing counts as above it.
+    n_above = F.when(sd.isNull(), F.lit(0)).otherwise(F.size(F.filter(x, lambda v: v > thr)))
     return sd, n_above, F.when(n_above > 1, 1).otherwise(0)
 
 
+def with_sample_sd(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Adds the sample standard deviation of array column ``col`` as ``out``.
+
+    The expressions using it (``ambiguity``) refer to it inside and outside
+    array lambdas, so the optimizer keeps it as its own projection instead of
+    inlining it into every element's evaluation.
+    """
+    return df.withColumn(out, arr_sd(F.col(col), ddof=1))
+
+
 def multi_hot(x: Column, t, sd: Column | None = None) -> Column:
     """1 where a value exceeds t times the array's population standard deviation.
 
-    Pass ``sd`` as an already computed column to avoid re-evaluating it inside the lambda.
+    Pass ``sd`` as an already computed column to avoid re-evaluating it inside the lambda; it is also
+    referenced outside the lambda, which keeps the optimizer from inlining it back.
     """
     sd = arr_sd(x, ddof=0) if sd is None else sd
     tt = t if isinstance(t, Column) else F.lit(float(t))
-    return F.transform(x, lambda v: F.when(v > tt * sd, 1).otherwise(0))
+    hot = F.transform(x, lambda v: F.when(v > tt * sd, 1).otherwise(0))
+    return F.when(sd.isNull(), F.transform(x, lambda v: F.lit(0))).otherwise(hot)
 
 
 def multilabel_scores(df: DataFrame, keys: Sequence[str], n_labels: int = len(STRESS_LABELS)) -> DataFrame:

@@ -74,9 +74,9 @@ def soft_label_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ambiguity_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose scores, or vote weights, have more than one clear leader."""
-    s = _scores(spark, data_dir)
-    ssd, sn, sa = E.ambiguity(F.col("scores"))
-    wsd, wn, wa = E.ambiguity(F.col("target_weights"))
+    s = E.with_sample_sd(E.with_sample_sd(_scores(spark, data_dir), "scores", "_ssd"), "target_weights", "_wsd")
+    ssd, sn, sa = E.ambiguity(F.col("scores"), F.col("_ssd"))
+    wsd, wn, wa = E.ambiguity(F.col("target_weights"), F.col("_wsd"))
     return s.select(*KEYS, "sentence_id", ssd.alias("score_sd"), sn.alias("score_n_above"),
                     sa.alias("score_ambiguous"), wsd.alias("weight_sd"), wn.alias("weight_n_above"),
                     wa.alias("weight_ambiguous"))
@@ -142,8 +142,8 @@ def split_drift(spark: SparkSession, data_dir: str, run_id: str = "soft-head", t
 
 def ambiguity_rate(spark: SparkSession, data_dir: str, run_id: str = "soft-head", trial: int = 0) -> DataFrame:
     """Ambiguous vote-weight rows per split and overall."""
-    r = _run(spark, data_dir, run_id, trial)
-    _, _, amb = E.ambiguity(F.col("target_weights"))
+    r = E.with_sample_sd(_run(spark, data_dir, run_id, trial), "target_weights", "_wsd")
+    _, _, amb = E.ambiguity(F.col("target_weights"), F.col("_wsd"))
     g = r.select("split", amb.alias("amb")).rollup("split").agg(
         F.grouping("split").cast("int").alias("is_total"), F.count(F.lit(1)).alias("n_rows"),
         F.sum("amb").cast("bigint").alias("n_ambiguous"))
