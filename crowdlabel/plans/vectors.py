@@ -101,6 +101,18 @@ def search_corpus(spark: SparkSession, data_dir: str, min_words: int, max_words:
     return c.filter(V.usable(F.col("vector")) & (wc >= min_words) & (wc <= max_words))
 
 
+def seed_query_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many seed sentences can be searched: seeds, seeds without a vector row, with a null and with an all-zero
+    vector. Seeds in the last three groups are skipped by the search."""
+    t = Tables(spark, data_dir)
+    seeds = t.sentences.filter(F.col("is_seed") == 1).select("sentence_id")
+    j = seeds.join(t.sentence_vectors.select("sentence_id", "vector", F.lit(1).alias("_has")), "sentence_id", "left")
+    return j.agg(F.count(F.lit(1)).alias("n_seeds"),
+                 F.count_if(F.col("_has").isNull()).alias("n_without_vector"),
+                 F.count_if(F.col("_has").isNotNull() & F.col("vector").isNull()).alias("n_null_vector"),
+                 F.count_if(F.col("vector").isNotNull() & ~V.usable(F.col("vector"))).alias("n_zero_vector"))
+
+
 def sentence_similarity_search(spark: SparkSession, data_dir: str, k: int = 10, min_words: int = 4,
                                max_words: int = 30) -> DataFrame:
     """For each seed sentence, the k most similar corpus sentences by cosine of their vectors."""

@@ -44,3 +44,10 @@ def test_centroid_retrieval_is_exact_top_k(spark, d):
         sims = np.round(mat @ c / (norms * np.linalg.norm(c)), 6)
         order = sorted(range(len(ids)), key=lambda i: (-sims[i], ids[i]))[:10]
         assert sorted(got[key]) == [(r + 1, int(ids[i]), float(sims[i])) for r, i in enumerate(order)]
+
+
+def test_seed_coverage_counts_skipped_queries(spark, d):
+    cov = PV.seed_query_coverage(spark, d).first()
+    searched = PV.sentence_similarity_search(spark, d).select("sentence_id").distinct().count()
+    skipped = cov["n_without_vector"] + cov["n_null_vector"] + cov["n_zero_vector"]
+    assert searched > 0 and cov["n_seeds"] - skipped == searched
