@@ -10,7 +10,6 @@ import json
 import os
 import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from crowdlabel.labels import STRESS_LABELS
 from crowdlabel.operators import curation as U
+from crowdlabel.operators import heads as H
 from crowdlabel.operators.ensemble import KernelSvm, SoftVoteEnsemble
 from crowdlabel.operators import evaluation as E
 from crowdlabel.operators import model_selection as MS
@@ -243,63 +243,60 @@ def _consensus_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.join(v, "sentence_id").select("sentence_id", "top_label", "features_arr", weights.alias("target_weights"))
 
 
-def run_trials(spark: SparkSession, data_dir: str, trials: int, fit_and_score, out_dir: str, settings: dict,
-               parallel: int = 8) -> DataFrame:
-    """Run seeded trials and return all their scored test rows, read back from ``out_dir``.
+def holdout_rows(spark: SparkSession, data_dir: str, trials: int, p: float = 0.2) -> DataFrame:
+    """Every (trial, consensus sentence with a vector) with its split, checkpointed to the shared folder.
 
-    Features are computed once and checkpointed to the shared checkpoint
-    folder, which cuts their lineage for every trial. Each trial's distributed
-    fit writes its scored rows to ``out_dir/trial=<t>`` (overwritten on a
-    rerun), and the settings go to ``out_dir/_settings``; results never pass
-    through the driver. Trials are independent jobs, a few submitted at once.
+    Splits of all trials come from one ranking pass (stratified by label,
+    rule floor_plus_one, seed = trial), the same splits as one stratified
+    split per trial.
     """
     checkpoint_dir(spark)
-    base = _consensus_vectors(spark, data_dir).checkpoint()
-    spark.createDataFrame([(experiment_settings(trials=trials, **settings),)], "settings string") \
-        .write.mode("overwrite").json(os.path.join(out_dir, "_settings"))
+    base = _consensus_vectors(spark, data_dir)
+    return H.trial_splits(base, trials, p).join(base, "sentence_id").checkpoint()
 
-    def one(trial):
-        split = U.stratified_split(base, 0.2, "floor_plus_one", trial, ["top_label"])
-        fit_and_score(trial, split).write.mode("overwrite").parquet(os.path.join(out_dir, f"trial={trial}"))
 
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        list(pool.map(one, range(trials)))
-    return spark.read.parquet(*[os.path.join(out_dir, f"trial={t}") for t in range(trials)])
+def _write_trials(spark: SparkSession, scored: DataFrame, out_dir: str, settings: dict) -> DataFrame:
+    """Write scored test rows partitioned by trial and the settings used; return the rows read back."""
+    spark.createDataFrame([(experiment_settings(**settings),)], "settings string") \
+        .write.mode("overwrite").json(os.path.join(out_dir, "_settings"))
+    path = os.path.join(out_dir, "scores")
+    scored.write.mode("overwrite").partitionBy("trial").parquet(path)
+    return spark.read.parquet(path)
 
 
 def repeated_holdout_evaluation(spark: SparkSession, data_dir: str, trials: int = 20,
                                 out_dir: str | None = None) -> DataFrame:
-    """Twenty seeded stratified splits, each fitting the single-label head; per-class report per trial."""
-    out_dir = out_dir or os.path.join(checkpoint_dir(spark), f"holdout-{uuid.uuid4().hex}")
-
-    def fit_and_score(trial, split):
-        split = split.withColumn("y", _one_hot_targets("top_label"))
-        model = M.fit_label_sigmoids(split.filter(F.col("split") == "train"), "y", DIM)
-        test = split.filter(F.col("split") == "test").withColumn("scores", M.sigmoid_scores(model, DIM))
-        return test.select(F.lit("holdout").alias("run_id"), F.lit(trial).alias("trial"), "sentence_id",
-                           F.col("top_label").alias("true_label"),
-                           M.argmax_label(F.col("scores")).alias("predicted_label"), "scores")
+    """Twenty seeded stratified splits, each fitting the single-label head; per-class report per trial.
 
-    scored = run_trials(spark, data_dir, trials, fit_and_score, out_dir,
-                        {"head": "single-label", "p": 0.2, "quota": "floor_plus_one"})
-    return E.classification_report(scored)
+    All trials' heads are fitted together (``operators.heads``): a few passes
+    over the trial rows instead of one iterative fit per trial.
+    """
+    out_dir = out_dir or os.path.join(checkpoint_dir(spark), f"holdout-{uuid.uuid4().hex}")
+    rows = holdout_rows(spark, data_dir, trials).withColumn("targets", _one_hot_targets("top_label"))
+    coef = H.fit_heads(spark, rows.filter(F.col("split") == "train"), len(STRESS_LABELS), DIM)
+    test = H.score_heads(spark, rows.filter(F.col("split") == "test"), coef, ("trial", "sentence_id", "top_label"))
+    scored = test.select(F.lit("holdout").alias("run_id"), F.col("trial").cast("int"), "sentence_id",
+                         F.col("top_label").alias("true_label"), M.argmax_label(F.col("scores")).alias("predicted_label"),
+                         "scores")
+    back = _write_trials(spark, scored, out_dir, {"head": "single-label", "trials": trials, "p": 0.2,
+                                                  "quota": "floor_plus_one"})
+    return E.classification_report(back)
 
 
 def soft_label_holdout(spark: SparkSession, data_dir: str, trials: int = 20, out_dir: str | None = None) -> DataFrame:
     """Twenty seeded splits fitting the soft-label head; per-label AUC and the trial's mean cross-entropy."""
     out_dir = out_dir or os.path.join(checkpoint_dir(spark), f"soft-holdout-{uuid.uuid4().hex}")
-
-    def fit_and_score(trial, split):
-        model = M.fit_label_sigmoids(split.filter(F.col("split") == "train"), "target_weights", DIM)
-        test = split.filter(F.col("split") == "test").withColumn("scores", M.sigmoid_scores(model, DIM))
-        return test.select(F.lit("soft").alias("run_id"), F.lit(trial).alias("trial"), "sentence_id", "scores",
-                           "target_weights")
-
-    scored = run_trials(spark, data_dir, trials, fit_and_score, out_dir,
-                        {"head": "soft-label", "p": 0.2, "quota": "floor_plus_one"})
-    auc = E.roc_auc(scored, 1.0)
-    loss = E.soft_losses(scored)
-    return auc.join(loss, ["run_id", "trial"]).select("trial", "label", "auc", "mean_bce")
+    rows = holdout_rows(spark, data_dir, trials).withColumn("targets", F.col("target_weights"))
+    coef = H.fit_heads(spark, rows.filter(F.col("split") == "train"), len(STRESS_LABELS), DIM)
+    test = H.score_heads(spark, rows.filter(F.col("split") == "test"), coef,
+                         ("trial", "sentence_id", "target_weights"))
+    scored = test.select(F.lit("soft").alias("run_id"), F.col("trial").cast("int"), "sentence_id", "scores",
+                         "target_weights")
+    back = _write_trials(spark, scored, out_dir, {"head": "soft-label", "trials": trials, "p": 0.2,
+                                                  "quota": "floor_plus_one"})
+    auc = E.roc_auc(back, 1.0)
+    loss = E.soft_losses(back)
+    return auc.join(loss, ["run_id", "trial"]).select(F.col("trial").cast("int"), "label", "auc", "mean_bce")
 
 
 def grid_search(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 0,

@@ -67,3 +67,15 @@ def test_kernel_svm_probabilities(spark, d, run):
     assert all(abs(sum(r["scores"]) - 1) < 1e-6 and min(r["scores"]) >= 0 for r in pred)
     labels = [r["true_label"] for r in run.filter("split = 'test' AND true_label IS NOT NULL").collect()]
     assert len(pred) == len(labels)
+
+
+def test_repeated_holdout_support_and_accuracy(spark, d, tmp_path):
+    rep = PM.repeated_holdout_evaluation(spark, d, trials=3, out_dir=str(tmp_path)).cache()
+    sizes = {r["top_label"]: r["n"] for r in PM._consensus_vectors(spark, d).groupBy("top_label").count()
+             .withColumnRenamed("count", "n").collect()}
+    for r in rep.filter(F.col("class").isin(list(sizes))).collect():
+        n = sizes[r["class"]]
+        assert r["support"] == min(n, math.floor(n * 0.2) + 1)
+    acc = [r["f1"] for r in rep.filter("class = 'accuracy'").collect()]
+    top = max(sizes.values()) / sum(sizes.values())
+    assert len(acc) == 3 and sum(acc) / len(acc) > top
