@@ -63,25 +63,32 @@ def update_task(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         votes = json.loads(votes_json)
     else:
         n_valid, seen, votes = 0, set(), []
-    for pdf in batches:
-        for rec in pdf.to_dict("records"):
-            jid = int(rec["judgement_id"])
-            if jid in seen:
-                continue
-            seen.add(jid)
-            n_valid += 1
-            votes.append({
-                "vote_seq": int(rec["vote_seq"]), "submitted_us": int(rec["submitted_us"]), "judgement_id": jid,
-                "labels": list(_clean(rec["labels"]) or []), "severity": _clean(rec["severity"]),
-                "is_stress": _clean(rec["is_stress"]), "is_covid": _clean(rec["is_covid"]), "batch": rec["batch"]})
-    votes = sorted(votes, key=_vote_order)[:K]
-    for v in votes:
-        for f in ("severity", "is_stress", "is_covid"):
-            v[f] = None if v[f] is None else int(v[f])
+    frames = [pdf for pdf in batches if not pdf.empty]
+    if frames:
+        new = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+        new = new.drop_duplicates("judgement_id")
+        new = new[~new["judgement_id"].isin(seen)]
+        if len(new):
+            n_valid += len(new)
+            seen.update(int(j) for j in new["judgement_id"])
+            # Only the earliest K new votes can enter the task's first K.
+            new = new.sort_values(["vote_seq", "submitted_us", "judgement_id"]).head(K)
+            for rec in new.to_dict("records"):
+                votes.append({
+                    "vote_seq": int(rec["vote_seq"]), "submitted_us": int(rec["submitted_us"]),
+                    "judgement_id": int(rec["judgement_id"]), "labels": list(_clean(rec["labels"]) or []),
+                    "severity": _as_int(rec["severity"]), "is_stress": _as_int(rec["is_stress"]),
+                    "is_covid": _as_int(rec["is_covid"]), "batch": rec["batch"]})
+            votes = sorted(votes, key=_vote_order)[:K]
     state.update((n_valid, json.dumps(sorted(seen)), json.dumps(votes)))
     yield pd.DataFrame({"hit_id": [int(key[0])], "n_valid": [n_valid], "votes": [json.dumps(votes)]})
 
 
+def _as_int(v):
+    v = _clean(v)
+    return None if v is None else int(v)
+
+
 def task_updates(judgements: DataFrame) -> DataFrame:
     """Streaming rows (hit_id, n_valid, votes JSON) for every task touched by a micro-batch."""
     valid = valid_vote_rows(judgements).select(
