@@ -5,12 +5,16 @@ Each function takes ``(spark, data_dir)`` plus keyword parameters.
 
 from __future__ import annotations
 
+import json
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdlabel.functions.arrays import arr_sd
 from crowdlabel.labels import OTHER
 from crowdlabel.operators import evaluation as E
+from crowdlabel.sources.sinks import write_json, write_parquet
 from crowdlabel.sources.tables import Tables
 
 KEYS = list(E.RUN_KEYS)
@@ -176,3 +180,18 @@ def experiment_store(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit("hamming_loss").alias("metric"), F.col("hamming_loss").alias("value")))).alias("e")) \
         .select(*KEYS, F.lit(None).cast("string").alias("class"), "e.metric", "e.value")
     return long.unionByName(ml)
+
+
+def write_experiment(spark: SparkSession, data_dir: str, out_dir: str, settings: dict | None = None) -> dict[str, str]:
+    """Write the long metrics table partitioned by run and trial, with the settings as JSON beside it.
+
+    Dynamic partition overwrite replaces a rerun (run, trial) instead of
+    appending to it; other runs' partitions are left as they are.
+    """
+    metrics = os.path.join(out_dir, "metrics")
+    write_parquet(experiment_store(spark, data_dir), metrics, partition_by=["run_id", "trial"])
+    runs = _scores(spark, data_dir).select("run_id", "trial").distinct()
+    settings_path = os.path.join(out_dir, "settings")
+    write_json(runs.withColumn("settings", F.lit(json.dumps(settings or {}, sort_keys=True))), settings_path,
+               partition_by=["run_id", "trial"])
+    return {"metrics": metrics, "settings": settings_path}

@@ -50,3 +50,28 @@ def test_shards_keep_and_count_bad_records(spark, tmp_path):
     q = files.shard_quality(shards).first()
     assert (q["n_rows"], q["n_unreadable"], q["n_without_text"], q["n_unparseable_similarity"]) == (3, 1, 2, 1)
     assert sorted(r["shard"] for r in shards.collect()) == ["a.json", "a.json", "b.json"]
+
+
+def test_ingest_writers_rerun_without_duplicates(spark, data_root, tmp_path):
+    from crowdlabel.plans import ingest as I
+    d = folder(data_root, "odd")
+    out = str(tmp_path / "ingest")
+    for _ in range(2):
+        paths = I.write_judgement_ingest(spark, d, out)
+        subs = I.write_submission_intake(spark, d, str(tmp_path / "intake"))
+    votes = spark.read.parquet(paths["votes"])
+    assert votes.count() == I.judgement_ingest(spark, d).count()
+    assert votes.select("judgement_id").distinct().count() == votes.count()
+    assert spark.read.parquet(paths["quarantine"]).count() == I.judgement_quarantine(spark, d).count()
+    assert spark.read.parquet(subs["candidates"]).count() == I.submission_intake(spark, d).count()
+
+
+def test_experiment_rerun_overwrites_its_partitions(spark, data_root, tmp_path):
+    from crowdlabel.plans import evaluation as PE
+    d = folder(data_root, "odd")
+    out = str(tmp_path / "exp")
+    PE.write_experiment(spark, d, out, {"source": "stored runs"})
+    paths = PE.write_experiment(spark, d, out, {"source": "stored runs"})
+    back = spark.read.parquet(paths["metrics"])
+    assert back.count() == PE.experiment_store(spark, d).count()
+    assert spark.read.json(paths["settings"]).filter("settings LIKE '%stored runs%'").count() > 0
