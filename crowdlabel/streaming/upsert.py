@@ -69,13 +69,21 @@ class ConsensusTable:
         self.spark = spark
         self.root = root
         self.ledger_path = os.path.join(root, "_ledger")
+        self._ledger = None
 
     def ledger(self) -> list:
-        """(batch, version, path) of every committed merge; one row per merged batch."""
-        try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).collect()
-        except Exception:  # no merge committed yet
-            return []
+        """(batch, version, path) of every committed merge; one row per merged batch.
+
+        Read once from storage (one small row per merged batch) and kept
+        current by ``merge``, which assumes one writer per table.
+        """
+        if self._ledger is None:
+            try:
+                self._ledger = [tuple(r) for r in self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+                                .collect()]
+            except Exception:  # no merge committed yet
+                self._ledger = []
+        return [dict(zip(("batch", "version", "path"), r)) for r in self._ledger]
 
     def merged_batches(self) -> list[str]:
         return sorted(r["batch"] for r in self.ledger())
@@ -98,6 +106,7 @@ class ConsensusTable:
         merge_votes(stored, votes).write.mode("overwrite").parquet(path)
         self.spark.createDataFrame([(batch_name, version, path)], LEDGER_SCHEMA) \
             .write.mode("append").parquet(self.ledger_path)
+        self._ledger.append((batch_name, version, path))
         return True
 
     def table(self) -> DataFrame:
