@@ -91,9 +91,21 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan with fewer partitions than the cluster's default parallelism.
+
+    A small table stored as one file (one row group) scans as one partition,
+    which would leave the row-level work before the first shuffle on one core.
+    A scan that already has enough partitions is returned unchanged, so large
+    inputs never pay the extra exchange.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one table of ``data_dir`` with its declared schema, spread over the cluster's cores."""
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
 
 
 class Tables:
