@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdlabel.labels import STRESS_LABELS
-from crowdlabel.operators import curation as U
 from crowdlabel.operators import heads as H
 from crowdlabel.operators.ensemble import KernelSvm, SoftVoteEnsemble
 from crowdlabel.operators import evaluation as E

@@ -3,7 +3,6 @@
 import json
 import os
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crowdlabel.plans import consensus as PC
