@@ -79,3 +79,17 @@ def test_repeated_holdout_support_and_accuracy(spark, d, tmp_path):
     acc = [r["f1"] for r in rep.filter("class = 'accuracy'").collect()]
     top = max(sizes.values()) / sum(sizes.values())
     assert len(acc) == 3 and sum(acc) / len(acc) > top
+
+
+def test_covid_classifier_recalls_both_classes(spark, d, run):
+    from crowdlabel.plans import curation as PU
+    truth = PU.consensus(spark, d).select("sentence_id", "is_covid").filter("is_covid IS NOT NULL")
+    pred = PM.covid_flag_classifier(spark, d).join(truth, "sentence_id")
+    train = run.filter("split = 'train'").join(truth, "sentence_id")
+    if train.select("is_covid").distinct().count() < 2:
+        pytest.skip("one class only in train")
+    for cls in (0, 1):
+        rows = pred.filter(F.col("is_covid") == cls)
+        if rows.count():
+            assert rows.filter(F.col("predicted") == cls).count() / rows.count() > 0.5
+    assert all(0.0 <= r["p_covid"] <= 1.0 for r in pred.collect())
