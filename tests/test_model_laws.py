@@ -93,3 +93,10 @@ def test_covid_classifier_recalls_both_classes(spark, d, run):
         if rows.count():
             assert rows.filter(F.col("predicted") == cls).count() / rows.count() > 0.5
     assert all(0.0 <= r["p_covid"] <= 1.0 for r in pred.collect())
+
+
+@pytest.mark.parametrize("job", ["linear_svm_classifier", "random_forest_classifier", "boosted_stumps_classifier"])
+def test_classifiers_beat_majority(spark, d, run, job):
+    pred = getattr(PM, job)(spark, d)
+    assert pred.count() == run.filter("split = 'test' AND true_label IS NOT NULL").count()
+    assert accuracy(pred, run) > majority_share(run)
