@@ -35,6 +35,11 @@ def consensus_export(consensus: DataFrame) -> DataFrame:
                             percent_text(F.col("is_covid_conf")).alias("is_covid_conf"))
 
 
+def consensus_export_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship consensus in export layout: one weight column per label, confidences as percent text."""
+    return consensus_export(sentence_consensus(spark, data_dir))
+
+
 def write_consensus(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """The consensus table sorted by sentence_id (Parquet) and its CSV export."""
     c = sentence_consensus(spark, data_dir)

@@ -85,3 +85,11 @@ s AS (
 SELECT sentence_id, rank::INTEGER AS rank, corpus_id, similarity FROM (
   SELECT *, row_number() OVER (PARTITION BY sentence_id ORDER BY similarity DESC, corpus_id) AS rank FROM s)
 WHERE rank <= 10"""
+
+RETRIEVAL_HIT_QUALITY_SQL = """
+SELECT count(*) AS n_rows, 0::BIGINT AS n_unreadable,
+       count(*) FILTER (WHERE text IS NULL) AS n_without_text,
+       count(*) FILTER (WHERE similarity IS NOT NULL AND (TRY_CAST(trim(similarity) AS DOUBLE) IS NULL
+                                                         OR isnan(TRY_CAST(trim(similarity) AS DOUBLE))))
+         AS n_unparseable_similarity
+FROM retrieval_hits"""

@@ -15,6 +15,7 @@ from crowdlabel.operators import vectors as V
 from crowdlabel.operators.text import letter_tokens
 from crowdlabel.plans.curation import consensus
 from crowdlabel.session import checkpoint_dir
+from crowdlabel.sources.files import shard_quality
 from crowdlabel.sources.tables import Tables
 
 
@@ -202,6 +203,11 @@ def merge_hits(hits: DataFrame) -> DataFrame:
     return g.select("category", "text", "best.similarity", "best.shard", "best.dataset", "best.query", "n_hits")
 
 
+def retrieval_hit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of raw retrieval hits: rows, unreadable rows, rows without text, unparseable similarities."""
+    return shard_quality(Tables(spark, data_dir).retrieval_hits)
+
+
 def retrieval_shard_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best hit per (category, text) from raw retrieval result shards."""
     return merge_hits(Tables(spark, data_dir).retrieval_hits)

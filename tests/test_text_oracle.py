@@ -17,6 +17,7 @@ CASES = [
     ("seed_queries", TX.seed_queries, S.SEED_QUERIES_SQL),
     ("percentile_interval", TX.percentile_interval, S.PERCENTILE_INTERVAL_SQL),
     ("retrieval_shard_merge", VX.retrieval_shard_merge, S.RETRIEVAL_SHARD_MERGE_SQL),
+    ("retrieval_hit_quality", VX.retrieval_hit_quality, S.RETRIEVAL_HIT_QUALITY_SQL),
     ("combine_datasets", VX.combine_datasets, S.COMBINE_DATASETS_SQL),
     ("sentence_similarity_search", VX.sentence_similarity_search, S.SENTENCE_SIMILARITY_SEARCH_SQL),
 ]
