@@ -31,6 +31,7 @@ PERCENT = 80
 BANDS, ROWS = 32, 4
 REGISTERS = BANDS * ROWS
 BASE = 1.02
+BLOCK = 200
 MARGIN = 0.22  # over six standard errors of a similarity of 0.8 estimated from 128 registers
 _SCALE = np.log(BASE)
 
@@ -148,6 +149,47 @@ def _linked(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int)
     return rows.select("a", "b", "shingles_a", "shingles_b").mapInArrow(exact, "a long, b long")
 
 
+def _across(met: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between groups: every two classes of a bucket in different groups are compared, block by block.
+
+    The comparison runs inside the tasks and only links come out. A pair that meets in several buckets is compared in
+    the first of them.
+    """
+    def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = []
+            for band, same, *sides in zip(*(batch.column(k).to_pylist() for k in (0, 1)), batch.column(2), batch.column(3)):
+                (ids, group, bands, sizes, sets), (ids_b, group_b, bands_b, sizes_b, sets_b) = (
+                    (m.values.field(0).to_numpy(), m.values.field(1).to_numpy(), m.values.field(2).flatten().to_numpy().reshape(-1, BANDS),
+                     m.values.field(3).to_numpy(), m.values.field(4)) for m in sides)
+                registers, registers_b = bands.view(np.int16), bands_b.view(np.int16)
+                for i in range(len(ids)):
+                    ok = (group_b != group[i]) & (100 * np.minimum(sizes_b, sizes[i]) >= percent * np.maximum(sizes_b, sizes[i]))
+                    if same:
+                        ok[:i + 1] = False
+                    j = np.flatnonzero(ok)
+                    j = j[(registers_b[j] == registers[i]).mean(axis=1) >= percent / 100 - MARGIN]
+                    j = j[(bands_b[j, :band] != bands[i, :band]).all(axis=1)]
+                    if len(j):
+                        x = np.frombuffer(sets[i].as_py(), np.uint64)
+                        for k in j:
+                            y = np.frombuffer(sets_b[int(k)].as_py(), np.uint64)
+                            shared = int((x[np.searchsorted(x, y).clip(max=len(x) - 1)] == y).sum())
+                            if 100 * shared >= percent * (len(x) + len(y) - shared):
+                                links.append((int(ids[i]), int(ids_b[k])))
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["a", "b"])
+
+    mixed = met.groupBy("bucket").agg(F.min("group_node").alias("x"), F.max("group_node").alias("y")).where("x < y").select("bucket")
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("many") / BLOCK))
+    member = F.struct("node", "group_node", "bands", "n_shingles", "shingles")
+    members = met.join(mixed, "bucket").join(classes.select("node", "bands", "n_shingles"), "node").join(sets, "node")
+    blocks = members.groupBy("bucket", "band", part.alias("part")).agg(F.collect_list(member).alias("members"))
+    other = blocks.select("bucket", F.col("part").alias("part_b"), F.col("members").alias("members_b"))
+    pairs = blocks.join(other, "bucket").where("part <= part_b").select("band", (F.col("part") == F.col("part_b")).alias("same"), "members", "members_b")
+    return pairs.mapInArrow(compared, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``doc_id`` and ``text``.
 
@@ -166,11 +208,11 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = usable.groupBy(*digest).agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"))
     classes = saved(classes.select("node", "n_shingles", "bands", "digest", "digest2"))
-    met = classes.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("bucket"))
+    met = classes.select("node", F.posexplode("bands").alias("band", "value")).select("node", "band", F.xxhash64("band", "value").alias("bucket"))
     full = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("many")).where("many > 1")
     met = saved(met.join(full, "bucket").distinct())
     central = met.groupBy("node").agg(F.sum("many").alias("central"))
-    met = saved(met.join(central, "node").select("node", "bucket", F.struct("central", (-F.col("node")).alias("minus")).alias("rank")))
+    met = saved(met.join(central, "node").select("node", "band", "bucket", "many", F.struct("central", (-F.col("node")).alias("minus")).alias("rank")))
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(central.select("node"), "node", "left_semi")
     sets = saved(texts.mapInArrow(shingles, "node long, shingles binary").dropDuplicates(["node"]))
     by_node = classes.dropDuplicates(["node"])
@@ -178,24 +220,14 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     centres = met.groupBy("bucket").agg((-F.max("rank")["minus"]).alias("b"), F.max("rank").alias("top"))
     spokes = met.join(centres, "bucket").where("node <> b").select(F.col("node").alias("a"), "b", "top")
     best = spokes.groupBy("a").agg(F.max_by("b", "top").alias("b"))
-    # Rows that share an id but not a text already belong together.
     links = saved(_linked(best, by_node, sets, percent))
-    tried = best
-    for wider in (spokes.select("a", "b").distinct(), None):
-        group = groups(links)
-        label = lambda df: df.join(group, df["node"] == group["node"], "left").select(df["*"], F.coalesce("low", df["node"]).alias("group"))
-        if wider is None:
-            placed = label(met.select("node", "bucket"))
-            mixed = placed.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("bucket")
-            placed = saved(placed.join(mixed, "bucket"))
-            other = placed.select("bucket", F.col("node").alias("b"), F.col("group").alias("group_b"))
-            wider = placed.join(other, "bucket").where("node < b and group <> group_b").select(F.col("node").alias("a"), "b").distinct()
-        else:
-            apart = label(wider.withColumnRenamed("a", "node")).withColumnsRenamed({"node": "a", "group": "group_a"})
-            wider = label(apart.withColumnRenamed("b", "node")).where("group <> group_a").select("a", F.col("node").alias("b"))
-        new = wider.join(tried, ["a", "b"], "left_anti")
-        tried = saved(tried.unionByName(new))
-        links = saved(links.unionByName(_linked(new, by_node, sets, percent)))
+    group = groups(links)
+    label = lambda df, name: (df.join(group.withColumnRenamed("node", name), name, "left").withColumn("low", F.coalesce("low", name))
+                              .withColumnRenamed("low", f"group_{name}"))
+    wider = label(label(spokes.select("a", "b").distinct(), "a"), "b").where("group_a <> group_b").select("a", "b").join(best, ["a", "b"], "left_anti")
+    links = saved(links.unionByName(_linked(wider, by_node, sets, percent)))
+    group = groups(links)
+    links = links.unionByName(_across(label(met, "node"), by_node, sets, percent))
 
     copies = usable.join(classes.select(*digest, "node"), digest).where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     shared = groups(links.unionByName(copies.distinct()))
