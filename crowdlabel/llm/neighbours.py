@@ -76,7 +76,7 @@ def _first_edges(nodes: DataFrame, many: int) -> DataFrame:
 
     placed = saved(nodes.select("node", "code").mapInArrow(assigned, "pivot long, node long, code binary"))
     sizes = placed.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))  # one row a pivot
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
+    part = F.pmod(F.xxhash64("node", "pivot"), F.col("parts"))  # another split for each pivot
     blocks = placed.join(F.broadcast(sizes), "pivot").groupBy("pivot", part.alias("part")).agg(F.collect_list(F.struct("node", "code")).alias("members"))
     return blocks.select("members").mapInArrow(compared, "node long, other long, s float")
 
