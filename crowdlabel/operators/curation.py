@@ -80,7 +80,7 @@ def stratified_split(df: DataFrame, p=0.2, rule: str = "floor_plus_one", seed=0,
         t_total = F.ceil(total_n.cast("decimal(20,0)") * S.exact_decimal(p)).cast("bigint")
         # Column names are case-insensitive, so the totals get names distinct from "_n".
         sizes = sizes.withColumn("_rows", total_n).withColumn("_test_total", t_total)
-        quotas = S.largest_remainder(sizes, strata[0], F.col("_n") * F.col("_test_total"), F.col("_rows"),
+        quotas = S.largest_remainder(sizes, strata[0], F.col("_n").cast("decimal(18,0)") * F.col("_test_total").cast("decimal(19,0)"), F.col("_rows"),
                                      F.col("_test_total"))
         ranked = ranked.join(F.broadcast(quotas.select(*strata, "quota")), strata, "left")
         quota = F.coalesce(F.col("quota"), F.lit(0))
@@ -117,7 +117,7 @@ def mixed_source_split(df: DataFrame, live_sources: Sequence[str], crowd_sources
              .withColumn("_t", F.floor(F.col("_nl").cast("decimal(20,0)") * S.exact_decimal(share)).cast("bigint")))
     t_eff = F.least(F.col("_t"), F.col("_nc"))
     crowd_q = S.largest_remainder(sizes.filter(F.col("_grp") == "crowd"), label_col,
-                                  F.col("_n") * t_eff, F.col("_nc"), t_eff)
+                                  F.col("_n").cast("decimal(18,0)") * t_eff.cast("decimal(19,0)"), F.col("_nc"), t_eff)
     live_t = sizes.filter(F.col("_grp") == "live").select("_grp", F.col("_t").alias("quota")).distinct()
     live = S.hash_rank(rows.filter(F.col("_grp") == "live"), [], salt_for("mixed-live", seed), id_col) \
         .join(F.broadcast(live_t), "_grp")

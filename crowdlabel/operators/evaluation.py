@@ -238,7 +238,8 @@ def with_sample_sd(df: DataFrame, col: str, out: str) -> DataFrame:
     array lambdas, so the optimizer keeps it as its own projection instead of
     inlining it into every element's evaluation.
     """
-    return df.withColumn(out, arr_sd(F.col(col), ddof=1))
+    equal = (F.size(col) > 1) & (F.array_min(col) == F.array_max(col))  # the rounded mean may differ from its values
+    return df.withColumn(out, F.when(equal, 0.0).otherwise(arr_sd(F.col(col), ddof=1)))
 
 
 def multi_hot(x: Column, t, sd: Column | None = None) -> Column:

@@ -82,11 +82,12 @@ def largest_remainder(sizes: DataFrame, label_col: str, numer: Column, denom: Co
 
     ``sizes`` is the small per-stratum table. Each stratum first gets
     floor(numer / denom); the remaining units go one each to the strata with the
-    largest remainders, ties by label ascending. Integer arithmetic throughout.
+    largest remainders, ties by label ascending. Exact decimal arithmetic throughout.
     Adds ``quota``.
     """
-    s = sizes.withColumn("_base", F.floor(numer / denom).cast("bigint")) \
-             .withColumn("_rem", (numer - F.col("_base") * denom)) \
+    numer, denom = numer.cast("decimal(38,0)"), denom.cast("decimal(19,0)")
+    s = sizes.withColumn("_rem", numer % denom) \
+             .withColumn("_base", ((numer - F.col("_rem")) / denom).cast("bigint")) \
              .withColumn("_total", total)
     w_all = Window.partitionBy(F.lit(0))
     order = Window.partitionBy(F.lit(0)).orderBy(F.col("_rem").desc(), F.col(label_col).asc())

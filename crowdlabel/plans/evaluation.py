@@ -138,10 +138,9 @@ def split_drift(spark: SparkSession, data_dir: str, run_id: str = "soft-head", t
     tr = F.when(F.col("n_tr") > 0, 100.0 * F.col("n_tr") / F.sum("n_tr").over(everything))
     te = F.when(F.col("n_te") > 0, 100.0 * F.col("n_te") / F.sum("n_te").over(everything))
     out = c.select("true_label", tr.alias("_tr"), te.alias("_te"))
-    both = F.col("_tr").isNotNull() & F.col("_te").isNotNull()
-    return out.select("true_label", F.when(both, F.col("_tr")).alias("train_share"),
-                      F.when(both, F.col("_te")).alias("test_share"),
-                      F.when(both, F.col("_tr") - F.col("_te")).alias("drift"))
+    # The difference is null if either share is.
+    return out.select("true_label", F.col("_tr").alias("train_share"), F.col("_te").alias("test_share"),
+                      (F.col("_tr") - F.col("_te")).alias("drift"))
 
 
 def ambiguity_rate(spark: SparkSession, data_dir: str, run_id: str = "soft-head", trial: int = 0) -> DataFrame:
@@ -189,9 +188,9 @@ def write_experiment(spark: SparkSession, data_dir: str, out_dir: str, settings:
     appending to it; other runs' partitions are left as they are.
     """
     metrics = os.path.join(out_dir, "metrics")
-    write_parquet(experiment_store(spark, data_dir), metrics, partition_by=["run_id", "trial"])
+    write_parquet(experiment_store(spark, data_dir), metrics, partition_by=["run_id", "trial"], only_new=True)
     runs = _scores(spark, data_dir).select("run_id", "trial").distinct()
     settings_path = os.path.join(out_dir, "settings")
     write_json(runs.withColumn("settings", F.lit(json.dumps(settings or {}, sort_keys=True))), settings_path,
-               partition_by=["run_id", "trial"])
+               partition_by=["run_id", "trial"], only_new=True)
     return {"metrics": metrics, "settings": settings_path}

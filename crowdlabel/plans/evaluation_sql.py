@@ -126,10 +126,12 @@ SELECT run_id, trial, count(*) AS n, avg(bce) AS mean_bce, avg(cos_dist) AS mean
 AMBIGUITY_CTE = """
 WITH a AS (
   SELECT *,
+    CASE WHEN len(scores) > 1 AND list_min(scores) = list_max(scores) THEN 0.0 ELSE
     sqrt(list_sum(list_transform(scores, lambda v: (v - list_sum(scores) / len(scores)) ** 2)) / (len(scores) - 1))
-      AS score_sd,
+      END AS score_sd,
+    CASE WHEN len(target_weights) > 1 AND list_min(target_weights) = list_max(target_weights) THEN 0.0 ELSE
     sqrt(list_sum(list_transform(target_weights,
-      lambda v: (v - list_sum(target_weights) / len(target_weights)) ** 2)) / (len(target_weights) - 1)) AS weight_sd
+      lambda v: (v - list_sum(target_weights) / len(target_weights)) ** 2)) / (len(target_weights) - 1)) END AS weight_sd
   FROM model_scores),
 b AS (
   SELECT *,
@@ -208,8 +210,7 @@ c AS (SELECT true_label, count(*) FILTER (WHERE split = 'train') AS n_tr,
              count(*) FILTER (WHERE split = 'test') AS n_te FROM r GROUP BY true_label),
 s AS (SELECT true_label, 100.0 * n_tr / sum(n_tr) OVER () AS tr, 100.0 * n_te / sum(n_te) OVER () AS te,
              n_tr, n_te FROM c)
-SELECT true_label, CASE WHEN n_tr > 0 AND n_te > 0 THEN tr END AS train_share,
-       CASE WHEN n_tr > 0 AND n_te > 0 THEN te END AS test_share,
+SELECT true_label, CASE WHEN n_tr > 0 THEN tr END AS train_share, CASE WHEN n_te > 0 THEN te END AS test_share,
        CASE WHEN n_tr > 0 AND n_te > 0 THEN tr - te END AS drift
 FROM s"""
 

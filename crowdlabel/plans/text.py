@@ -185,7 +185,8 @@ def lexical_diversity(spark: SparkSession, data_dir: str, n: int = 38, replicate
     """Distinct lowercased words in repeated fixed-size samples of each class, with spread and interval."""
     c = consensus(spark, data_dir).select("sentence_id", "top_label", "text")
     samples = S.replicate_sample(c, ["top_label"], n, replicates, salt_for("replicate", seed), "sentence_id")
-    per = samples.select("top_label", "replicate", "sentence_id", F.explode(split_words(F.lower("text"))).alias("w")) \
+    # A sentence without words counts in its sample's size.
+    per = samples.select("top_label", "replicate", "sentence_id", F.explode_outer(split_words(F.lower("text"))).alias("w")) \
         .groupBy("top_label", "replicate").agg(F.count_distinct("w").alias("distinct"),
                                                F.count_distinct("sentence_id").alias("size"))
     per = per.withColumn("per_sentence", F.col("distinct") / F.col("size"))

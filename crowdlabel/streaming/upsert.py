@@ -19,6 +19,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,7 +82,9 @@ class ConsensusTable:
             try:
                 self._ledger = [tuple(r) for r in self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
                                 .collect()]
-            except Exception:  # no merge committed yet
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_NOT_FOUND":  # only a missing ledger means no merge yet
+                    raise
                 self._ledger = []
         return [dict(zip(("batch", "version", "path"), r)) for r in self._ledger]
 
