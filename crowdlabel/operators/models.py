@@ -72,12 +72,17 @@ def linear_svm(train: DataFrame, test: DataFrame) -> DataFrame:
     return ovr_margins(train, test, LinearSVC(maxIter=100, regParam=0.001)).withColumn("scores", F.col("margins"))
 
 
+FOREST_PARTITIONS = 16
+
+
 def random_forest(train: DataFrame, test: DataFrame, seed: int = 0, n_trees: int = 100, max_depth: int = 10) -> DataFrame:
     """Class-balanced random forest; scores are class probabilities."""
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight", numTrees=n_trees,
                                 maxDepth=max_depth, seed=seed, probabilityCol="_p", rawPredictionCol="_r",
                                 predictionCol="_pr")
-    model = rf.fit(balanced_weights(train))
+    # Trees draw their rows by partition and position, so both are fixed before the fit.
+    rows = balanced_weights(train).repartition(FOREST_PARTITIONS, F.xxhash64("features_arr", "label"))
+    model = rf.fit(rows.sortWithinPartitions(F.xxhash64("features_arr"), "label"))
     out = model.transform(test).withColumn("_pa", vector_to_array("_p"))
     pad = F.array_repeat(F.lit(0.0), F.lit(len(STRESS_LABELS)) - F.size("_pa"))
     return out.withColumn("scores", F.concat("_pa", pad)).drop("_p", "_r", "_pr", "_pa")
