@@ -152,42 +152,61 @@ def _linked(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int)
 def _across(met: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between groups: every two classes of a bucket in different groups are compared, block by block.
 
-    The comparison runs inside the tasks and only links come out. A pair that meets in several buckets is compared in
-    the first of them.
+    The comparison runs inside the tasks. The first pass has registers only and tells which classes of a bucket have a
+    likely partner there; the second has their shingle sets too and gives the links. A pair that meets in several buckets
+    is compared in the first of them.
     """
-    def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def candidates(batch: pa.RecordBatch) -> Iterator[tuple]:
+        """Per class of a block: its bucket and place, its likely partners' places, and both blocks."""
+        for bucket, band, same, *sides in zip(*(batch.column(k).to_pylist() for k in (0, 1, 2)), batch.column(3), batch.column(4)):
+            a, b = (m.values for m in sides)
+            (group, bands, sizes), (group_b, bands_b, sizes_b) = (
+                (m.field(1).to_numpy(), m.field(2).flatten().to_numpy().reshape(-1, BANDS), m.field(3).to_numpy()) for m in (a, b))
+            registers, registers_b = bands.view(np.int16), bands_b.view(np.int16)
+            for i in range(len(group)):
+                ok = (group_b != group[i]) & (100 * np.minimum(sizes_b, sizes[i]) >= percent * np.maximum(sizes_b, sizes[i]))
+                if same:
+                    ok[:i + 1] = False
+                j = np.flatnonzero(ok)
+                j = j[(registers_b[j] == registers[i]).mean(axis=1) >= percent / 100 - MARGIN]
+                j = j[(bands_b[j, :band] != bands[i, :band]).all(axis=1)]
+                if len(j):
+                    yield bucket, i, j, a, b
+
+    def partnered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for bucket, i, j, a, b in candidates(batch):
+                found.add((bucket, a.field(0)[i].as_py()))
+                found.update((bucket, n) for n in b.field(0).to_numpy()[j].tolist())
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["bucket", "node"])
+
+    def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = []
-            for band, same, *sides in zip(*(batch.column(k).to_pylist() for k in (0, 1)), batch.column(2), batch.column(3)):
-                (ids, group, bands, sizes, sets), (ids_b, group_b, bands_b, sizes_b, sets_b) = (
-                    (m.values.field(0).to_numpy(), m.values.field(1).to_numpy(), m.values.field(2).flatten().to_numpy().reshape(-1, BANDS),
-                     m.values.field(3).to_numpy(), m.values.field(4)) for m in sides)
-                registers, registers_b = bands.view(np.int16), bands_b.view(np.int16)
-                for i in range(len(ids)):
-                    ok = (group_b != group[i]) & (100 * np.minimum(sizes_b, sizes[i]) >= percent * np.maximum(sizes_b, sizes[i]))
-                    if same:
-                        ok[:i + 1] = False
-                    j = np.flatnonzero(ok)
-                    j = j[(registers_b[j] == registers[i]).mean(axis=1) >= percent / 100 - MARGIN]
-                    j = j[(bands_b[j, :band] != bands[i, :band]).all(axis=1)]
-                    if len(j):
-                        x = np.frombuffer(sets[i].as_py(), np.uint64)
-                        for k in j:
-                            y = np.frombuffer(sets_b[int(k)].as_py(), np.uint64)
-                            shared = int((x[np.searchsorted(x, y).clip(max=len(x) - 1)] == y).sum())
-                            if 100 * shared >= percent * (len(x) + len(y) - shared):
-                                links.append((int(ids[i]), int(ids_b[k])))
+            for _, i, j, a, b in candidates(batch):
+                x = np.frombuffer(a.field(4)[i].as_py(), np.uint64)
+                for k in map(int, j):
+                    y = np.frombuffer(b.field(4)[k].as_py(), np.uint64)
+                    shared = int((x[np.searchsorted(x, y).clip(max=len(x) - 1)] == y).sum())
+                    if 100 * shared >= percent * (len(x) + len(y) - shared):
+                        links.append((a.field(0)[i].as_py(), b.field(0)[k].as_py()))
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["a", "b"])
 
+    def block_pairs(members: DataFrame, *more: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("node"), F.ceil(F.col("many") / BLOCK))
+        member = F.struct("node", "group_node", "bands", "n_shingles", *more)
+        blocks = members.groupBy("bucket", "band", part.alias("part")).agg(F.collect_list(member).alias("members"))
+        other = blocks.select("bucket", F.col("part").alias("part_b"), F.col("members").alias("members_b"))
+        return (blocks.join(other, "bucket").where("part <= part_b")
+                .select("bucket", "band", (F.col("part") == F.col("part_b")).alias("same"), "members", "members_b"))
+
     mixed = met.groupBy("bucket").agg(F.min("group_node").alias("x"), F.max("group_node").alias("y")).where("x < y").select("bucket")
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("many") / BLOCK))
-    member = F.struct("node", "group_node", "bands", "n_shingles", "shingles")
-    members = met.join(mixed, "bucket").join(classes.select("node", "bands", "n_shingles"), "node").join(sets, "node")
-    blocks = members.groupBy("bucket", "band", part.alias("part")).agg(F.collect_list(member).alias("members"))
-    other = blocks.select("bucket", F.col("part").alias("part_b"), F.col("members").alias("members_b"))
-    pairs = blocks.join(other, "bucket").where("part <= part_b").select("band", (F.col("part") == F.col("part_b")).alias("same"), "members", "members_b")
-    return pairs.mapInArrow(compared, "a long, b long")
+    members = met.join(mixed, "bucket").drop("rank").join(classes.select("node", "bands", "n_shingles"), "node")
+    likely = saved(block_pairs(members).mapInArrow(partnered, "bucket long, node long").distinct())
+    return block_pairs(members.join(likely, ["bucket", "node"]).join(sets, "node"), "shingles").mapInArrow(linked, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
