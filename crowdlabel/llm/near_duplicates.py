@@ -32,7 +32,7 @@ BANDS, ROWS = 32, 4
 REGISTERS = BANDS * ROWS
 BASE = 1.02
 BLOCK = 200
-MARGIN = 0.22  # over six standard errors of a similarity of 0.8 estimated from 128 registers
+MARGIN = 0.18  # five standard errors of a similarity of 0.8 estimated from 128 registers
 _SCALE = np.log(BASE)
 
 
@@ -198,7 +198,8 @@ def _across(met: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -
     def block_pairs(members: DataFrame, *more: str) -> DataFrame:
         part = F.pmod(F.xxhash64("node"), F.ceil(F.col("many") / BLOCK))
         member = F.struct("node", "group_node", "bands", "n_shingles", *more)
-        blocks = members.groupBy("bucket", "band", part.alias("part")).agg(F.collect_list(member).alias("members"))
+        # Dealt out by bucket first, so that neither the grouping nor the join moves the sets again.
+        blocks = members.repartition("bucket").groupBy("bucket", "band", part.alias("part")).agg(F.collect_list(member).alias("members"))
         other = blocks.select("bucket", F.col("part").alias("part_b"), F.col("members").alias("members_b"))
         return (blocks.join(other, "bucket").where("part <= part_b")
                 .select("bucket", "band", (F.col("part") == F.col("part_b")).alias("same"), "members", "members_b"))
