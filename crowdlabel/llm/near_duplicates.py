@@ -9,7 +9,8 @@ are the minima of its parts' registers, and two documents agree in a register ab
    miss each other in all 32 bands once in 20 million times.
 3. A bucket of thousands isn't expanded into pairs. First every class is compared with the most central class it meets,
    the one whose buckets are fullest; then with the centres of all its buckets. Only classes of a bucket that are still
-   in different groups are then compared with each other, all of them, so no link between groups is lost.
+   in different groups are then compared with each other, all of them, so no link between groups is lost: first by
+   registers in each bucket, then by shingle sets, which move once for a whole cluster of similar classes.
 4. A pair's registers give the likelihood of its similarity. Pairs that can't reach the threshold go, and for the
    others the shingle sets are made from the texts and compared exactly.
 5. Links become groups by alternating large-star and small-star steps.
@@ -30,8 +31,9 @@ WIDTH = 5
 PERCENT = 80
 BANDS, ROWS = 32, 4
 REGISTERS = BANDS * ROWS
-BASE = 1.02
-BLOCK = 200
+BASE = 1.1
+LOWEST = -210  # registers fill one byte: first points from e^-20, the smallest of a billion, up to e^4
+BLOCK, BLOCK_SHINGLES = 1000, 1_000_000
 MARGIN = 0.18  # five standard errors of a similarity of 0.8 estimated from 128 registers
 _SCALE = np.log(BASE)
 
@@ -59,7 +61,7 @@ def set_sketch(sets: list[np.ndarray], reach: float = 12.0) -> np.ndarray:
     first = first.reshape(len(sets), REGISTERS)
     if len(short := np.flatnonzero(np.isinf(first).any(axis=1))):
         return_rows = set_sketch([sets[i] for i in short], reach * 3)
-    registers = np.floor(np.log(np.where(np.isinf(first), 1, first)) / _SCALE).astype(np.int16)
+    registers = np.clip(np.floor(np.log(np.where(np.isinf(first), 1, first)) / _SCALE) - LOWEST, 0, 255).astype(np.uint8)
     if len(short):
         registers[short] = return_rows
     return registers
@@ -93,16 +95,16 @@ def _sketched(docs: DataFrame, width: int) -> DataFrame:
             sets = shingle_sets(part.column(1), width)
             sizes = np.array([len(s) for s in sets])
             full = np.flatnonzero(sizes)
-            registers = np.zeros((len(sets), REGISTERS), np.int16)
+            registers = np.zeros((len(sets), REGISTERS), np.uint8)
             if len(full):
                 registers[full] = set_sketch([sets[i] for i in full])
             digests = [[int(mix(s ^ np.uint64(k)).sum(dtype=np.uint64).view(np.int64)) for s in sets] for k in (1, 2)]
-            bands = pa.FixedSizeListArray.from_arrays(pa.array(registers.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64()))
+            bands = pa.FixedSizeListArray.from_arrays(pa.array(registers.view(np.int32).ravel()), BANDS).cast(pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes), *map(pa.array, digests), bands], names)
 
     names = ["doc_id", "n_shingles", "digest", "digest2", "bands"]
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketched, "doc_id long, n_shingles long, digest long, digest2 long, bands array<long>")
+        sketched, "doc_id long, n_shingles long, digest long, digest2 long, bands array<int>")
 
 
 def groups(links: DataFrame) -> DataFrame:
@@ -126,7 +128,7 @@ def _linked(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int)
     def likely(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                a, b = (batch.column(k).flatten().to_numpy(zero_copy_only=False).view(np.int16).reshape(-1, REGISTERS) for k in (2, 3))
+                a, b = (batch.column(k).flatten().to_numpy(zero_copy_only=False).view(np.uint8).reshape(-1, REGISTERS) for k in (2, 3))
                 n, m = (batch.column(k).to_numpy().astype(float) for k in (4, 5))
                 found = likely_similarity(a, b, n, m) >= percent / 100 - MARGIN
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(found))
@@ -149,65 +151,94 @@ def _linked(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int)
     return rows.select("a", "b", "shingles_a", "shingles_b").mapInArrow(exact, "a long, b long")
 
 
+def _joined(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest of the places 0 to ``n`` - 1 that each of them reaches over the links ``a``, ``b``."""
+    label = np.arange(n)
+    while True:
+        low, before = np.minimum(label[a], label[b]), label.copy()
+        np.minimum.at(label, a, low)
+        np.minimum.at(label, b, low)
+        label = label[label]
+        if (label == before).all():
+            return label
+
+
+def _alike(members: pa.StructArray, apart: bool, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of members in different groups (and parts, if ``apart``) whose registers allow a similarity of ``percent``."""
+    part, group, sizes = (members.field(c).to_numpy() for c in ("part", "group_node", "n_shingles"))
+    registers = members.field("bands").flatten().to_numpy().view(np.uint8).reshape(-1, REGISTERS)
+    n, places = len(part), np.arange(len(part))
+    step = max(1, 30_000 // n)
+    for at in range(0, n, step):
+        i = places[at:at + step, None]
+        ok = (i < places) & (group[i] != group) & (100 * np.minimum(sizes[i], sizes) >= percent * np.maximum(sizes[i], sizes))
+        i, j = np.nonzero(ok & (part[i] != part) if apart else ok)
+        i += at
+        near = (registers[i] == registers[j]).sum(axis=1) >= (percent / 100 - MARGIN) * REGISTERS
+        if near.any():
+            yield i[near], j[near]
+
+
+def _shared(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many shingles the sets at ``a`` and ``b`` share; ``a`` ascends."""
+    ends = np.cumsum([len(s) for s in sets])
+    numbers = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], ends[:-1])
+    marked, out = np.zeros(ends[-1], np.int32), []
+    for i, others in zip(np.unique(a), np.split(b, np.flatnonzero(np.diff(a)) + 1)):
+        marked[numbers[i]] = 1
+        starts = np.cumsum([0, *(len(numbers[j]) for j in others[:-1])])
+        out.append(np.add.reduceat(marked[np.concatenate([numbers[j] for j in others])], starts))
+        marked[numbers[i]] = 0
+    return np.concatenate(out)
+
+
 def _across(met: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between groups: every two classes of a bucket in different groups are compared, block by block.
+    """Links between groups: all classes that meet in a ``bucket`` and differ in ``group_node`` are compared inside tasks.
 
-    The comparison runs inside the tasks. The first pass has registers only and tells which classes of a bucket have a
-    likely partner there; the second has their shingle sets too and gives the links. A pair that meets in several buckets
-    is compared in the first of them.
+    Registers tell which classes of a bucket are similar, and classes connected by that form a cluster. The shingle sets
+    are then compared within clusters. Large buckets and clusters are cut into parts, and each two parts are one task's
+    row. A row gives links that connect what belongs together, not every pair.
     """
-    def candidates(batch: pa.RecordBatch) -> Iterator[tuple]:
-        """Per class of a block: its bucket and place, its likely partners' places, and both blocks."""
-        for bucket, band, same, *sides in zip(*(batch.column(k).to_pylist() for k in (0, 1, 2)), batch.column(3), batch.column(4)):
-            a, b = (m.values for m in sides)
-            (group, bands, sizes), (group_b, bands_b, sizes_b) = (
-                (m.field(1).to_numpy(), m.field(2).flatten().to_numpy().reshape(-1, BANDS), m.field(3).to_numpy()) for m in (a, b))
-            registers, registers_b = bands.view(np.int16), bands_b.view(np.int16)
-            for i in range(len(group)):
-                ok = (group_b != group[i]) & (100 * np.minimum(sizes_b, sizes[i]) >= percent * np.maximum(sizes_b, sizes[i]))
-                if same:
-                    ok[:i + 1] = False
-                j = np.flatnonzero(ok)
-                j = j[(registers_b[j] == registers[i]).mean(axis=1) >= percent / 100 - MARGIN]
-                j = j[(bands_b[j, :band] != bands[i, :band]).all(axis=1)]
-                if len(j):
-                    yield bucket, i, j, a, b
-
-    def partnered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = set()
-            for bucket, i, j, a, b in candidates(batch):
-                found.add((bucket, a.field(0)[i].as_py()))
-                found.update((bucket, n) for n in b.field(0).to_numpy()[j].tolist())
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["bucket", "node"])
-
-    def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links = []
-            for _, i, j, a, b in candidates(batch):
-                x = np.frombuffer(a.field(4)[i].as_py(), np.uint64)
-                for k in map(int, j):
-                    y = np.frombuffer(b.field(4)[k].as_py(), np.uint64)
-                    shared = int((x[np.searchsorted(x, y).clip(max=len(x) - 1)] == y).sum())
-                    if 100 * shared >= percent * (len(x) + len(y) - shared):
-                        links.append((a.field(0)[i].as_py(), b.field(0)[k].as_py()))
-            if links:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["a", "b"])
-
-    def block_pairs(members: DataFrame, *more: str) -> DataFrame:
-        part = F.pmod(F.xxhash64("node"), F.ceil(F.col("many") / BLOCK))
-        member = F.struct("node", "group_node", "bands", "n_shingles", *more)
-        # Dealt out by bucket first, so that neither the grouping nor the join moves the sets again.
-        blocks = members.repartition("bucket").groupBy("bucket", "band", part.alias("part")).agg(F.collect_list(member).alias("members"))
-        other = blocks.select("bucket", F.col("part").alias("part_b"), F.col("members").alias("members_b"))
-        return (blocks.join(other, "bucket").where("part <= part_b")
-                .select("bucket", "band", (F.col("part") == F.col("part_b")).alias("same"), "members", "members_b"))
-
-    mixed = met.groupBy("bucket").agg(F.min("group_node").alias("x"), F.max("group_node").alias("y")).where("x < y").select("bucket")
-    members = met.join(mixed, "bucket").drop("rank").join(classes.select("node", "bands", "n_shingles"), "node")
-    likely = saved(block_pairs(members).mapInArrow(partnered, "bucket long, node long").distinct())
-    return block_pairs(members.join(likely, ["bucket", "node"]).join(sets, "node"), "shingles").mapInArrow(linked, "a long, b long")
+    def linked(exactly: bool):
+        def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = []
+                for apart, members in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    members = members.values
+                    node, pairs = members.field("node").to_numpy(), []
+                    if exactly:
+                        sizes = members.field("n_shingles").to_numpy()
+                        shingles = [np.frombuffer(x.as_py(), np.uint64) for x in members.field("shingles")]
+                    for i, j in _alike(members, apart, percent):
+                        if exactly:
+                            both = _shared(shingles, i, j)
+                            near = 100 * both >= percent * (sizes[i] + sizes[j] - both)
+                            i, j = i[near], j[near]
+                        pairs.append((i, j))
+                    if pairs:
+                        low = _joined(len(node), *map(np.concatenate, zip(*pairs)))
+                        own = low != np.arange(len(node))
+                        found.append((node[own], node[low[own]]))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b"])
+        return links
+
+    def compared(members: DataFrame, key: str, exactly: bool) -> DataFrame:
+        """Members have ``parts``, the number of parts that their bucket or cluster is cut into."""
+        part = F.pmod(F.xxhash64("node"), F.col("parts"))
+        cells = members.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        member = F.struct("part", "node", "group_node", "n_shingles", "bands", *["shingles"] * exactly)
+        cells = cells.groupBy(key, F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")).agg(F.collect_list(member).alias("members"))
+        return cells.where("size(members) > 1").select(F.expr("x <> y").alias("apart"), "members").mapInArrow(linked(exactly), "a long, b long")
+
+    sketches = classes.select("node", "n_shingles", "bands")
+    mixed = (met.groupBy("bucket").agg(F.min("group_node").alias("x"), F.max("group_node").alias("y"), F.ceil(F.count("*") / BLOCK).alias("parts"))
+             .where("x < y").select("bucket", "parts"))
+    similar = groups(compared(met.join(mixed, "bucket").join(sketches, "node"), "bucket", False))
+    similar = similar.unionByName(similar.select(F.col("low").alias("node"), "low")).distinct()
+    members = similar.join(sketches, "node").join(met.select("node", "group_node").distinct(), "node")
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("parts")
+    return compared(members.join(members.groupBy("low").agg(parts), "low").join(sets, "node"), "low", True)
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -238,7 +269,8 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     by_node = classes.dropDuplicates(["node"])
 
     centres = met.groupBy("bucket").agg((-F.max("rank")["minus"]).alias("b"), F.max("rank").alias("top"))
-    spokes = met.join(centres, "bucket").where("node <> b").select(F.col("node").alias("a"), "b", "top")
+    others = met.join(centres, "bucket").where("node <> b")
+    spokes = others.select(F.col("node").alias("a"), "b", "top")
     best = spokes.groupBy("a").agg(F.max_by("b", "top").alias("b"))
     links = saved(_linked(best, by_node, sets, percent))
     group = groups(links)
@@ -247,7 +279,8 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     wider = label(label(spokes.select("a", "b").distinct(), "a"), "b").where("group_a <> group_b").select("a", "b").join(best, ["a", "b"], "left_anti")
     links = saved(links.unionByName(_linked(wider, by_node, sets, percent)))
     group = groups(links)
-    links = links.unionByName(_across(label(met, "node"), by_node, sets, percent))
+    # All have been compared with the centres of their buckets.
+    links = links.unionByName(_across(label(others.select("node", "bucket"), "node"), by_node, sets, percent))
 
     copies = usable.join(classes.select(*digest, "node"), digest).where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     shared = groups(links.unionByName(copies.distinct()))
