@@ -7,8 +7,8 @@ are the minima of its parts' registers, and two documents agree in a register ab
 1. Documents with equal sets form a class, and one sketch stands for it.
 2. Registers are cut into bands of four; classes that agree in a whole band meet in a bucket. Sets with similarity 0.8
    miss each other in all 32 bands once in 20 million times.
-3. A bucket of thousands isn't expanded into pairs. First every class is compared with the most central class it meets,
-   the one whose buckets are fullest; then with the centres of all its buckets. Only classes of a bucket that are still
+3. A bucket of thousands isn't expanded into pairs. First every class is compared with the centres of its buckets, the
+   classes whose buckets are fullest. Only classes of a bucket that are still
    in different groups are then compared with each other, all of them, so no link between groups is lost: first by
    registers in each bucket, then by shingle sets, which move once for a whole cluster of similar classes.
 4. A pair's registers give the likelihood of its similarity. Pairs that can't reach the threshold go, and for the
@@ -113,7 +113,7 @@ def groups(links: DataFrame) -> DataFrame:
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = saved(small.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct())
@@ -259,28 +259,22 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = usable.groupBy(*digest).agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"))
     classes = saved(classes.select("node", "n_shingles", "bands", "digest", "digest2"))
-    met = classes.select("node", F.posexplode("bands").alias("band", "value")).select("node", "band", F.xxhash64("band", "value").alias("bucket"))
+    met = classes.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("bucket"))
     full = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("many")).where("many > 1")
     met = saved(met.join(full, "bucket").distinct())
     central = met.groupBy("node").agg(F.sum("many").alias("central"))
-    met = saved(met.join(central, "node").select("node", "band", "bucket", "many", F.struct("central", (-F.col("node")).alias("minus")).alias("rank")))
+    met = saved(met.join(central, "node").select("node", "bucket", F.struct("central", (-F.col("node")).alias("minus")).alias("rank")))
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(central.select("node"), "node", "left_semi")
-    sets = saved(texts.mapInArrow(shingles, "node long, shingles binary").dropDuplicates(["node"]))
+    sets = saved(texts.dropDuplicates(["node"]).mapInArrow(shingles, "node long, shingles binary"))
     by_node = classes.dropDuplicates(["node"])
 
-    centres = met.groupBy("bucket").agg((-F.max("rank")["minus"]).alias("b"), F.max("rank").alias("top"))
-    others = met.join(centres, "bucket").where("node <> b")
-    spokes = others.select(F.col("node").alias("a"), "b", "top")
-    best = spokes.groupBy("a").agg(F.max_by("b", "top").alias("b"))
-    links = saved(_linked(best, by_node, sets, percent))
-    group = groups(links)
-    label = lambda df, name: (df.join(group.withColumnRenamed("node", name), name, "left").withColumn("low", F.coalesce("low", name))
-                              .withColumnRenamed("low", f"group_{name}"))
-    wider = label(label(spokes.select("a", "b").distinct(), "a"), "b").where("group_a <> group_b").select("a", "b").join(best, ["a", "b"], "left_anti")
-    links = saved(links.unionByName(_linked(wider, by_node, sets, percent)))
+    centres = met.groupBy("bucket").agg((-F.max("rank")["minus"]).alias("b"))
+    others = saved(met.join(centres, "bucket").where("node <> b").select("node", "bucket", "b"))
+    links = saved(_linked(others.select(F.col("node").alias("a"), "b").distinct(), by_node, sets, percent))
     group = groups(links)
+    others = others.select("node", "bucket").join(group, "node", "left").select("node", "bucket", F.coalesce("low", "node").alias("group_node"))
     # All have been compared with the centres of their buckets.
-    links = links.unionByName(_across(label(others.select("node", "bucket"), "node"), by_node, sets, percent))
+    links = links.unionByName(_across(others, by_node, sets, percent))
 
     copies = usable.join(classes.select(*digest, "node"), digest).where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     shared = groups(links.unionByName(copies.distinct()))
