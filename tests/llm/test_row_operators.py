@@ -59,7 +59,8 @@ def test_layouts_give_the_same_turns(spark):
     assert chat.parse(both.formatted) == [("user", "q\ni"), ("assistant", "")]
 
 
-def test_groups_equal_all_pairs(spark, odd_docs, no_docs):
+def test_groups_equal_all_pairs(spark, odd_docs, no_docs, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)  # so that buckets and clusters are cut into parts
     r = random.Random(4)
     base = [f"w{r.randrange(10 ** 6)}" for _ in range(300)]
     texts = []
