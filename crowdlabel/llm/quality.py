@@ -3,7 +3,7 @@
 The model is a cumulative-link regression on graded ratings 0 to K: P(grade > k) = sigmoid(w . x - t_k) with weights
 ``w`` shared by all grades and thresholds t_0 < t_1 < ... It gives each text an expected grade and the probability that
 its grade is high enough. Features are hashed words (present or not) and a few shares of the text: upper case, symbols,
-digits, and words that repeat the word before.
+digits, words that repeat the word before or any earlier one, and the words' length.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ from crowdlabel.llm.common import IS_WORD, _bytes_of, mix, read, slices, word_ha
 
 BITS = 18
 RATED_SAMPLE = 8_000
-STEPS = 300
-PENALTY = 4e-4
-TAIL = 0.6
-SHARES = 5
+STEPS = 1000
+ADDED = 200
+PENALTY = 1.6
+TAIL = 0.8
+SHARES = 6
 _CODES = np.arange(256)
 _UPPER = (_CODES >= 65) & (_CODES <= 90)
 _DIGIT = (_CODES >= 48) & (_CODES <= 57)
@@ -43,6 +44,7 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for a, b in zip(at, at[1:]):
         tokens.append(np.unique(words[a:b] >> np.uint64(64 - BITS)).astype(np.int32))
         starts.append(starts[-1] + len(tokens[-1]))
+    shares.append((np.diff(at) - np.diff(starts)) / n_words)
     return np.concatenate(tokens), np.array(starts), np.minimum(np.stack(shares, axis=1) * 10, 3)
 
 
@@ -64,44 +66,62 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: pa.Array, grades: np.ndarray, steps: int = STEPS, penalty: float = PENALTY) -> OrdinalModel:
-    """Maximize the cumulative-link likelihood by accelerated proximal steps; the L1 ``penalty`` drops chance words."""
+    """Maximize the cumulative-link likelihood; the L1 ``penalty`` on the whole (not the mean) likelihood drops chance words.
+
+    Words come in by the size of their gradient, ``ADDED`` at a time, and all weights are fitted again by ``steps``
+    accelerated proximal steps at most, until no word is left that would get a weight.
+    """
     tokens, at, shares = features(texts)
     n, k = len(grades), int(grades.max(initial=0))
-    many = np.diff(at).mean() ** 0.5 + SHARES
-    # A word of one text, or of fewer than the penalty times their number, would keep weight 0: it needs no steps.
-    rows, seen = np.repeat(np.arange(n), np.diff(at)), np.bincount(tokens, minlength=1 << BITS)
-    kept = seen[tokens] > max(1, penalty * n)
-    words, tokens = np.unique(tokens[kept], return_inverse=True)
-    rows, seen, size = rows[kept], seen[words], len(words)
+    rows, each = np.repeat(np.arange(n), np.diff(at)), np.arange(n)
     tails = np.array([(grades > j).mean() for j in range(k)]).clip(1e-3, 1 - 1e-3)
     start = np.log(1 / tails - 1)
-    # Parameters: word weights, weights of the shares, first threshold, gaps between thresholds.
-    w = np.concatenate([np.zeros(size + SHARES), start[:1], np.diff(start).clip(0.05)])
-    # A diagonal bound on the curvature gives each parameter its own step.
-    step = 1 / (np.concatenate([seen / n, np.ones(SHARES), np.ones(k) * 2]) * many + 1e-3)
-    shrink = np.concatenate([np.full(size, penalty), np.zeros(SHARES + k)])
-    y, t = w.copy(), 1.0
-    for _ in range(steps):
-        score = np.bincount(rows, y[tokens], n) + shares @ y[size:size + SHARES]
-        cuts = np.concatenate([[-np.inf], np.cumsum(y[size + SHARES:]), [np.inf]])
+    # Weights of the shares, first threshold, gaps between thresholds.
+    rest = np.concatenate([np.zeros(SHARES), start[:1], np.diff(start).clip(0.05)])
+    weights, words = np.zeros(1 << BITS), np.zeros(0, int)
+
+    def pulls(score: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Gradient by each text's score and by the first threshold and the gaps."""
+        cuts = np.concatenate([[-np.inf], np.cumsum(gaps), [np.inf]])
         above = np.where(np.isinf(cuts), np.where(cuts < 0, 1.0, 0.0), _sigmoid(score[:, None] - cuts))
-        p, slope = above[np.arange(n), grades] - above[np.arange(n), grades + 1], above * (1 - above)
-        low, high = slope[np.arange(n), grades], slope[np.arange(n), grades + 1]
-        p = np.maximum(p, 1e-9)
-        pull = -(low - high) / p / n
-        at_cut = np.zeros(k + 2)
-        np.add.at(at_cut, grades, low / p / n)
-        np.add.at(at_cut, grades + 1, -high / p / n)
-        gradient = np.concatenate([np.bincount(tokens, pull[rows], size), pull @ shares, np.cumsum(at_cut[1:-1][::-1])[::-1]])
-        new = y - step * gradient
-        new = np.sign(new) * np.maximum(np.abs(new) - step * shrink, 0)
-        new[size + SHARES + 1:] = new[size + SHARES + 1:].clip(0.05)
-        t, before = (1 + (1 + 4 * t * t) ** 0.5) / 2, t
-        y, w = new + (before - 1) / t * (new - w), new
-        y[size + SHARES + 1:] = y[size + SHARES + 1:].clip(0.05)
-    weights = np.zeros(1 << BITS, np.float32)
-    weights[words] = w[:size]
-    return OrdinalModel(weights, w[size:size + SHARES], np.cumsum(w[size + SHARES:]))
+        p, slope = np.maximum(above[each, grades] - above[each, grades + 1], 1e-12) * n, above * (1 - above)
+        low, high = slope[each, grades] / p, slope[each, grades + 1] / p
+        at_cut = np.bincount(grades, low, k + 2) - np.bincount(grades + 1, high, k + 2)
+        return high - low, np.cumsum(at_cut[1:-1][::-1])[::-1]
+
+    while True:
+        place = np.full(1 << BITS, -1)
+        place[words] = np.arange(len(words))
+        hit = place[tokens] >= 0
+        r, c, size = rows[hit], place[tokens[hit]], len(words)
+        # A diagonal bound on the curvature gives each parameter its own step.
+        load = np.bincount(r, minlength=n) + shares.sum(axis=1) + k
+        step = 2 * n / np.concatenate([np.bincount(c, load[r], size), load @ shares + 1e-3 * n, np.full(k, load.sum())])
+        shrink = np.concatenate([np.full(size, penalty / n), np.zeros(SHARES + k)])
+        w = np.concatenate([weights[words], rest])
+        y, t = w.copy(), 1.0
+        for _ in range(steps):
+            pull, cut = pulls(np.bincount(r, y[c], n) + shares @ y[size:size + SHARES], y[size + SHARES:])
+            new = y - step * np.concatenate([np.bincount(c, pull[r], size), pull @ shares, cut])
+            new = np.sign(new) * np.maximum(np.abs(new) - step * shrink, 0)
+            new[size + SHARES + 1:] = new[size + SHARES + 1:].clip(0.05)
+            if ((y - new) / step) @ (new - w) > 0:  # the momentum points uphill
+                t = 1.0
+            t, before = (1 + (1 + 4 * t * t) ** 0.5) / 2, t
+            moved = np.abs(new - w).max()
+            y, w = new + (before - 1) / t * (new - w), new
+            y[size + SHARES + 1:] = y[size + SHARES + 1:].clip(0.05)
+            if moved < 1e-3:
+                break
+        weights[words], rest = w[:size], w[size:]
+        pull, _ = pulls(np.bincount(r, w[c], n) + shares @ rest[:SHARES], rest[SHARES:])
+        gradient = np.abs(np.bincount(tokens, pull[rows], 1 << BITS))
+        gradient[words] = 0
+        new = np.argsort(-gradient, kind="stable")[:ADDED]
+        new = new[gradient[new] > 1.01 * penalty / n]
+        if not len(new):
+            return OrdinalModel(weights.astype(np.float32), rest[:SHARES], np.cumsum(rest[SHARES:]))
+        words = np.concatenate([words, new])
 
 
 def train(docs: DataFrame, ratings: DataFrame, sample: int = RATED_SAMPLE) -> OrdinalModel | None:

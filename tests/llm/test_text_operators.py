@@ -99,6 +99,21 @@ def test_quality_grades_held_out_texts(spark, odd_docs, no_docs):
     assert none is None and all(x.kept for x in quality.grade(odd_docs, none).collect()) and quality.grade(no_docs, model).count() == 0
 
 
+def test_quality_finds_few_rare_marked_words():
+    r = random.Random(4)
+    # Made up: middle grades hold 2 to 40 of thirty marked words, and a smaller group of texts has its own thirty.
+    def text(k, grade):
+        words = [r.choice(WORDS)] * 60 if grade == 0 else prose(k, 60).split()
+        if grade == 1:
+            words += [f"{'zorp' if k % 4 else 'blik'}{r.randrange(30)}" for _ in range(2 + min(38, int(r.expovariate(0.15))))]
+        return " ".join(words)
+    grades = np.array([r.choices([0, 1, 2], [3, 2, 15])[0] for _ in range(6000)])
+    texts = pa.array([text(k, g) for k, g in enumerate(grades)])
+    kept = quality.fit(texts[:4000], grades[:4000]).tails(texts[4000:])[:, -1] >= quality.TAIL
+    rare, held_out = np.arange(4000, 6000) % 4 == 0, grades[4000:]
+    assert kept[rare & (held_out == 1)].mean() < 0.25 and kept[held_out == 2].mean() > 0.98
+
+
 def test_language_by_code_length(spark, odd_docs, no_docs):
     r = random.Random(2)
     text = lambda letters: " ".join("".join(r.choice(letters) for _ in range(5)) for _ in range(20))
