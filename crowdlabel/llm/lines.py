@@ -1,7 +1,9 @@
 """Delete passages of lines that an earlier document already has.
 
 Documents that share a line are found by its hash: each is compared with the earliest document that has the line, so a
-line in a million documents gives a million pairs, not all of them. Two documents are aligned by patience diff: lines
+line in a million documents gives a million pairs, not all of them. The same is done with the shortest runs of lines that
+are long enough to be deleted, one from each line on and one up to it: every repeated passage is covered by such runs, so
+it is found even if each of its lines occurred earlier elsewhere. Two documents are aligned by patience diff: lines
 unique in both are anchors, the longest chain of anchors in the same order is kept and grown over equal neighbours, and
 what is left is aligned again, so moved passages are found too. Aligned blocks go from the later document. The
 earliest document with a line never loses it.
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdlabel.llm.common import line_hashes, read, saved, slices
+from crowdlabel.llm.common import GOLDEN, _ranges, line_hashes, mix, read, saved, slices
 
 MIN_WORDS = 10
 
@@ -82,13 +84,28 @@ def common_blocks(later: list[int], words: list[int], earlier: list[int], min_wo
     return out
 
 
+def _shared_keys(hashes: np.ndarray, words: np.ndarray, at: np.ndarray, min_words: int) -> pa.ListArray:
+    """Per text, hashes of its lines and of its shortest runs of several lines with ``min_words`` words; 0 for blank lines."""
+    before, text = np.concatenate([[0], np.cumsum(words)]), np.repeat(np.arange(len(at) - 1), np.diff(at))
+    filled = np.flatnonzero(words)
+    starts = np.concatenate([filled, np.searchsorted(before, before[filled + 1] - min_words, "right") - 1])
+    ends = np.concatenate([np.searchsorted(before, before[filled] + min_words), filled + 1])
+    inside = (starts >= at[text[np.tile(filled, 2)]]) & (ends <= at[text[np.tile(filled, 2)] + 1]) & (ends - starts > 1)
+    starts, ends = starts[inside], ends[inside]
+    runs = _ranges(np.arange(len(hashes)), starts, ends, mix(hashes + GOLDEN))
+    owner = np.concatenate([text, text[starts]])
+    order = np.argsort(owner, kind="stable")
+    offsets = np.searchsorted(owner[order], np.arange(len(at)))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([hashes, runs])[order].view(np.int64)))
+
+
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id``, ``text_hash`` and the ascending line numbers (from 0) that an earlier document has, where there are any."""
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             hashes, words, at = line_hashes(part.column(2))
             lists = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(x)) for x in (hashes.view(np.int64), words.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *lists], ["doc_id", "text_hash", "lines", "words"])
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *lists, _shared_keys(hashes, words, at, min_words)], ["doc_id", "text_hash", "lines", "words", "keys"])
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,12 +114,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     # Rows equal in id and text are one document; rows that share only the id are ordered by the text's hash.
     texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    stored = saved(texts.mapInArrow(hashed, "doc_id long, text_hash long, lines array<long>, words array<int>")
-                   .select(F.struct("doc_id", "text_hash").alias("doc"), "lines", "words"))
-    single = stored.select("doc", F.explode(F.array_distinct("lines")).alias("line")).where("line <> 0")
-    firsts = single.groupBy("line").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
-    pairs = single.join(firsts, "line").where("doc > first").select("doc", "first").distinct()
-    lines = stored.dropDuplicates(["doc"])
+    stored = saved(texts.mapInArrow(hashed, "doc_id long, text_hash long, lines array<long>, words array<int>, keys array<long>")
+                   .select(F.struct("doc_id", "text_hash").alias("doc"), "lines", "words", "keys"))
+    single = stored.select("doc", F.explode(F.array_distinct("keys")).alias("key")).where("key <> 0")
+    firsts = single.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
+    pairs = single.join(firsts, "key").where("doc > first").select("doc", "first").distinct()
+    lines = stored.drop("keys").dropDuplicates(["doc"])
     rows = (pairs.join(lines, "doc").join(lines.select(F.col("doc").alias("first"), F.col("lines").alias("earlier")), "first")
             .select("doc", "lines", "words", "earlier"))
     cuts = rows.mapInArrow(compared, "doc struct<doc_id: long, text_hash: long>, cut array<int>").where("size(cut) > 0")

@@ -175,6 +175,14 @@ def test_repeated_passages_go_from_later_documents(spark, odd_docs, no_docs):
     assert Counter(odd) == Counter(want)
 
 
+def test_passages_of_lines_known_from_elsewhere_go(spark):
+    # Made up: every line of the passage in 5 and 6 occurs earlier in another document.
+    a, b, c = "one two three four", "five six seven eight", "nine ten eleven twelve"
+    rows = [(1, a), (2, b), (3, c), (4, f"{c}\n{b}\n{a}"), (5, f"x\n{a}\n\n{b}\n{c}\ny"), (6, f"p\nq\n{a}\n\n{b}\n{c}"), (7, f"{a}\n{b}")]
+    found = {r.doc_id: r.removed for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: [], 2: [], 3: [], 4: [], 5: [], 6: [2, 3, 4, 5], 7: []}
+
+
 def test_word_hashes_are_those_of_words():
     texts = ["A b\tc", "a  B", None, "", "c d é"]
     hashes, at = common.word_hashes(pa.array(texts))
