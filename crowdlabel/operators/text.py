@@ -48,6 +48,12 @@ def letter_tokens(text: Column, min_len: int = 2, max_len: int = 15) -> Column:
     return F.filter(runs, lambda t: (F.length(t) >= min_len) & (F.length(t) <= max_len))
 
 
+def all_tokens(text: Column) -> Column:
+    """Lowercase, accent-free words and numbers of any script, and each other visible character by itself."""
+    pattern = r"([\p{L}\p{M}\p{N}]+|[^\s\p{Z}\p{C}\p{L}\p{M}\p{N}])"
+    return F.regexp_extract_all(strip_accents(F.lower(F.coalesce(text, F.lit("")))), F.lit(pattern), 1)
+
+
 def drop_words(tokens: Column, stop: Sequence[str]) -> Column:
     s = string_set(stop)
     return F.filter(tokens, lambda t: ~F.array_contains(s, t))

@@ -91,24 +91,25 @@ def tfidf_features(spark: SparkSession, data_dir: str, run_id: str = "soft-head"
 
 
 def encode_sequences(spark: SparkSession, data_dir: str, run_id: str = "soft-head", trial: int = 0,
-                     max_len: int = 32, max_vocab: int = 30000) -> DataFrame:
+                     max_len: int = 32) -> DataFrame:
     """Fixed-length token ids, mask and segment ids with soft label targets, for a transformer head.
 
     Ids: 0 padding, 1 unknown, 2 [CLS], 3 [SEP], then the training vocabulary
-    by frequency (ties by term) from 4. The vocabulary is capped at
-    ``max_vocab`` terms and joined by broadcast, so its size is bounded.
+    by frequency (ties by term) from 4. Tokens are words and numbers of any
+    script and single punctuation marks; only those that no training sentence
+    has are unknown.
     """
     ms = Tables(spark, data_dir).model_scores.filter((F.col("run_id") == run_id) & (F.col("trial") == trial))
     s = Tables(spark, data_dir).sentences.join(ms.select("sentence_id", "split", "target_weights"), "sentence_id")
     docs = s.select("sentence_id", "split", "target_weights",
-                    X.letter_tokens(F.col("text"), 1, 1000).alias("tokens"))
+                    X.all_tokens(F.col("text")).alias("tokens"))
     freq = (docs.filter(F.col("split") == "train").select(F.explode("tokens").alias("term"))
             .groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-            .orderBy(F.col("n").desc(), F.col("term")).limit(max_vocab))
-    vocab = freq.select("term", (F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col("n").desc(), "term"))
-                                 + 3).cast("int").alias("id"))
+            .orderBy(F.col("n").desc(), F.col("term")))
+    # Numbered partition by partition: no task holds the whole vocabulary.
+    vocab = freq.select("term").rdd.zipWithIndex().map(lambda e: (e[0][0], e[1] + 4)).toDF("term string, id int")
     pos = docs.select("sentence_id", F.posexplode(F.slice("tokens", 1, max_len - 2)).alias("p", "term"))
-    ided = pos.join(F.broadcast(vocab), "term", "left").groupBy("sentence_id") \
+    ided = pos.join(vocab, "term", "left").groupBy("sentence_id") \
         .agg(F.sort_array(F.collect_list(F.struct("p", F.coalesce("id", F.lit(1)).alias("id")))).alias("ids"))
     out = docs.join(ided, "sentence_id", "left").withColumn(
         "ids", F.coalesce(F.transform("ids", lambda e: e["id"]), F.array().cast("array<int>")))

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from crowdlabel.plans import text as TX
 from crowdlabel.plans import text_sql as S
@@ -33,3 +34,15 @@ def folder(data_root, name):
 def test_matches_reference_sql(spark, data_root, name, fn, sql, where):
     d = folder(data_root, where)
     assert_same(fn(spark, d), duck(d), sql, digits=6)
+
+
+def test_sequences_number_every_training_token(spark, sf0001, tmp_path):
+    # Made up: each sentence has five common tokens and 2,000 words of its own.
+    own = "array_join(transform(sequence(1, 2000), i -> concat('w', hex(xxhash64(sentence_id)), 'x', i)), ' ')"
+    rows = spark.read.parquet(f"{sf0001}/sentences.parquet").withColumn("text", F.expr(f"concat('Été 2020, мир 東京 ', {own})"))
+    rows.write.parquet(f"{tmp_path}/sentences.parquet")
+    spark.read.parquet(f"{sf0001}/model_scores.parquet").write.parquet(f"{tmp_path}/model_scores.parquet")
+    found = TX.encode_sequences(spark, str(tmp_path)).where("split = 'train'").collect()
+    ids = [list(r.input_ids) for r in found]
+    assert len(ids) * 2000 > 30000 and all(len(x) == 32 and set(x[1:6]) == {4, 5, 6, 7, 8} for x in ids)
+    assert len({i for x in ids for i in x[6:31]}) == 25 * len(ids) and not any(1 in x for x in ids)
