@@ -123,16 +123,3 @@ def tfidf_weights(counts: DataFrame, vocab: DataFrame, id_col: str) -> DataFrame
     norms = w.groupBy(id_col).agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
     return w.join(norms, id_col).select(id_col, "term", "index", (F.col("raw") / F.col("norm")).alias("tfidf")) \
         .filter(F.col("tfidf") > 0)
-
-
-def encode_ids(tokens: Column, vocab_ids: Column, max_len: int = 32, cls_id: int = 2, sep_id: int = 3,
-               unk_id: int = 1) -> tuple[Column, Column, Column]:
-    """input_ids, input_mask, segment_ids: [CLS] + first max_len-2 ids + [SEP], zero-padded to max_len."""
-    ids = F.transform(F.slice(tokens, 1, max_len - 2),
-                      lambda t: F.coalesce(F.try_element_at(vocab_ids, t), F.lit(unk_id)))
-    body = F.concat(F.array(F.lit(cls_id)), ids, F.array(F.lit(sep_id)))
-    pad = F.lit(max_len) - F.size(body)
-    input_ids = F.concat(body, F.array_repeat(F.lit(0), pad))
-    mask = F.concat(F.array_repeat(F.lit(1), F.size(body)), F.array_repeat(F.lit(0), pad))
-    segments = F.array_repeat(F.lit(0), max_len)
-    return input_ids, mask, segments

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,9 +12,13 @@ from pyspark.sql import functions as F
 from crowdlabel.functions.hashing import salt_for
 from crowdlabel.functions.text import split_words, word_count
 from crowdlabel.labels import OTHER, STRESS_LABELS
+from crowdlabel.operators import phrases as P
 from crowdlabel.operators import sampling as S
+from crowdlabel.operators import sequences as Q
 from crowdlabel.operators import text as X
 from crowdlabel.plans.curation import consensus, run_split
+from crowdlabel.session import checkpoint_dir
+from crowdlabel.sources.files import parse_similarity
 from crowdlabel.sources.tables import Tables
 
 
@@ -61,6 +67,22 @@ def mine_phrases(spark: SparkSession, data_dir: str, min_count: int = 5, thresho
     return X.phrase_scores(s, "tokens", min_count, threshold)
 
 
+def phrase_corpus(spark: SparkSession, data_dir: str, min_count: int = 5, threshold: float = 10.0) -> DataFrame:
+    """Each sentence's tokens without stop words, phrases of two to four words merged into one token.
+
+    Pairs are mined from the sentences with their stop words, merged there, and mined again, which finds pairs of phrases;
+    both sets are then merged in turn. Splitting the tokens at '_' gives back the unmerged ones.
+    """
+    checkpoint_dir(spark)
+    learned = Tables(spark, data_dir).sentences.select(tokens_column(spark, data_dir, keep_stop_words=True).alias("tokens"))
+    docs = tokenize_corpus(spark, data_dir)
+    for _ in range(2):
+        pairs = X.phrase_scores(learned, "tokens", min_count, threshold).checkpoint()
+        learned = P.merge_phrases(learned, pairs).checkpoint()
+        docs = P.merge_phrases(docs, pairs)
+    return docs
+
+
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term counts per sentence with document frequency and total count per term."""
     return X.bag_of_words(lemmatize_corpus(spark, data_dir), "sentence_id", "lemmas")
@@ -103,25 +125,32 @@ def encode_sequences(spark: SparkSession, data_dir: str, run_id: str = "soft-hea
     s = Tables(spark, data_dir).sentences.join(ms.select("sentence_id", "split", "target_weights"), "sentence_id")
     docs = s.select("sentence_id", "split", "target_weights",
                     X.all_tokens(F.col("text")).alias("tokens"))
-    freq = (docs.filter(F.col("split") == "train").select(F.explode("tokens").alias("term"))
-            .groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-            .orderBy(F.col("n").desc(), F.col("term")))
-    # Numbered partition by partition: no task holds the whole vocabulary.
-    vocab = freq.select("term").rdd.zipWithIndex().map(lambda e: (e[0][0], e[1] + 4)).toDF("term string, id int")
-    pos = docs.select("sentence_id", F.posexplode(F.slice("tokens", 1, max_len - 2)).alias("p", "term"))
-    ided = pos.join(vocab, "term", "left").groupBy("sentence_id") \
-        .agg(F.sort_array(F.collect_list(F.struct("p", F.coalesce("id", F.lit(1)).alias("id")))).alias("ids"))
-    out = docs.join(ided, "sentence_id", "left").withColumn(
-        "ids", F.coalesce(F.transform("ids", lambda e: e["id"]), F.array().cast("array<int>")))
-    body = F.concat(F.array(F.lit(2)), F.col("ids"), F.array(F.lit(3)))
-    pad = F.lit(max_len) - F.size(body)
-    return out.select("sentence_id", "split",
-                      F.concat(body, F.array_repeat(F.lit(0), pad)).alias("input_ids"),
-                      F.concat(F.array_repeat(F.lit(1), F.size(body)), F.array_repeat(F.lit(0), pad)).alias("input_mask"),
+    # Ids 0 to 3 are taken, so the vocabulary's first is 4.
+    vocabulary = Q.number_terms(docs.filter(F.col("split") == "train").select(F.explode("tokens").alias("term"))) \
+        .withColumn("id", F.col("id") + 3)
+    cut = docs.select("sentence_id", F.slice("tokens", 1, max_len - 2).alias("tokens"))
+    out = docs.join(Q.encode_tokens(cut, vocabulary, "sentence_id", "tokens", unknown=1), "sentence_id", "left")
+    body = F.concat(F.array(F.lit(2)), F.coalesce("ids", F.array().cast("array<int>")), F.array(F.lit(3)))
+    return out.select("sentence_id", "split", Q.filled(body, max_len).alias("input_ids"),
+                      Q.filled(F.transform(body, lambda i: F.lit(1)), max_len).alias("input_mask"),
                       F.array_repeat(F.lit(0), max_len).alias("segment_ids"),
                       F.col("target_weights").alias("label_weights"))
 
 
+def sentence_pair_encoding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each retrieved sentence with the query that found it as fixed-length token arrays, to train a relevance model.
+
+    One row per distinct query and text, with the pair's highest similarity as ``target`` (null if none can be read). The table
+    is written to ``out_dir``, by default a new folder in the checkpoint folder, and read back.
+    """
+    out_dir = out_dir or os.path.join(checkpoint_dir(spark), f"sentence-pairs-{uuid.uuid4().hex}")
+    hits = Tables(spark, data_dir).retrieval_hits.where("text is not null")
+    pairs = hits.groupBy("query", "text").agg(F.max(parse_similarity("similarity")).alias("target"))
+    encoded = Q.encode_pairs(pairs, "query", "text")
+    encoded.select("query", "text", "tokens", "input_ids", "input_mask", "segment_ids", "target").write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def seed_queries(spark: SparkSession, data_dir: str, classes: Sequence[str] | None = None,
                  keyword: str = "stress") -> DataFrame:
     """One retrieval query per consensus sentence of the chosen classes: label, keyword, text."""

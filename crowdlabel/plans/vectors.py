@@ -15,7 +15,7 @@ from crowdlabel.operators import vectors as V
 from crowdlabel.operators.text import letter_tokens
 from crowdlabel.plans.curation import consensus
 from crowdlabel.session import checkpoint_dir
-from crowdlabel.sources.files import shard_quality
+from crowdlabel.sources.files import parse_similarity, shard_quality
 from crowdlabel.sources.tables import Tables
 
 
@@ -179,12 +179,6 @@ def composite_query_retrieval(spark: SparkSession, data_dir: str, n: int = 38, r
         .alias("category"), F.col("replicate").cast("int"), "rank", "corpus_id", "similarity")
 
 
-def parse_similarity(col: str) -> Column:
-    """Trimmed decimal text to double; empty, 'nan', null or unparseable give null."""
-    v = F.trim(F.col(col)).try_cast("double")
-    return F.when(F.isnan(v), F.lit(None).cast("double")).otherwise(v)
-
-
 def merge_hits(hits: DataFrame) -> DataFrame:
     """Fold 'All X' into X and keep the best hit per (category, text) with the number of hits merged.
 
