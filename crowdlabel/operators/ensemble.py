@@ -13,16 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import (GBTClassifier, OneVsRest, OneVsRestModel, RandomForestClassificationModel,
-                                       RandomForestClassifier)
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import OneVsRestModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdlabel.functions.hashing import seeded_hash
+from crowdlabel.functions.sparse import SparseRows, vector_values
 from crowdlabel.labels import STRESS_LABELS
-from crowdlabel.operators.model_selection import SUMS_SCHEMA, kernel_matrix, nystroem_normalizer, tree_sum
-from crowdlabel.operators.models import balanced_weights
+from crowdlabel.operators.model_selection import SUMS_SCHEMA, kernel_matrix, landmark_rows, nystroem_normalizer, tree_sum
+from crowdlabel.operators.models import balanced_weights, boosted_scores, fit_boosted, fit_forest, forest_scores
 
 MAX_LANDMARKS = 2000
 N_LABELS = len(STRESS_LABELS)
@@ -41,34 +39,14 @@ class KernelMap:
     def fit(cls, train: DataFrame, n_landmarks: int = 200, seed: int = 0, kind: str = "rbf",
             gamma: float | None = None) -> KernelMap:
         """Landmarks are a seeded sample of training rows; gamma defaults to 1 / (d * var(X))."""
-        n_landmarks = min(n_landmarks, MAX_LANDMARKS)
-        cand = train.select("features_arr", "sentence_id",
-                            seeded_hash(f"landmark:{seed}", F.col("sentence_id")).alias("_r")) \
-            .orderBy("_r", "sentence_id").limit(n_landmarks).collect()
-        lm = np.array([r["features_arr"] for r in cand], dtype=np.float64)
+        lm = landmark_rows(train, min(n_landmarks, MAX_LANDMARKS), seed)
         if gamma is None:
-            var = train.select(F.explode("features_arr").alias("v")).agg(F.var_pop("v").alias("var")).first()["var"]
-            gamma = 1.0 / (lm.shape[1] * (var or 1.0))
+            values = vector_values("features")[1]
+            sums = train.select(F.aggregate(values, F.lit(0.0), lambda t, v: t + v).alias("x"),
+                                F.aggregate(values, F.lit(0.0), lambda t, v: t + v * v).alias("xx")).agg(F.avg("x").alias("x"), F.avg("xx").alias("xx")).first()
+            gamma = 1.0 / ((sums["xx"] - sums["x"] ** 2 / lm.shape[1]) or lm.shape[1])
         return cls(lm, gamma, kind)
 
-    def apply(self, spark: SparkSession, df: DataFrame) -> DataFrame:
-        """``df`` with ``features_arr`` replaced by the mapped vector column ``features``."""
-        block = spark.sparkContext.broadcast((self.landmarks, self.norm, self.gamma, self.kind))
-
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            lmk, nrm, g, knd = block.value
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                x = np.stack(pdf["features_arr"].to_numpy()).astype(np.float64)
-                out = pdf.drop(columns=["features_arr"])
-                out["kernel_arr"] = list(kernel_matrix(knd, g, x, lmk) @ nrm)
-                yield out
-
-        base = df.drop("features")
-        schema = ", ".join(f"`{c}` {t}" for c, t in base.dtypes if c != "features_arr") + ", kernel_arr array<double>"
-        return base.mapInPandas(run, schema).withColumn("features", array_to_vector("kernel_arr")).drop("kernel_arr")
-
     def save(self, spark: SparkSession, path: str) -> None:
         rows = [(self.kind, self.gamma, i, [float(v) for v in row]) for i, row in enumerate(self.landmarks)]
         spark.createDataFrame(rows, "kind string, gamma double, i int, landmark array<double>") \
@@ -80,18 +58,6 @@ class KernelMap:
         return cls(np.array([r["landmark"] for r in rows]), rows[0]["gamma"], rows[0]["kind"])
 
 
-def _margins(model: OneVsRestModel, df: DataFrame, n_labels: int = N_LABELS) -> DataFrame:
-    out = model.transform(df).withColumn("_m", vector_to_array("rawPrediction"))
-    pad = F.array_repeat(F.lit(float("-inf")), F.lit(n_labels) - F.size("_m"))
-    return out.withColumn("margins", F.concat("_m", pad)).drop("rawPrediction", "prediction", "_m")
-
-
-def _ovr(classifier, weight_col: str | None = None) -> OneVsRest:
-    # OneVsRestModel reads each sub-model's raw column under its own name, so both keep the defaults.
-    ovr = OneVsRest(classifier=classifier, featuresCol="features", labelCol="label", parallelism=N_LABELS)
-    return ovr.setWeightCol(weight_col) if weight_col else ovr
-
-
 class KernelSvm:
     """Class-balanced kernel SVM: a least-squares SVM (Suykens and Vandewalle 1999) per label on the kernel map,
     with a softmax over the nine decision values as class probabilities.
@@ -119,7 +85,7 @@ class KernelSvm:
             for pdf in batches:
                 if pdf.empty:
                     continue
-                x = np.stack(pdf["features_arr"].to_numpy()).astype(np.float64)
+                x = SparseRows(pdf)
                 z = np.hstack([kernel_matrix(knd, g, x, lmk) @ nrm, np.ones((len(pdf), 1))])
                 y = -np.ones((len(pdf), n_labels))
                 y[np.arange(len(pdf)), pdf["label"].to_numpy().astype(int)] = 1.0
@@ -129,7 +95,7 @@ class KernelSvm:
             if zz is not None:
                 yield pd.DataFrame({"map": [0], "fold": [0], "zz": [zz.ravel()], "zy": [zy.ravel()]})
 
-        rows = balanced_weights(train).select("features_arr", "label", "weight")
+        rows = balanced_weights(train).select(*vector_values("features"), "label", "weight")
         total = tree_sum(rows.mapInPandas(sums, SUMS_SCHEMA)).first()
         m = kmap.landmarks.shape[0] + 1
         a = np.asarray(total["zz"]).reshape(m, m)
@@ -146,13 +112,13 @@ class KernelSvm:
             for pdf in batches:
                 if pdf.empty:
                     continue
-                x = np.stack(pdf["features_arr"].to_numpy()).astype(np.float64)
+                x = SparseRows(pdf)
                 z = np.hstack([kernel_matrix(knd, g, x, lmk) @ nrm, np.ones((len(pdf), 1))])
                 d = z @ w
                 e = np.exp(d - d.max(axis=1, keepdims=True))
                 yield pd.DataFrame({"sentence_id": pdf["sentence_id"], "scores": list(e / e.sum(axis=1, keepdims=True))})
 
-        return df.select("sentence_id", "features_arr").mapInPandas(run, "sentence_id long, scores array<double>")
+        return df.select("sentence_id", *vector_values("features")).mapInPandas(run, "sentence_id long, scores array<double>")
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.kmap.save(spark, os.path.join(path, "kernel_map"))
@@ -166,18 +132,10 @@ class KernelSvm:
         return cls(KernelMap.load(spark, os.path.join(path, "kernel_map")), np.array([r["w"] for r in rows]))
 
 
-def _forest_scores(model: RandomForestClassificationModel, df: DataFrame) -> DataFrame:
-    out = model.transform(df).withColumn("_pa", vector_to_array("_p"))
-    pad = F.array_repeat(F.lit(0.0), F.lit(N_LABELS) - F.size("_pa"))
-    return out.withColumn("scores", F.concat("_pa", pad)).drop("_p", "_r", "_pr", "_pa")
-
-
-def _boosted_scores(model: OneVsRestModel, df: DataFrame) -> DataFrame:
-    """Per-label probabilities sigmoid(2 F(x)) of the boosted stumps, normalized to sum to 1."""
-    out = _margins(model, df).withColumn("_p", F.transform("margins", lambda m: 1 / (1 + F.exp(-2 * m))))
-    total = F.aggregate("_p", F.lit(0.0), lambda a, v: a + v)
-    norm = F.transform("_p", lambda v: F.when(total > 0, v / total).otherwise(F.lit(1.0 / N_LABELS)))
-    return out.withColumn("scores", norm).drop("margins", "_p")
+def _normalized(scores: F.Column) -> F.Column:
+    """Per-label probabilities scaled to sum to 1."""
+    total = F.aggregate(scores, F.lit(0.0), lambda a, v: a + v)
+    return F.transform(scores, lambda v: F.when(total > 0, v / total).otherwise(F.lit(1.0 / N_LABELS)))
 
 
 class SoftVoteEnsemble:
@@ -192,17 +150,13 @@ class SoftVoteEnsemble:
     def fit(cls, spark: SparkSession, train: DataFrame, seed: int = 0, n_trees: int = 100, max_depth: int = 10,
             rounds: int = 100) -> SoftVoteEnsemble:
         kernel = KernelSvm.fit(spark, train, seed)
-        rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight", numTrees=n_trees,
-                                    maxDepth=max_depth, seed=seed, probabilityCol="_p", rawPredictionCol="_r",
-                                    predictionCol="_pr").fit(balanced_weights(train))
-        gbt = _ovr(GBTClassifier(maxIter=rounds, maxDepth=1, stepSize=1.0, seed=seed)).fit(train)
-        return cls(kernel, rf, gbt)
+        return cls(kernel, fit_forest(train, seed, n_trees, max_depth), fit_boosted(train, rounds, seed=seed))
 
     def scores(self, spark: SparkSession, df: DataFrame) -> DataFrame:
         """(sentence_id, scores): the mean probability array per row of ``df``."""
         k = self.kernel.scores(spark, df).withColumnRenamed("scores", "k")
-        r = _forest_scores(self.forest, df).select("sentence_id", F.col("scores").alias("r"))
-        b = _boosted_scores(self.boosted, df).select("sentence_id", F.col("scores").alias("b"))
+        r = forest_scores(self.forest, df).select("sentence_id", F.col("scores").alias("r"))
+        b = boosted_scores(self.boosted, df).select("sentence_id", _normalized(F.col("scores")).alias("b"))
         j = k.join(r, "sentence_id").join(b, "sentence_id")
         mean = F.zip_with(F.zip_with("k", "r", lambda x, y: x + y), F.col("b"), lambda x, y: (x + y) / 3)
         return j.select("sentence_id", mean.alias("scores"))

@@ -25,16 +25,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlabel.functions.hashing import seeded_hash
+from crowdlabel.functions.sparse import SparseRows, vector_values
 from crowdlabel.operators import sampling as S
 
 
-def kernel_matrix(kind: str, gamma: float, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def kernel_matrix(kind: str, gamma: float, a: np.ndarray | SparseRows, b: np.ndarray) -> np.ndarray:
     """Kernel values between rows of a and b with the usual library defaults (degree 3, coef0 0)."""
     dot = a @ b.T
     if kind == "linear":
         return dot
     if kind == "rbf":
-        d = (a * a).sum(1)[:, None] - 2 * dot + (b * b).sum(1)[None, :]
+        squares = a.squares() if isinstance(a, SparseRows) else (a * a).sum(1)
+        d = squares[:, None] - 2 * dot + (b * b).sum(1)[None, :]
         return np.exp(-gamma * np.maximum(d, 0))
     if kind == "poly":
         return (gamma * dot) ** 3
@@ -51,6 +53,13 @@ def nystroem_normalizer(kind: str, gamma: float, landmarks: np.ndarray) -> np.nd
     return v @ np.diag(1.0 / np.sqrt(w)) @ v.T
 
 
+def landmark_rows(rows: DataFrame, n: int, seed: int) -> np.ndarray:
+    """The features of a seeded sample of ``n`` rows, the only ones that kernels are computed against."""
+    order = seeded_hash(f"landmark:{seed}", F.col("sentence_id")).alias("_r")
+    sample = rows.select("features", order, "sentence_id").orderBy("_r", "sentence_id").limit(n).collect()
+    return np.array([r["features"].toArray() for r in sample], dtype=np.float64)
+
+
 def _map(maps, i, x, landmarks):
     kind, gamma, norm = maps[i]
     z = kernel_matrix(kind, gamma, x, landmarks) @ norm
@@ -93,13 +102,11 @@ def grid_scores(spark: SparkSession, rows: DataFrame, settings: Sequence[tuple[s
                 n_labels: int, folds: int = 5, n_landmarks: int = 200, seed: int = 0) -> DataFrame:
     """Mean macro F1 over folds of each (kernel, C, gamma) in ``settings``, in the given order.
 
-    ``rows`` holds ``sentence_id``, ``label`` (0..n_labels-1), ``fold`` and ``features_arr``.
+    ``rows`` holds ``sentence_id``, ``label`` (0..n_labels-1), ``fold`` and the vector ``features``.
     Returns (setting, kernel, c, gamma as text, mean_f1).
     """
     maps_key = sorted({(k, 0.0 if k == "linear" else g) for k, _, g in settings})
-    cand = rows.select("features_arr", seeded_hash(f"landmark:{seed}", F.col("sentence_id")).alias("_r"), "sentence_id") \
-        .orderBy("_r", "sentence_id").limit(n_landmarks).collect()
-    landmarks = np.array([r["features_arr"] for r in cand], dtype=np.float64)
+    landmarks = landmark_rows(rows, n_landmarks, seed)
     maps = [(k, g, nystroem_normalizer(k, g, landmarks)) for k, g in maps_key]
     block = spark.sparkContext.broadcast((landmarks, maps))
     m = landmarks.shape[0] + 1
@@ -110,7 +117,7 @@ def grid_scores(spark: SparkSession, rows: DataFrame, settings: Sequence[tuple[s
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.stack(pdf["features_arr"].to_numpy()).astype(np.float64)
+            x = SparseRows(pdf)
             y = -np.ones((len(pdf), n_labels))
             y[np.arange(len(pdf)), pdf["label"].to_numpy().astype(int)] = 1.0
             fold = pdf["fold"].to_numpy()
@@ -147,7 +154,7 @@ def grid_scores(spark: SparkSession, rows: DataFrame, settings: Sequence[tuple[s
                 out.append((int(pdf["map"].iloc[0]), f, float(c), w.ravel()))
         return pd.DataFrame(out, columns=["map", "fold", "c", "w"])
 
-    totals = tree_sum(rows.select("features_arr", "label", "fold").mapInPandas(sums, SUMS_SCHEMA))
+    totals = tree_sum(rows.select(*vector_values("features"), "label", "fold").mapInPandas(sums, SUMS_SCHEMA))
     weights = totals.groupBy("map").applyInPandas(solve, "map int, fold int, c double, w array<double>").collect()
     # The weights are bounded by settings x folds x landmarks x labels.
     wts = {(r["map"], r["fold"], r["c"]): np.asarray(r["w"]).reshape(m, n_labels) for r in weights}
@@ -159,7 +166,7 @@ def grid_scores(spark: SparkSession, rows: DataFrame, settings: Sequence[tuple[s
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.stack(pdf["features_arr"].to_numpy()).astype(np.float64)
+            x = SparseRows(pdf)
             y = pdf["label"].to_numpy().astype(int)
             fold = pdf["fold"].to_numpy()
             parts = []
@@ -175,7 +182,7 @@ def grid_scores(spark: SparkSession, rows: DataFrame, settings: Sequence[tuple[s
                 yield allp.groupby(["map", "fold", "c", "y", "pred"], as_index=False).size().rename(
                     columns={"size": "n"})
 
-    counts = rows.select("features_arr", "label", "fold").mapInPandas(
+    counts = rows.select(*vector_values("features"), "label", "fold").mapInPandas(
         score, "map int, fold int, c double, y long, pred long, n long") \
         .groupBy("map", "fold", "c", "y", "pred").agg(F.sum("n").alias("n"))
     f1 = macro_f1(counts, ["map", "fold", "c"])

@@ -15,8 +15,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression, LogisticRegressionModel,
-                                       OneVsRest, RandomForestClassifier)
+from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression, LogisticRegressionModel, OneVsRest,
+                                       OneVsRestModel, RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,14 @@ from pyspark.sql import functions as F
 from crowdlabel.labels import STRESS_LABELS
 
 
+FIT_TASK_ROWS = 5_000
+
+
+def fit_partitions(train: DataFrame) -> int:
+    """How many tasks each pass of an iterative fit gets: their number follows the rows."""
+    return 1 + train.count() // FIT_TASK_ROWS
+
+
 def label_index(col: Column, labels: Sequence[str] = STRESS_LABELS) -> Column:
     return (F.array_position(F.array(*[F.lit(x) for x in labels]), col) - 1).cast("double")
 
@@ -49,50 +57,51 @@ def softmax(x: Column) -> Column:
     return F.transform(e, lambda v: v / s)
 
 
-def ovr_margins(train: DataFrame, test: DataFrame, classifier, n_labels: int = len(STRESS_LABELS),
-                weight_col: str | None = None, parallelism: int = 9) -> DataFrame:
-    """One-versus-rest fit; adds ``margins`` (per-label raw scores, padded to n_labels) to ``test``."""
+def fit_each_label(train: DataFrame, classifier) -> OneVsRestModel:
+    """One-versus-rest fit, all labels at once."""
     # OneVsRestModel reads each sub-model's raw column under its own column
     # name, so both keep Spark's default names.
-    ovr = OneVsRest(classifier=classifier, featuresCol="features", labelCol="label", parallelism=parallelism)
-    if weight_col:
-        ovr = ovr.setWeightCol(weight_col)
-    model = ovr.fit(train)
-    out = model.transform(test).withColumn("_m", vector_to_array("rawPrediction"))
-    pad = F.array_repeat(F.lit(float("-inf")), F.lit(n_labels) - F.size("_m"))
-    return out.withColumn("margins", F.concat("_m", pad)).drop("rawPrediction", "prediction", "_m")
+    return OneVsRest(classifier=classifier, featuresCol="features", labelCol="label", parallelism=len(STRESS_LABELS)).fit(train)
 
 
-def with_vector_features(df: DataFrame, col: str = "features_arr") -> DataFrame:
-    return df.withColumn("features", array_to_vector(col))
+def margins(model: OneVsRestModel, df: DataFrame, n_labels: int = len(STRESS_LABELS)) -> DataFrame:
+    """``df`` with ``margins``, the raw score of each label; labels after the last one seen in training get minus infinity."""
+    out = model.transform(df).withColumn("_m", vector_to_array("rawPrediction"))
+    pad = F.array_repeat(F.lit(float("-inf")), F.lit(n_labels) - F.size("_m"))
+    return out.withColumn("margins", F.concat("_m", pad)).drop("rawPrediction", "prediction", "_m")
 
 
 def linear_svm(train: DataFrame, test: DataFrame) -> DataFrame:
     """One-versus-rest linear SVM; scores are the per-label decision values."""
-    return ovr_margins(train, test, LinearSVC(maxIter=100, regParam=0.001)).withColumn("scores", F.col("margins"))
-
+    return margins(fit_each_label(train, LinearSVC(maxIter=100, regParam=0.001)), test).withColumn("scores", F.col("margins"))
 
-FOREST_PARTITIONS = 16
 
-
-def random_forest(train: DataFrame, test: DataFrame, seed: int = 0, n_trees: int = 100, max_depth: int = 10) -> DataFrame:
-    """Class-balanced random forest; scores are class probabilities."""
+def fit_forest(train: DataFrame, seed: int = 0, n_trees: int = 100, max_depth: int = 10) -> RandomForestClassificationModel:
+    """Class-balanced random forest, the same one for the same rows under any partitioning."""
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight", numTrees=n_trees,
                                 maxDepth=max_depth, seed=seed, probabilityCol="_p", rawPredictionCol="_r",
                                 predictionCol="_pr")
     # Trees draw their rows by partition and position, so both are fixed before the fit.
-    rows = balanced_weights(train).repartition(FOREST_PARTITIONS, F.xxhash64("features_arr", "label"))
-    model = rf.fit(rows.sortWithinPartitions(F.xxhash64("features_arr"), "label"))
-    out = model.transform(test).withColumn("_pa", vector_to_array("_p"))
+    content = F.xxhash64(F.unwrap_udt("features"), "label")
+    rows = balanced_weights(train).repartition(fit_partitions(train), content)
+    return rf.fit(rows.sortWithinPartitions(content))
+
+
+def forest_scores(model: RandomForestClassificationModel, df: DataFrame) -> DataFrame:
+    """``df`` with ``scores``, the forest's class probabilities."""
+    out = model.transform(df).withColumn("_pa", vector_to_array("_p"))
     pad = F.array_repeat(F.lit(0.0), F.lit(len(STRESS_LABELS)) - F.size("_pa"))
     return out.withColumn("scores", F.concat("_pa", pad)).drop("_p", "_r", "_pr", "_pa")
 
 
-def boosted_stumps(train: DataFrame, test: DataFrame, rounds: int = 100, step: float = 1.0, seed: int = 0) -> DataFrame:
-    """Per label, gradient-boosted depth-one trees; scores are per-label probabilities sigmoid(2 F(x))."""
-    gbt = GBTClassifier(maxIter=rounds, maxDepth=1, stepSize=step, seed=seed)
-    out = ovr_margins(train, test, gbt)
-    return out.withColumn("scores", F.transform("margins", lambda m: 1 / (1 + F.exp(-2 * m))))
+def fit_boosted(train: DataFrame, rounds: int = 100, step: float = 1.0, seed: int = 0) -> OneVsRestModel:
+    """Per label, gradient-boosted depth-one trees."""
+    return fit_each_label(train, GBTClassifier(maxIter=rounds, maxDepth=1, stepSize=step, seed=seed))
+
+
+def boosted_scores(model: OneVsRestModel, df: DataFrame) -> DataFrame:
+    """``df`` with ``scores``, the per-label probabilities sigmoid(2 F(x))."""
+    return margins(model, df).withColumn("scores", F.transform("margins", lambda m: 1 / (1 + F.exp(-2 * m))))
 
 
 # ----------------------------------------------------------------- per-label sigmoid heads

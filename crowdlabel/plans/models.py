@@ -22,14 +22,12 @@ from crowdlabel.operators.ensemble import KernelSvm, SoftVoteEnsemble
 from crowdlabel.operators import evaluation as E
 from crowdlabel.operators import model_selection as MS
 from crowdlabel.operators import models as M
-from crowdlabel.operators import text as X
+from crowdlabel.operators.text_model import DIM, TextClassifier, TextFeatures
 from crowdlabel.plans.curation import consensus
 from crowdlabel.plans.text import lemma_table, stop_list
 from crowdlabel.session import checkpoint_dir
 from crowdlabel.sources.tables import Tables
 
-DIM = 32
-
 
 def _vector_or_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
     v = Tables(spark, data_dir).sentence_vectors.select(
@@ -47,45 +45,25 @@ def run_rows(spark: SparkSession, data_dir: str, run_id: str = "soft-head", tria
     return ms.select("sentence_id", "split", "true_label", "target_weights")
 
 
-def assemble_features(spark: SparkSession, data_dir: str, mode: str = "both", run_id: str = "soft-head",
-                      trial: int = 0) -> DataFrame:
-    """One feature array per run sentence: its vector, its TF-IDF weights in term order, or both side by side."""
-    return labelled_features(spark, data_dir, mode, run_id, trial).select("sentence_id", "split", "features")
+def _documents(spark: SparkSession, data_dir: str, run_id: str = "soft-head", trial: int = 0) -> DataFrame:
+    """A run's sentences with split, targets, text and vector (null if missing)."""
+    t = Tables(spark, data_dir)
+    return run_rows(spark, data_dir, run_id, trial).join(t.sentences.select("sentence_id", "text"), "sentence_id") \
+        .join(t.sentence_vectors.select("sentence_id", "vector"), "sentence_id", "left")
 
 
-def labelled_features(spark: SparkSession, data_dir: str, mode: str = "both", run_id: str = "soft-head",
-                      trial: int = 0, clean: bool = False) -> DataFrame:
-    """One feature array per run sentence: its vector, its TF-IDF weights (vocabulary in term order), or both.
+def assemble_features(spark: SparkSession, data_dir: str, mode: str = "both", run_id: str = "soft-head",
+                      trial: int = 0) -> DataFrame:
+    """One feature array per run sentence: its vector ('embedding'), its TF-IDF weights in term order ('tfidf'), or both.
 
-    TF-IDF is fitted on training rows only; a missing vector gives zeros. With
-    ``clean`` the text is first cleaned (stop words as written, punctuation,
-    lemmas) as the classical classifier does.
+    The arrays are as wide as the vocabulary, for export; the classifiers keep the sparse vectors they are made from.
     """
-    t = Tables(spark, data_dir)
-    rows = run_rows(spark, data_dir, run_id, trial)
-    text = t.sentences.select("sentence_id", "text")
-    if clean:
-        toks = X.clean_tokens(F.col("text"), stop_list(spark, data_dir, ["core"]), lemma_table(spark, data_dir))
-        text = text.select("sentence_id", F.array_join(toks, " ").alias("text"))
-    docs = rows.join(text, "sentence_id").withColumn(
-        "tokens", X.drop_words(X.letter_tokens(F.col("text")), stop_list(spark, data_dir)))
-    out = rows.join(_vector_or_zeros(spark, data_dir), "sentence_id", "left").withColumn("vec", _zeros_if_missing())
+    docs = _documents(spark, data_dir, run_id, trial)
     if mode == "embedding":
-        return out.select("sentence_id", "split", "true_label", "target_weights", F.col("vec").alias("features"))
-    counts = docs.select("sentence_id", "split", F.explode("tokens").alias("term")) \
-        .groupBy("sentence_id", "split", "term").agg(F.count(F.lit(1)).alias("count"))
-    n_train = docs.filter(F.col("split") == "train").count()
-    vocab = X.tfidf_vocabulary(counts.filter(F.col("split") == "train"), n_train)
-    n_terms = vocab.count()
-    w = X.tfidf_weights(counts, vocab, "sentence_id").groupBy("sentence_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("index", "tfidf"))).alias("_m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(max(n_terms, 1) - 1)),
-                        lambda i: F.coalesce(F.try_element_at(F.col("_m"), i), F.lit(0.0)))
-    if n_terms == 0:
-        dense = F.array().cast("array<double>")
-    out = out.join(w, "sentence_id", "left").withColumn("tf", dense)
-    feats = F.col("tf") if mode == "tfidf" else F.concat(F.col("vec"), F.col("tf"))
-    return out.select("sentence_id", "split", "true_label", "target_weights", feats.alias("features"))
+        vec = F.transform("vector", lambda x: x.cast("double"))
+        return docs.select("sentence_id", "split", vec.alias("vec")).select("sentence_id", "split", _zeros_if_missing().alias("features"))
+    features = TextFeatures.fit(docs.filter(F.col("split") == "train"), stop_list(spark, data_dir)).transform(docs)
+    return features.select("sentence_id", "split", vector_to_array("tfidf" if mode == "tfidf" else "features").alias("features"))
 
 
 def _cut(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -94,11 +72,22 @@ def _cut(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _labelled(spark: SparkSession, data_dir: str, mode: str = "both", clean: bool = False):
-    f = labelled_features(spark, data_dir, mode, clean=clean).filter(F.col("true_label").isNotNull()) \
-        .withColumn("label", M.label_index(F.col("true_label"))).withColumnRenamed("features", "features_arr")
-    f = M.with_vector_features(_cut(spark, f))
-    return f.filter(F.col("split") == "train"), f.filter(F.col("split") == "test")
+def _for_passes(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` materialized for a fit of many passes, in partitions of equal size: most of a pass over a few sparse rows is task start-up."""
+    rows = _cut(spark, df)
+    return _cut(spark, rows.repartition(M.fit_partitions(rows)))
+
+
+def _labelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Train and test rows with a true label: ``sentence_id``, ``label`` (its code) and sparse ``features``."""
+    docs = _documents(spark, data_dir)
+    rows = TextFeatures.fit(docs.filter(F.col("split") == "train"), stop_list(spark, data_dir)).transform(docs)
+    return _labelled_rows(_for_passes(spark, rows.select("sentence_id", "split", "true_label", "features")))
+
+
+def _labelled_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    rows = rows.filter(F.col("true_label").isNotNull()).withColumn("label", M.label_index(F.col("true_label")))
+    return rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
 
 
 def _predictions(df: DataFrame) -> DataFrame:
@@ -120,13 +109,13 @@ def kernel_svm_classifier(spark: SparkSession, data_dir: str, seed: int = 0) ->
 def random_forest_classifier(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Class-balanced random forest with class probabilities on test rows."""
     train, test = _labelled(spark, data_dir)
-    return _predictions(M.random_forest(train, test, seed))
+    return _predictions(M.forest_scores(M.fit_forest(train, seed), test))
 
 
 def boosted_stumps_classifier(spark: SparkSession, data_dir: str, rounds: int = 100) -> DataFrame:
     """Per-label boosted depth-one trees (learning rate 1) with per-label probabilities on test rows."""
     train, test = _labelled(spark, data_dir)
-    return _predictions(M.boosted_stumps(train, test, rounds))
+    return _predictions(M.boosted_scores(M.fit_boosted(train, rounds), test))
 
 
 def soft_vote_ensemble(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -135,37 +124,56 @@ def soft_vote_ensemble(spark: SparkSession, data_dir: str, seed: int = 0) -> Dat
     return _predictions(SoftVoteEnsemble.fit(spark, train, seed).scores(spark, test))
 
 
+def _fit_classical(spark: SparkSession, docs: DataFrame, data_dir: str, seed: int) -> TextClassifier:
+    """Features of the cleaned text and the soft-vote ensemble, both fitted on the training rows of ``docs``."""
+    features = TextFeatures.fit(docs.filter(F.col("split") == "train"), stop_list(spark, data_dir), stop_list(spark, data_dir, ["core"]),
+                                lemma_table(spark, data_dir))
+    train, _ = _labelled_rows(_for_passes(spark, features.transform(docs.filter(F.col("split") == "train"))))
+    return TextClassifier(features, SoftVoteEnsemble.fit(spark, train, seed))
+
+
 def classical_text_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               seed: int = 0) -> DataFrame:
     """Whole classical job: cleaned text, TF-IDF (fitted on train rows) + vector features, soft-vote ensemble.
 
-    The fitted ensemble is saved under ``out_dir/model`` and reloaded; test
-    rows are scored by the reloaded copy, which must agree with the fitted
-    one on every row. Per-row predictions, the confusion matrix and the
-    report are written under ``out_dir``; the report is returned.
+    The fitted model is saved whole under ``out_dir/model``; test rows are
+    scored from their raw text by the reloaded copy. Per-row predictions, the
+    confusion matrix and the report are written under ``out_dir``; the report
+    is returned.
     """
     out_dir = out_dir or os.path.join(checkpoint_dir(spark), f"classical-{uuid.uuid4().hex}")
-    train, test = _labelled(spark, data_dir, clean=True)
-    fitted = SoftVoteEnsemble.fit(spark, train, seed)
-    model_path = os.path.join(out_dir, "model")
-    fitted.save(spark, model_path)
-    loaded = SoftVoteEnsemble.load(spark, model_path)
-    truth = test.select("sentence_id", "true_label")
-    scored = _predictions(loaded.scores(spark, test)).join(truth, "sentence_id") \
+    docs = _cut(spark, _documents(spark, data_dir))
+    _fit_classical(spark, docs, data_dir, seed).save(spark, os.path.join(out_dir, "model"))
+    test = docs.filter((F.col("split") == "test") & F.col("true_label").isNotNull())
+    scores = TextClassifier.load(spark, os.path.join(out_dir, "model")).scores(spark, test)
+    scored = _predictions(scores).join(test.select("sentence_id", "true_label"), "sentence_id") \
         .select(F.lit("classical").alias("run_id"), F.lit(0).alias("trial"), "sentence_id", "true_label",
                 "predicted_label", "scores")
     scored.write.mode("overwrite").parquet(os.path.join(out_dir, "predictions"))
     scored = spark.read.parquet(os.path.join(out_dir, "predictions"))
-    fresh = _predictions(fitted.scores(spark, test)).select("sentence_id", F.col("predicted_label").alias("_fresh"))
-    n_diff = scored.join(fresh, "sentence_id").filter(F.col("_fresh") != F.col("predicted_label")).count()
-    if n_diff:
-        raise RuntimeError(f"reloaded ensemble at {model_path} disagrees with the fitted one on {n_diff} rows")
     E.confusion(scored).write.mode("overwrite").parquet(os.path.join(out_dir, "confusion"))
     report = E.classification_report(scored)
     report.write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
     return spark.read.parquet(os.path.join(out_dir, "report"))
 
 
+def classical_model_reload(spark: SparkSession, data_dir: str, model_path: str | None = None, seed: int = 0) -> DataFrame:
+    """Test predictions of the classical model after saving and loading it, beside those before; ``is_same`` tells if they agree.
+
+    The loaded copy gets raw sentences and vectors only, so a word list, weight or model that was not saved would show.
+    """
+    path = model_path or os.path.join(checkpoint_dir(spark), "models", f"classical-{uuid.uuid4().hex}")
+    docs = _cut(spark, _documents(spark, data_dir))
+    test = docs.filter((F.col("split") == "test") & F.col("true_label").isNotNull()).select("sentence_id", "text", "vector")
+    model = _fit_classical(spark, docs, data_dir, seed)
+    before = _cut(spark, _predictions(model.scores(spark, test)))
+    model.save(spark, path)
+    after = _predictions(TextClassifier.load(spark, path).scores(spark, test))
+    both = after.join(before.select("sentence_id", F.col("predicted_label").alias("memory_label"), F.col("scores").alias("memory_scores")), "sentence_id")
+    near = F.forall(F.zip_with("scores", "memory_scores", lambda x, y: F.abs(x - y) <= 1e-9), lambda same: same)
+    return both.withColumn("is_same", (near & (F.col("predicted_label") == F.col("memory_label"))).cast("int"))
+
+
 # ----------------------------------------------------------------- vector heads
 
 
@@ -310,7 +318,7 @@ def grid_search(spark: SparkSession, data_dir: str, folds: int = 5, seed: int =
     mean F1, ties to the first setting in grid order.
     """
     train, _ = _labelled(spark, data_dir)
-    rows = MS.stratified_folds(train.select("sentence_id", F.col("label").cast("int").alias("label"), "features_arr"),
+    rows = MS.stratified_folds(train.select("sentence_id", F.col("label").cast("int").alias("label"), "features"),
                                "label", "sentence_id", folds, seed)
     settings = [(k, float(c), float(g)) for k in kernels for c in cs for g in gammas]
     scores = MS.grid_scores(spark, rows, settings, len(STRESS_LABELS), folds, seed=seed)

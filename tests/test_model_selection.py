@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from crowdlabel.functions.hashing import seeded_hash
@@ -30,7 +31,8 @@ def test_grid_scores_match_numpy(spark):
                                  "sentence_id long, label int, features_arr array<double>").repartition(4)
     rows = MS.stratified_folds(rows, "label", "sentence_id", 3, seed=1)
     settings = [("linear", 1.0, 0.1), ("rbf", 10.0, 0.1), ("poly", 1.0, 0.05), ("sigmoid", 100.0, 0.01)]
-    got = {(r["kernel"], r["c"]): r["mean_f1"] for r in MS.grid_scores(spark, rows, settings, labels, 3, 12, 7).collect()}
+    vectors = rows.withColumn("features", array_to_vector("features_arr"))
+    got = {(r["kernel"], r["c"]): r["mean_f1"] for r in MS.grid_scores(spark, vectors, settings, labels, 3, 12, 7).collect()}
 
     local = rows.select("sentence_id", "label", "fold", "features_arr",
                         seeded_hash("landmark:7", F.col("sentence_id")).alias("h")).collect()
