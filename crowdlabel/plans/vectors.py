@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdlabel.functions.hashing import salt_for
 from crowdlabel.functions.text import word_count
 from crowdlabel.labels import STRESS_LABELS
+from crowdlabel.operators import encoders as N
 from crowdlabel.operators import sampling as S
 from crowdlabel.operators import vectors as V
-from crowdlabel.operators.text import letter_tokens
 from crowdlabel.plans.curation import consensus
 from crowdlabel.session import checkpoint_dir
 from crowdlabel.sources.files import parse_similarity, shard_quality
@@ -164,16 +165,18 @@ def composite_query_retrieval(spark: SparkSession, data_dir: str, n: int = 38, r
                               seed: int = 0, min_words: int = 4, max_words: int = 15) -> DataFrame:
     """Corpus sentences matching each composite query of sampled class sentences.
 
-    A composite query (a sample's sentences joined together) is embedded by
-    mean-pooling the vectors of its member sentences; the 'All' query pools the
-    whole class. Retrieval is then the exact cosine top-k.
+    Queries and corpus texts get their vectors from their words (``word_vectors``). A composite query joins the texts of a
+    sample, or of the whole class for the 'All' query; its words are pooled from those texts, so the joined text is never built.
     """
-    rows = labelled_vectors(spark, data_dir)
+    words = Tables(spark, data_dir).word_vectors
+    rows = consensus(spark, data_dir).select("sentence_id", "top_label", "text")
     samples = S.replicate_sample(rows, ["top_label"], n, replicates, salt_for("replicate", seed), "sentence_id")
-    whole = rows.withColumn("replicate", F.lit(0))
-    pooled = V.elementwise_mean(samples.unionByName(whole), ["top_label", "replicate"], "vector", "vector")
-    q = _centroid_queries(pooled, ["top_label", "replicate"])
-    hits = V.top_k_similar(spark, q.select("query_id", "vector"), search_corpus(spark, data_dir, min_words, max_words), k)
+    pooled = N.pool_words(samples.unionByName(rows.withColumn("replicate", F.lit(0))), words, ["top_label", "replicate"])
+    q = _centroid_queries(pooled.where(V.usable(F.col("vector"))), ["top_label", "replicate"])
+    wc = word_count(F.col("text"))
+    corpus = Tables(spark, data_dir).search_corpus.where((wc >= min_words) & (wc <= max_words))
+    vectors = N.pool_words(corpus, words, ["corpus_id"]).where(V.usable(F.col("vector")))
+    hits = V.top_k_similar(spark, q.select("query_id", "vector"), vectors, k)
     return hits.join(q.select("query_id", "top_label", "replicate"), "query_id").select(
         F.when(F.col("replicate") == 0, F.concat(F.lit("All "), F.col("top_label"))).otherwise(F.col("top_label"))
         .alias("category"), F.col("replicate").cast("int"), "rank", "corpus_id", "similarity")
@@ -233,23 +236,16 @@ def combine_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.unionByName(hits)
 
 
-def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A word-vector table derived from the data: each token's vector is the mean of the vectors of the
-    sentences that contain it (a distributional encoder built with grouped aggregates)."""
-    t = Tables(spark, data_dir)
-    sv = t.sentence_vectors.filter(V.usable(F.col("vector"))).select("sentence_id", "vector")
-    toks = t.sentences.select("sentence_id", F.array_distinct(letter_tokens(F.col("text"))).alias("tokens"))
-    j = toks.join(sv, "sentence_id").select(F.explode("tokens").alias("token"), "vector")
-    return V.elementwise_mean(j, ["token"], "vector", "vector").select("token", "vector")
-
+def embed_corpus(spark: SparkSession, data_dir: str,
+                 load_encoder: Callable[[], Callable[[np.ndarray], np.ndarray]] | None = None) -> DataFrame:
+    """A vector for each master sentence from a supplied text encoder.
 
-def embed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean-pooled vector per master sentence from a supplied word-vector encoder (token -> vector).
-
-    Tokens are joined to the encoder table and averaged per sentence;
-    sentences without a known token are absent.
+    By default that is the table ``word_vectors``: the mean vector of a sentence's words, null with ``n_words`` 0 if none is known.
+    With ``load_encoder`` a model encodes the texts in batches (see ``operators.encoders.encode_texts``).
     """
-    enc = word_vectors(spark, data_dir)
-    toks = Tables(spark, data_dir).sentences.select("sentence_id", F.explode(letter_tokens(F.col("text"))).alias("token"))
-    pooled = V.elementwise_mean(toks.join(enc, "token"), ["sentence_id"], "vector", "vector")
-    return pooled.select("sentence_id", "vector", F.col("n").alias("n_tokens"))
+    t = Tables(spark, data_dir)
+    if load_encoder is not None:
+        return t.sentences.select("sentence_id", N.encode_texts(F.col("text"), load_encoder).alias("vector"), word_count(F.col("text")).alias("n_words"))
+    pooled = N.pool_words(t.sentences, t.word_vectors, ["sentence_id"])
+    return t.sentences.select("sentence_id").distinct().join(pooled, "sentence_id", "left").select(
+        "sentence_id", "vector", F.coalesce("n_words", F.lit(0)).cast("int").alias("n_words"))

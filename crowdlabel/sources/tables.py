@@ -79,6 +79,10 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("word", T.StringType()),
         T.StructField("list_name", T.StringType()),
     ]),
+    "word_vectors": T.StructType([
+        T.StructField("word", T.StringType()),
+        T.StructField("vector", T.ArrayType(T.FloatType())),
+    ]),
     "codebook": T.StructType([
         T.StructField("label", T.StringType()),
         T.StructField("model_code", T.IntegerType()),
