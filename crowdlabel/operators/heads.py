@@ -25,15 +25,29 @@ from crowdlabel.operators import sampling as S
 from crowdlabel.operators.model_selection import SUMS_SCHEMA, tree_sum
 
 
-def trial_splits(base: DataFrame, trials: int, p: float, label: str = "top_label",
-                 id_col: str = "sentence_id") -> DataFrame:
-    """(trial, id, split) for every trial at once: per (trial, label) the floor(n p) + 1 rows of smallest
-    seeded hash (salt 'split:<trial>') are test, as a stratified split with seed = trial marks them."""
+def held_out_trials(base: DataFrame, trials: int, p: float, label: str = "top_label",
+                    id_col: str = "sentence_id") -> DataFrame:
+    """``base`` with ``held_out``, the trials that test on the row; all others train on it.
+
+    Per (trial, label) the floor(n p) + 1 rows of smallest seeded hash (salt
+    'split:<trial>') are test, as a stratified split with seed = trial marks
+    them. Only ids and labels are ranked for each trial; the rows themselves
+    are kept once.
+    """
     t = base.select(id_col, label, F.explode(F.sequence(F.lit(0), F.lit(int(trials) - 1))).alias("trial"))
     h = seeded_hash(F.concat(F.lit("split:"), F.col("trial").cast("string")), F.col(id_col))
     ranked = S.ranked_by_key(t, ["trial", label], h, F.shiftright(h, HASH_BITS - S.BUCKET_BITS), id_col)
-    quota = S.quota_floor_plus_one(F.col("stratum_size"), p)
-    return ranked.select("trial", id_col, F.when(F.col("rank") <= quota, "test").otherwise("train").alias("split"))
+    tests = ranked.filter(F.col("rank") <= S.quota_floor_plus_one(F.col("stratum_size"), p)) \
+        .groupBy(id_col).agg(F.sort_array(F.collect_set("trial")).alias("held_out"))
+    return base.join(tests, id_col, "left").withColumn("held_out", F.coalesce("held_out", F.array().cast("array<int>")))
+
+
+def _held_out(pdf: pd.DataFrame, trials: int) -> np.ndarray:
+    """Which rows (first axis) each trial tests on."""
+    out = np.zeros((len(pdf), trials), bool)
+    for i, found in enumerate(pdf["held_out"]):
+        out[i, found] = True
+    return out
 
 
 def _design(pdf: pd.DataFrame) -> np.ndarray:
@@ -41,16 +55,18 @@ def _design(pdf: pd.DataFrame) -> np.ndarray:
     return np.hstack([x, np.ones((x.shape[0], 1))])
 
 
-def fit_heads(spark: SparkSession, train: DataFrame, n_labels: int, dim: int, reg: float = 1e-4,
+def fit_heads(spark: SparkSession, rows: DataFrame, trials: int, n_labels: int, dim: int, reg: float = 1e-4,
               max_iter: int = 30, tol: float = 1e-10) -> dict[int, np.ndarray]:
-    """Per trial, a (dim + 1) x n_labels coefficient matrix fitted by Newton's method.
+    """Per trial, a (dim + 1) x n_labels coefficient matrix fitted by Newton's method to the rows it doesn't hold out.
 
-    ``train`` holds ``trial`` (int), ``features_arr`` (dim values) and ``targets`` (n_labels values in [0, 1]).
+    ``rows`` holds ``features_arr`` (dim values), ``targets`` (n_labels values in [0, 1]) and ``held_out``.
     """
-    counts = {r["trial"]: r["n"] for r in train.groupBy("trial").agg(F.count(F.lit(1)).alias("n")).collect()}
+    everything = rows.count()
+    tests = {r["trial"]: r["n"] for r in rows.select(F.explode("held_out").alias("trial")).groupBy("trial").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {t: everything - tests.get(t, 0) for t in range(trials) if everything > tests.get(t, 0)}
     m = dim + 1
     coef = {t: np.zeros((m, n_labels)) for t in counts}
-    rows = train.select("trial", "features_arr", "targets")
+    rows = rows.select("features_arr", "targets", "held_out")
     for _ in range(max_iter):
         block = spark.sparkContext.broadcast(coef)
 
@@ -60,9 +76,9 @@ def fit_heads(spark: SparkSession, train: DataFrame, n_labels: int, dim: int, re
             for pdf in batches:
                 if pdf.empty:
                     continue
-                for t, part in pdf.groupby("trial"):
-                    x = _design(part)
-                    y = np.stack(part["targets"].to_numpy()).astype(np.float64)
+                design, targets, tests = _design(pdf), np.stack(pdf["targets"].to_numpy()).astype(np.float64), _held_out(pdf, trials)
+                for t in b:
+                    x, y = design[~tests[:, t]], targets[~tests[:, t]]
                     prob = 1.0 / (1.0 + np.exp(-(x @ b[int(t)])))
                     grad = x.T @ (prob - y)
                     curv = prob * (1 - prob)
@@ -99,23 +115,21 @@ def fit_heads(spark: SparkSession, train: DataFrame, n_labels: int, dim: int, re
 
 
 def score_heads(spark: SparkSession, rows: DataFrame, coef: dict[int, np.ndarray], keep: tuple[str, ...]) -> DataFrame:
-    """``keep`` columns plus ``scores`` (sigmoid outputs per label) for rows of ``trial`` with ``features_arr``."""
+    """``trial``, the ``keep`` columns and ``scores`` (sigmoid outputs per label), a row for each trial that holds a row out."""
     block = spark.sparkContext.broadcast(coef)
-    cols = ("trial",) + tuple(c for c in keep if c != "trial")
     in_types = dict(rows.dtypes)
-    out_schema = ", ".join(f"`{c}` {in_types[c]}" for c in cols) + ", scores array<double>"
+    out_schema = "trial int, " + ", ".join(f"`{c}` {in_types[c]}" for c in keep) + ", scores array<double>"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         b = block.value
         for pdf in batches:
             if pdf.empty:
                 continue
-            outs = []
-            for t, part in pdf.groupby("trial"):
-                prob = 1.0 / (1.0 + np.exp(-(_design(part) @ b[int(t)])))
-                o = part[list(cols)].copy()
-                o["scores"] = list(prob)
-                outs.append(o)
-            yield pd.concat(outs)
-
-    return rows.select(*cols, "features_arr").mapInPandas(run, out_schema)
+            design, tests = _design(pdf), _held_out(pdf, max(b, default=-1) + 1)
+            for t in b:
+                out = pdf.loc[tests[:, t], list(keep)]
+                out.insert(0, "trial", t)
+                out["scores"] = list(1.0 / (1.0 + np.exp(-(design[tests[:, t]] @ b[t]))))
+                yield out
+
+    return rows.filter(F.size("held_out") > 0).select(*keep, "features_arr", "held_out").mapInPandas(run, out_schema)

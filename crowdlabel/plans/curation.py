@@ -6,6 +6,8 @@ lazy DataFrame. Inputs built from consensus use ``sentence_consensus``.
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -17,6 +19,8 @@ from crowdlabel.labels import ALL_SOURCES, CROWD_SOURCES, LIVE_SOURCES, OTHER, R
 from crowdlabel.operators import consensus as C
 from crowdlabel.operators import curation as U
 from crowdlabel.operators import sampling as S
+from crowdlabel.session import checkpoint_dir
+from crowdlabel.sources.sinks import read_dataset, write_dataset
 from crowdlabel.sources.tables import Tables
 
 DEFAULT_EXCLUDED = {"top_label": [OTHER], "source": list(LIVE_SOURCES), "is_seed": []}
@@ -201,11 +205,22 @@ def curated_rows(spark: SparkSession, data_dir: str, excluded: Mapping[str, Sequ
             .withColumn("one_hot", U.one_hot(F.col("top_label"))))
 
 
-def curated_dataset(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
-    """The training dataset: filtered, capped, split per label, encoded and one-hot."""
-    return curated_rows(spark, data_dir, **kw).select(
+def curated_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    excluded: Mapping[str, Sequence] | None = None, caps: Mapping[str, int] | None = None, p: float = 0.2,
+                    seed: int = 0) -> DataFrame:
+    """The training dataset: filtered, capped, split per label, encoded and one-hot.
+
+    Train rows, test rows and the settings are written to ``out_dir`` (by default a new folder in the checkpoint folder) as one
+    run, which ``sources.sinks.read_dataset`` finds; its rows are returned.
+    """
+    out_dir = out_dir or os.path.join(checkpoint_dir(spark), f"dataset-{uuid.uuid4().hex}")
+    excluded = DEFAULT_EXCLUDED if excluded is None else excluded
+    checkpoint_dir(spark)
+    rows = curated_rows(spark, data_dir, excluded, caps, p, seed).select(
         "sentence_id", "text", "top_label", "split", F.col("multi_class").cast("int"),
-        F.col("original_multi_class").cast("int"), "one_hot")
+        F.col("original_multi_class").cast("int"), "one_hot").checkpoint()
+    settings = {"excluded": {c: list(v) for c, v in excluded.items()}, "caps": dict(caps or {}), "p": p, "seed": seed, "quota": "floor_plus_one"}
+    return read_dataset(spark, out_dir, write_dataset(rows, out_dir, settings))[0]
 
 
 def curated_dataset_by_source(spark: SparkSession, data_dir: str, **kw) -> DataFrame:

@@ -26,6 +26,7 @@ from crowdlabel.operators.text_model import DIM, TextClassifier, TextFeatures
 from crowdlabel.plans.curation import consensus
 from crowdlabel.plans.text import lemma_table, stop_list
 from crowdlabel.session import checkpoint_dir
+from crowdlabel.sources.sinks import write_json, write_parquet
 from crowdlabel.sources.tables import Tables
 
 
@@ -251,24 +252,24 @@ def _consensus_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_rows(spark: SparkSession, data_dir: str, trials: int, p: float = 0.2) -> DataFrame:
-    """Every (trial, consensus sentence with a vector) with its split, checkpointed to the shared folder.
+    """Consensus sentences with a vector and the trials that hold them out, checkpointed once for all trials.
 
     Splits of all trials come from one ranking pass (stratified by label,
     rule floor_plus_one, seed = trial), the same splits as one stratified
     split per trial.
     """
-    checkpoint_dir(spark)
-    base = _consensus_vectors(spark, data_dir)
-    return H.trial_splits(base, trials, p).join(base, "sentence_id").checkpoint()
+    return _cut(spark, H.held_out_trials(_cut(spark, _consensus_vectors(spark, data_dir)), trials, p))
+
+
+def _write_trials(spark: SparkSession, table: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Write a table partitioned by trial under ``out_dir`` and return the rows read back, in the table's column order."""
+    path = os.path.join(out_dir, name)
+    write_parquet(table, path, partition_by=["trial"])
+    return spark.read.schema(table.schema).parquet(path).select(table.columns)
 
 
-def _write_trials(spark: SparkSession, scored: DataFrame, out_dir: str, settings: dict) -> DataFrame:
-    """Write scored test rows partitioned by trial and the settings used; return the rows read back."""
-    spark.createDataFrame([(experiment_settings(**settings),)], "settings string") \
-        .write.mode("overwrite").json(os.path.join(out_dir, "_settings"))
-    path = os.path.join(out_dir, "scores")
-    scored.write.mode("overwrite").partitionBy("trial").parquet(path)
-    return spark.read.parquet(path)
+def _write_settings(spark: SparkSession, out_dir: str, **settings) -> None:
+    write_json(spark.createDataFrame([(experiment_settings(**settings),)], "settings string"), os.path.join(out_dir, "settings"))
 
 
 def repeated_holdout_evaluation(spark: SparkSession, data_dir: str, trials: int = 20,
@@ -276,34 +277,34 @@ def repeated_holdout_evaluation(spark: SparkSession, data_dir: str, trials: int
     """Twenty seeded stratified splits, each fitting the single-label head; per-class report per trial.
 
     All trials' heads are fitted together (``operators.heads``): a few passes
-    over the trial rows instead of one iterative fit per trial.
+    over the rows instead of one iterative fit per trial. ``scores``,
+    ``metrics`` (both by trial) and ``settings`` are written under ``out_dir``.
     """
     out_dir = out_dir or os.path.join(checkpoint_dir(spark), f"holdout-{uuid.uuid4().hex}")
     rows = holdout_rows(spark, data_dir, trials).withColumn("targets", _one_hot_targets("top_label"))
-    coef = H.fit_heads(spark, rows.filter(F.col("split") == "train"), len(STRESS_LABELS), DIM)
-    test = H.score_heads(spark, rows.filter(F.col("split") == "test"), coef, ("trial", "sentence_id", "top_label"))
-    scored = test.select(F.lit("holdout").alias("run_id"), F.col("trial").cast("int"), "sentence_id",
+    coef = H.fit_heads(spark, rows, trials, len(STRESS_LABELS), DIM)
+    test = H.score_heads(spark, rows, coef, ("sentence_id", "top_label"))
+    scored = test.select(F.lit("holdout").alias("run_id"), "trial", "sentence_id",
                          F.col("top_label").alias("true_label"), M.argmax_label(F.col("scores")).alias("predicted_label"),
                          "scores")
-    back = _write_trials(spark, scored, out_dir, {"head": "single-label", "trials": trials, "p": 0.2,
-                                                  "quota": "floor_plus_one"})
-    return E.classification_report(back)
+    back = _write_trials(spark, scored, out_dir, "scores")
+    _write_settings(spark, out_dir, head="single-label", trials=trials, p=0.2, quota="floor_plus_one")
+    return _write_trials(spark, E.classification_report(back), out_dir, "metrics")
 
 
 def soft_label_holdout(spark: SparkSession, data_dir: str, trials: int = 20, out_dir: str | None = None) -> DataFrame:
-    """Twenty seeded splits fitting the soft-label head; per-label AUC and the trial's mean cross-entropy."""
+    """Twenty seeded splits fitting the soft-label head; per-label AUC and the trial's mean cross-entropy.
+
+    Writes the same three tables under ``out_dir`` as ``repeated_holdout_evaluation``.
+    """
     out_dir = out_dir or os.path.join(checkpoint_dir(spark), f"soft-holdout-{uuid.uuid4().hex}")
     rows = holdout_rows(spark, data_dir, trials).withColumn("targets", F.col("target_weights"))
-    coef = H.fit_heads(spark, rows.filter(F.col("split") == "train"), len(STRESS_LABELS), DIM)
-    test = H.score_heads(spark, rows.filter(F.col("split") == "test"), coef,
-                         ("trial", "sentence_id", "target_weights"))
-    scored = test.select(F.lit("soft").alias("run_id"), F.col("trial").cast("int"), "sentence_id", "scores",
-                         "target_weights")
-    back = _write_trials(spark, scored, out_dir, {"head": "soft-label", "trials": trials, "p": 0.2,
-                                                  "quota": "floor_plus_one"})
-    auc = E.roc_auc(back, 1.0)
-    loss = E.soft_losses(back)
-    return auc.join(loss, ["run_id", "trial"]).select(F.col("trial").cast("int"), "label", "auc", "mean_bce")
+    coef = H.fit_heads(spark, rows, trials, len(STRESS_LABELS), DIM)
+    test = H.score_heads(spark, rows, coef, ("sentence_id", "target_weights"))
+    back = _write_trials(spark, test.select(F.lit("soft").alias("run_id"), "trial", "sentence_id", "scores", "target_weights"), out_dir, "scores")
+    _write_settings(spark, out_dir, head="soft-label", trials=trials, p=0.2, quota="floor_plus_one")
+    metrics = E.roc_auc(back, 1.0).join(E.soft_losses(back), ["run_id", "trial"]).select("trial", "label", "auc", "mean_bce")
+    return _write_trials(spark, metrics, out_dir, "metrics")
 
 
 def grid_search(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 0,

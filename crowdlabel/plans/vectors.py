@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -17,6 +19,7 @@ from crowdlabel.operators import vectors as V
 from crowdlabel.plans.curation import consensus
 from crowdlabel.session import checkpoint_dir
 from crowdlabel.sources.files import parse_similarity, shard_quality
+from crowdlabel.sources.sinks import write_json
 from crowdlabel.sources.tables import Tables
 
 
@@ -210,8 +213,13 @@ def retrieval_shard_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_hits(Tables(spark, data_dir).retrieval_hits)
 
 
-def seed_retrieval_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New seed-sentence hits merged with earlier hits: best per (category, text), new hits win ties."""
+def seed_retrieval_expansion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """New seed-sentence hits merged with earlier hits: best per (category, text), new hits win ties.
+
+    Written under ``out_dir`` (by default a new folder in the checkpoint folder): ``hits``, JSON lines in a folder per category,
+    and ``coverage``, which counts the seeds that could not be searched. The hits are returned as read back.
+    """
+    out_dir = out_dir or os.path.join(checkpoint_dir(spark), f"expansion-{uuid.uuid4().hex}")
     new = sentence_similarity_search(spark, data_dir)
     cat = consensus(spark, data_dir).select("sentence_id", F.col("top_label").alias("category"))
     corpus = Tables(spark, data_dir).search_corpus.select("corpus_id", "text")
@@ -224,7 +232,10 @@ def seed_retrieval_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
                      (-F.col("is_new")).alias("c"), F.coalesce("corpus_id", F.lit(0)).alias("d"))
     g = both.groupBy("category", "text").agg(
         F.min_by(F.struct("similarity", "corpus_id", "is_new"), order).alias("best"))
-    return g.select("category", "text", "best.similarity", "best.corpus_id", "best.is_new")
+    found = g.select("category", "text", "best.similarity", "best.corpus_id", "best.is_new")
+    write_json(found, os.path.join(out_dir, "hits"), partition_by=["category"])
+    write_json(seed_query_coverage(spark, data_dir), os.path.join(out_dir, "coverage"))
+    return spark.read.schema(found.schema).json(os.path.join(out_dir, "hits")).select(found.columns)
 
 
 def combine_datasets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGro
 JOBS = [
     PC.sentence_consensus, PC.label_weights, PC.top_two_labels, PC.flag_majority, PC.plurality_label,
     PC.vote_budget_consensus, PC.label_weight_matrix, PI.judgement_ingest, PI.submission_intake,
-    PU.stratified_split, PU.curated_dataset, PU.inverse_frequency_sample, PU.fill_missing_pairs,
+    PU.stratified_split, PU.curated_rows, PU.inverse_frequency_sample, PU.fill_missing_pairs,
     PE.classification_report, PE.precision_recall_curve, PE.per_label_auc, PE.threshold_sweep,
     PT.tokenize_corpus, PT.clean_corpus, PT.bag_of_words, PT.tfidf_features, PT.percentile_interval,
 ]
