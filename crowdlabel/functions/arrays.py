@@ -45,21 +45,5 @@ def argmax_lowest(x: Column) -> Column:
     return F.array_position(x, m) - 1
 
 
-def second_argmax_lowest(x: Column) -> Column:
-    """0-based index of the largest value among all but the argmax; ties to the lowest index."""
-    top = argmax_lowest(x)
-    idx = F.sequence(F.lit(0), F.size(x) - 1)
-    pairs = F.filter(F.arrays_zip(x.alias("v"), idx.alias("i")), lambda s: s["i"] != top)
-    best = F.aggregate(pairs, F.struct(F.lit(None).cast("double").alias("v"), F.lit(-1).alias("i")),
-                       lambda acc, s: F.when(acc["v"].isNull() | (s["v"] > acc["v"]),
-                                             F.struct(s["v"].cast("double").alias("v"), s["i"].alias("i")))
-                       .otherwise(acc))
-    return best["i"]
-
-
-def to_double_array(x: Column) -> Column:
-    return F.transform(x, lambda v: v.cast("double"))
-
-
 def is_zero_vector(x: Column) -> Column:
     return F.forall(x, lambda v: v == 0)

@@ -26,11 +26,6 @@ def split_words(text: Column) -> Column:
                       F.array().cast("array<string>"))
 
 
-def is_blank(text: Column) -> Column:
-    """True when the text is null or only white space."""
-    return text.isNull() | (word_count(text) == 0)
-
-
 def split_pipe(col: Column) -> Column:
     """Split a pipe-packed list and trim spaces from each piece. Null stays null.
 

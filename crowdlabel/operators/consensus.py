@@ -183,34 +183,6 @@ def plurality(votes: Column) -> Column:
 # ------------------------------------------------------------------- assembled rows
 
 
-def consensus_columns(votes: Column) -> list[Column]:
-    """All consensus columns of a task from its (already budget-cut) vote array, as one projection.
-
-    Prefer ``with_consensus``, which stages the shared label statistics so
-    they are computed once per row.
-    """
-    stats = label_stats(votes)
-    st, stc = flag_of(votes, "is_stress")
-    cv, cvc = flag_of(votes, "is_covid")
-    return [
-        top_label(stats).alias("top_label"),
-        second_label(stats).alias("second_label"),
-        weights_map(votes).alias("weights"),
-        n_ticked(votes).alias("n_ticked"),
-        F.size(votes).cast("bigint").alias("n_voters"),
-        st.alias("is_stressor"), stc.alias("is_stressor_conf"),
-        cv.alias("is_covid"), cvc.alias("is_covid_conf"),
-        severity_mean(votes).alias("avg_severity"),
-        severity_median(votes).alias("median_severity"),
-        severity_sd(votes).alias("sd_severity"),
-    ]
-
-
-CONSENSUS_FIELDS = ("top_label", "second_label", "weights", "n_ticked", "n_voters", "is_stressor",
-                    "is_stressor_conf", "is_covid", "is_covid_conf", "avg_severity", "median_severity",
-                    "sd_severity")
-
-
 def with_consensus(df: DataFrame, votes: Column, keep: Sequence[str]) -> DataFrame:
     """Adds the consensus columns computed from ``votes``, keeping the columns ``keep``.
 

@@ -81,14 +81,6 @@ def normalized_labels(answer: Column, not_stressful: str = NOT_STRESSFUL, other:
     )
 
 
-def valid_votes(votes: DataFrame) -> DataFrame:
-    """Deduplicated votes passing every form rule, with their normalized ``labels``."""
-    return (audit_judgements(dedupe_judgements(votes))
-            .filter(F.col("reject_reason").isNull())
-            .drop("reject_reason")
-            .withColumn("labels", normalized_labels(F.col("answer"))))
-
-
 def severity_band(severity: Column) -> Column:
     """The vote form's caption for a severity value; null outside 0..10."""
     return (F.when(severity == 0, F.lit("None"))

@@ -15,7 +15,7 @@ from crowdlabel.labels import NOT_STRESSFUL, STRESS_LABELS, column_suffix
 from crowdlabel.operators import consensus as C
 from crowdlabel.plans.consensus import sentence_consensus
 from crowdlabel.plans.vectors import retrieval_shard_merge
-from crowdlabel.sources.sinks import write_csv, write_json, write_parquet
+from crowdlabel.sources.sinks import write_csv, write_json
 from crowdlabel.sources.tables import Tables
 
 EXPORT_LABELS = STRESS_LABELS + (NOT_STRESSFUL,)
@@ -66,8 +66,3 @@ def write_merged_hits(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     out = os.path.join(out_dir, "merged_hits")
     write_json(retrieval_shard_merge(spark, data_dir), out, partition_by=["category"])
     return out
-
-
-def write_parquet_sorted(df: DataFrame, path: str, key: str) -> None:
-    """Write ``df`` ordered by ``key`` across and within files."""
-    write_parquet(df.orderBy(key), path)
