@@ -183,6 +183,11 @@ def plurality(votes: Column) -> Column:
 # ------------------------------------------------------------------- assembled rows
 
 
+CONSENSUS_FIELDS = ("top_label", "second_label", "weights", "n_ticked", "n_voters", "is_stressor",
+                    "is_stressor_conf", "is_covid", "is_covid_conf", "avg_severity", "median_severity",
+                    "sd_severity")
+
+
 def with_consensus(df: DataFrame, votes: Column, keep: Sequence[str]) -> DataFrame:
     """Adds the consensus columns computed from ``votes``, keeping the columns ``keep``.
 
