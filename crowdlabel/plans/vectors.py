@@ -16,6 +16,7 @@ from crowdlabel.labels import STRESS_LABELS
 from crowdlabel.operators import encoders as N
 from crowdlabel.operators import sampling as S
 from crowdlabel.operators import vectors as V
+from crowdlabel.operators.grouped_search import nearest_in_groups
 from crowdlabel.plans.curation import consensus
 from crowdlabel.session import checkpoint_dir
 from crowdlabel.sources.files import parse_similarity, shard_quality
@@ -125,7 +126,7 @@ def sentence_similarity_search(spark: SparkSession, data_dir: str, k: int = 10,
     seeds = t.sentences.filter(F.col("is_seed") == 1).select("sentence_id") \
         .join(t.sentence_vectors.filter(V.usable(F.col("vector"))).select("sentence_id", "vector"), "sentence_id")
     q = seeds.select(F.col("sentence_id").alias("query_id"), "vector")
-    hits = V.top_k_similar(spark, q, search_corpus(spark, data_dir, min_words, max_words), k)
+    hits = nearest_in_groups(spark, q, search_corpus(spark, data_dir, min_words, max_words), k)
     return hits.select(F.col("query_id").alias("sentence_id"), "rank", "corpus_id", "similarity")
 
 
