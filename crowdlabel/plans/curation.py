@@ -215,12 +215,13 @@ def curated_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out_dir = out_dir or os.path.join(checkpoint_dir(spark), f"dataset-{uuid.uuid4().hex}")
     excluded = DEFAULT_EXCLUDED if excluded is None else excluded
-    checkpoint_dir(spark)
     rows = curated_rows(spark, data_dir, excluded, caps, p, seed).select(
         "sentence_id", "text", "top_label", "split", F.col("multi_class").cast("int"),
-        F.col("original_multi_class").cast("int"), "one_hot").checkpoint()
+        F.col("original_multi_class").cast("int"), "one_hot").persist()
     settings = {"excluded": {c: list(v) for c, v in excluded.items()}, "caps": dict(caps or {}), "p": p, "seed": seed, "quota": "floor_plus_one"}
-    return read_dataset(spark, out_dir, write_dataset(rows, out_dir, settings))[0]
+    run = write_dataset(rows, out_dir, settings)
+    rows.unpersist()
+    return read_dataset(spark, out_dir, run)[0]
 
 
 def curated_dataset_by_source(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
