@@ -135,7 +135,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     """
     found = repeated_lines(docs, min_words).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "removed")
     docs = docs.drop("removed")
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left").drop("_id", "_hash")
+    joined = docs.join(found, F.col("doc_id").eqNullSafe(found["_id"]) & (F.xxhash64("text") == found["_hash"]), "left").drop(found["_id"], found["_hash"])
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i)), "\n")
     text = F.when(F.col("removed").isNull(), F.col("text")).when(left.rlike(r"[^\x20\x09-\x0D]"), left).otherwise("")
     return joined.withColumn("text", text).withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crowdlabel.llm.common import IS_WORD, _bytes_of, mix, read, slices, word_hashes
 
@@ -139,7 +140,9 @@ def train(docs: DataFrame, ratings: DataFrame, sample: int = RATED_SAMPLE) -> Or
             parts = model.weights, model.shares, model.thresholds
             yield pa.RecordBatch.from_arrays([pa.array([p.tobytes()]) for p in parts], ["weights", "shares", "thresholds"])
 
-    rows = (docs.join(F.broadcast(chosen), "doc_id").select("text", F.col("grade").cast("int")).orderBy(F.xxhash64("text"), "text")
+    # One row per id, however often it is repeated: the smallest text.
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
+    rows = (texts.select("text", F.col("grade").cast("int")).orderBy(F.xxhash64("text"), "text")
             .coalesce(1).mapInArrow(fitted, "weights binary, shares binary, thresholds binary").collect())
     if not rows:
         return None
@@ -152,8 +155,8 @@ def grade(docs: DataFrame, model: OrdinalModel | None, tail: float = TAIL) -> Da
     A text without words (null, empty or blank) has grade and probability 0. Without a model, or with one that knows
     a single grade, the numbers are null and every row is kept. Columns of those names are replaced.
     """
-    added = "expected_grade double, tail_probability double, kept boolean"
-    docs = docs.drop("expected_grade", "tail_probability", "kept")
+    added = StructType.fromDDL("expected_grade double, tail_probability double, kept boolean")
+    docs = docs.drop(*added.names)
     if model is None or not len(model.thresholds):
         return docs.selectExpr("*", "double(null) expected_grade", "double(null) tail_probability", "true kept")
 
@@ -162,10 +165,9 @@ def grade(docs: DataFrame, model: OrdinalModel | None, tail: float = TAIL) -> Da
             texts = part.column(part.schema.get_field_index("text"))
             tails = model.tails(texts) * (np.diff(word_hashes(texts)[1]) > 0)[:, None]
             new = [pa.array(tails.sum(axis=1)), pa.array(tails[:, -1]), pa.array(tails[:, -1] >= tail)]
-            yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, *(c.split()[0] for c in added.split(", "))])
+            yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, *added.names])
 
-    fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(graded, f"{fields}, {added}")
+    return docs.mapInArrow(graded, StructType([*docs.schema, *added]))
 
 
 def graded_ratings(labels: DataFrame) -> DataFrame:
