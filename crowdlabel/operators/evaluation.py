@@ -75,11 +75,11 @@ def _safe_div(a: Column, b: Column) -> Column:
     return F.when(b != 0, a / b).otherwise(F.lit(0.0))
 
 
-def classification_report(scored: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
+def classification_report(scored: DataFrame, keys: Sequence[str] = RUN_KEYS, labels: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F1 and support per class plus accuracy and macro, weighted and micro averages.
 
     Works on the small confusion table, so its cost after the first aggregate
-    is independent of the row count.
+    is independent of the row count. ``labels`` are classes even where no row has them.
     """
     keys = list(keys)
     cm = scored.groupBy(*keys, "true_label", "predicted_label").agg(F.count(F.lit(1)).alias("n"))
@@ -88,6 +88,10 @@ def classification_report(scored: DataFrame, keys: Sequence[str] = RUN_KEYS) ->
                  F.when(F.col("true_label") == F.col("predicted_label"), F.col("n")).otherwise(0).alias("tp")),
         F.struct(F.col("predicted_label").alias("class"), F.lit(0).cast("bigint").alias("actual"),
                  F.col("n").alias("pred"), F.lit(0).cast("bigint").alias("tp")))).alias("e")).select(*keys, "e.*")
+    if labels:
+        zero = F.lit(0).cast("bigint")
+        parts = parts.unionByName(cm.select(*keys).distinct().select(
+            *keys, F.explode(label_array(labels)).alias("class"), zero.alias("actual"), zero.alias("pred"), zero.alias("tp")))
     per = parts.groupBy(*keys, "class").agg(F.sum("actual").alias("actual"), F.sum("pred").alias("pred"),
                                             F.sum("tp").alias("tp"))
     p = _safe_div(F.col("tp"), F.col("pred"))
@@ -274,3 +278,51 @@ def multilabel_scores(df: DataFrame, keys: Sequence[str], n_labels: int = len(ST
         _safe_div(F.sum(f1 * support), F.sum(support).cast("double")).alias("weighted_f1"),
         (F.sum("diff") / F.sum("cells")).alias("hamming_loss"))
     return out.withColumn("hamming_score", 1 - F.col("hamming_loss"))
+
+
+ALL_CLASSES = "all classes"
+TIE = 1e-9
+
+
+def compare_runs(scored: DataFrame) -> DataFrame:
+    """For every two runs and class, how often each labels the same items right, and a 95% interval of the difference.
+
+    An item is a sentence with its true label; its rate in a run is the share of its rows there that are labelled right, over
+    all trials. A row per pair comes only from items that both runs scored. ``low`` and ``high`` are null for one item.
+    """
+    rates = scored.groupBy("sentence_id", "true_label", "run_id").agg(F.avg((F.col("predicted_label") == F.col("true_label")).cast("double")).alias("rate"))
+    items = rates.groupBy("sentence_id", "true_label").agg(F.array_sort(F.collect_list(F.struct("run_id", "rate"))).alias("runs"))
+    later = lambda i: F.slice("runs", i + 2, F.size("runs"))
+    pairs = F.flatten(F.transform("runs", lambda a, i: F.transform(later(i), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    rows = items.select("true_label", F.explode(pairs).alias("p")).select(
+        F.col("p.a.run_id").alias("run_a"), F.col("p.b.run_id").alias("run_b"), F.col("p.a.rate").alias("a"), F.col("p.b.rate").alias("b"),
+        F.explode(F.array("true_label", F.lit(ALL_CLASSES))).alias("class"))
+    apart = F.col("a") - F.col("b")
+    out = rows.groupBy("run_a", "run_b", "class").agg(F.count(F.lit(1)).alias("n_items"), F.avg("a").alias("accuracy_a"), F.avg("b").alias("accuracy_b"),
+                                                      F.avg(apart).alias("difference"), F.stddev_samp(apart).alias("s"))
+    reach = 1.96 * F.col("s") / F.sqrt("n_items")
+    return out.select("*", (F.col("difference") - reach).alias("low"), (F.col("difference") + reach).alias("high")).drop("s")
+
+
+def mean_scores(test: DataFrame, labels: Sequence[str] = STRESS_LABELS) -> DataFrame:
+    """Each sentence's mean score per label over all runs that tested it, for every true label it was stored with."""
+    means = F.array(*(F.avg(F.get("scores", F.lit(j))) for j in range(len(labels))))
+    return test.groupBy("sentence_id", "true_label").agg(means.alias("scores"), F.count(F.lit(1)).alias("n_tests"))
+
+
+def label_errors(items: DataFrame, labels: Sequence[str] = STRESS_LABELS) -> DataFrame:
+    """Items of ``mean_scores`` that probably belong to another label: ``suggested_label`` with its score and that of the true label.
+
+    A label is likely for an item if its score reaches the label's mean score among the items that have it; the likely label of
+    highest score is suggested. Read twice, so materialize ``items`` before.
+    """
+    own = F.get("scores", F.array_position(label_array(labels), F.col("true_label")).cast("int") - 1)
+    items = items.withColumn("own_score", own)
+    # One number per label.
+    usual = {r["true_label"]: r["t"] for r in items.where(F.col("true_label").isin(*labels)).groupBy("true_label").agg(F.avg("own_score").alias("t")).collect()}
+    thresholds = F.array(*(F.lit(usual.get(label)).cast("double") for label in labels))
+    likely = items.withColumn("likely", F.zip_with("scores", thresholds, lambda s, t: F.when(s >= t - TIE, s))).withColumn("best", F.array_max("likely"))
+    at = F.array_position(F.transform("likely", lambda s: F.coalesce(s >= F.col("best") - TIE, F.lit(False))), F.lit(True)).cast("int") - 1
+    return likely.where("best is not null").withColumn("at", at).select(
+        "sentence_id", "true_label", F.get(label_array(labels), F.col("at")).alias("suggested_label"), F.get("scores", F.col("at")).alias("suggested_score"),
+        "own_score", "n_tests").where("suggested_label <> true_label")

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) of the annotation jobs, forming every pair of votes."""
 
-from crowdlabel.plans.consensus_sql import ANSWER_NORMALIZATION_SQL, JUDGEMENT_AUDIT_SQL
+from crowdlabel.plans.consensus_sql import ANSWER_NORMALIZATION_SQL, FLAG_MAJORITY_SQL, JUDGEMENT_AUDIT_SQL, TOP_TWO_LABELS_SQL
 from crowdlabel.plans.ingest_sql import SUBMISSION_INTAKE_SQL
 
 _VOTES = f"""
@@ -52,3 +52,17 @@ posted AS (SELECT {_STRIP.format('text')} AS text, count(DISTINCT hit_id) AS n_t
 SELECT text, ['master', 'submission', 'retrieved'][min(origin)] AS origin, coalesce(any_value(n_tasks), 0) AS n_tasks,
        coalesce(any_value(n_valid), 0) AS n_valid, (5 - coalesce(any_value(n_valid), 0))::INT AS votes_needed
 FROM candidate LEFT JOIN posted USING (text) WHERE text <> '' GROUP BY text HAVING coalesce(any_value(n_valid), 0) < 5"""
+
+RETRIEVAL_YIELD_SQL = f"""
+WITH hit AS (
+  SELECT DISTINCT string_split(shard, '_')[1] AS method, regexp_replace(category, '^All ', '') AS category, {_STRIP.format('text')} AS text
+  FROM retrieval_hits WHERE text IS NOT NULL),
+decision AS (
+  SELECT {_STRIP.format('j.text')} AS text, hit_id, top_label, is_stressor FROM (SELECT DISTINCT hit_id, text FROM judgements) j
+  JOIN ({TOP_TWO_LABELS_SQL}) t USING (hit_id) JOIN ({FLAG_MAJORITY_SQL}) f USING (hit_id)
+  QUALIFY row_number() OVER (PARTITION BY {_STRIP.format('j.text')} ORDER BY hit_id) = 1),
+counted AS (
+  SELECT method, category, count(*) AS n_texts, count(hit_id) AS n_voted, count(*) FILTER (is_stressor = 1) AS n_stressor,
+         CASE WHEN category IS DISTINCT FROM 'Global' THEN count(*) FILTER (is_stressor = 1 AND top_label = category) END AS n_confirmed
+  FROM hit LEFT JOIN decision USING (text) WHERE text <> '' GROUP BY method, category)
+SELECT *, CASE WHEN n_voted > 0 THEN n_confirmed / n_voted END AS share_confirmed FROM counted"""

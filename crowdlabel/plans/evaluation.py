@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from crowdlabel.functions.arrays import arr_sd
 from crowdlabel.labels import OTHER
 from crowdlabel.operators import evaluation as E
-from crowdlabel.sources.sinks import write_json, write_parquet
+from crowdlabel.session import checkpoint_dir
+from crowdlabel.sources.sinks import write_csv, write_json, write_parquet
 from crowdlabel.sources.tables import Tables
 
 KEYS = list(E.RUN_KEYS)
@@ -181,6 +183,27 @@ def experiment_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.unionByName(ml)
 
 
+def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of every two model runs labels unseen sentences better, per label and overall, with a 95% interval."""
+    return E.compare_runs(_scored(spark, data_dir)).select("run_a", "run_b", "class", "n_items", "accuracy_a", "accuracy_b", "difference", "low", "high")
+
+
+def label_error_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sentences whose stored label is probably wrong by the models that tested them, never trained on them.
+
+    Their texts are written to ``out_dir``/posting as CSV with a column ``text``, for a new vote; sentences without a text are
+    left out there.
+    """
+    out_dir = out_dir or os.path.join(checkpoint_dir(spark), f"label-errors-{uuid.uuid4().hex}")
+    checkpoint_dir(spark)
+    tested = _scores(spark, data_dir).filter((F.col("split") == "test") & F.col("true_label").isNotNull())
+    texts = Tables(spark, data_dir).sentences.groupBy("sentence_id").agg(F.min("text").alias("text"))
+    found = E.label_errors(E.mean_scores(tested).checkpoint()).join(texts, "sentence_id", "left").select(
+        "sentence_id", "true_label", "text", "suggested_label", "suggested_score", "own_score", "n_tests").checkpoint()
+    write_csv(found.select("text").where("text is not null").distinct(), os.path.join(out_dir, "posting"), sort_by=["text"])
+    return found
+
+
 def write_experiment(spark: SparkSession, data_dir: str, out_dir: str, settings: dict | None = None) -> dict[str, str]:
     """Write the long metrics table partitioned by run and trial, with the settings as JSON beside it.
 

@@ -220,3 +220,25 @@ WITH r AS (SELECT * FROM model_scores WHERE run_id = 'soft-head' AND trial = 0 A
 sz AS (SELECT true_label, count(*) AS size FROM r GROUP BY true_label),
 k AS (SELECT sum(size) AS n, count(*) AS c FROM sz)
 SELECT r.sentence_id, r.true_label, k.n / (k.c * sz.size) AS weight FROM r JOIN sz USING (true_label), k"""
+
+RUN_COMPARISON_SQL = TOP_TWO_CTE + """
+, item AS (SELECT run_id, sentence_id, true_label, avg((predicted_label = true_label)::INT) AS rate FROM scored GROUP BY ALL),
+pair AS (SELECT a.run_id AS run_a, b.run_id AS run_b, a.true_label AS class, a.rate AS a, b.rate AS b
+         FROM item a JOIN item b ON a.sentence_id = b.sentence_id AND a.true_label = b.true_label AND a.run_id < b.run_id),
+both_ways AS (SELECT * FROM pair UNION ALL SELECT run_a, run_b, 'all classes', a, b FROM pair)
+SELECT run_a, run_b, class, count(*) AS n_items, avg(a) AS accuracy_a, avg(b) AS accuracy_b, avg(a - b) AS difference,
+       avg(a - b) - 1.96 * stddev_samp(a - b) / sqrt(count(*)) AS low, avg(a - b) + 1.96 * stddev_samp(a - b) / sqrt(count(*)) AS high
+FROM both_ways GROUP BY run_a, run_b, class"""
+
+# One row per item and label; the sentence's text is its smallest where the id is repeated.
+LABEL_ERROR_CANDIDATES_SQL = f"""
+WITH label AS (SELECT unnest({LABELS_LIST}) AS label, unnest(range(1, 10)) AS code),
+test AS (SELECT * FROM model_scores WHERE split = 'test' AND true_label IS NOT NULL),
+item AS (SELECT sentence_id, true_label, label, code, avg(scores[code]) AS score, count(*) AS n_tests FROM test, label GROUP BY ALL),
+usual AS (SELECT label, avg(score) AS threshold FROM item WHERE label = true_label GROUP BY label),
+likely AS (SELECT item.*, max(score) OVER (PARTITION BY sentence_id, true_label) AS best FROM item JOIN usual USING (label) WHERE score >= threshold - 1e-9),
+suggested AS (SELECT * FROM likely WHERE score >= best - 1e-9 QUALIFY row_number() OVER (PARTITION BY sentence_id, true_label ORDER BY code) = 1)
+SELECT s.sentence_id, s.true_label, t.text, s.label AS suggested_label, s.score AS suggested_score, o.score AS own_score, s.n_tests
+FROM suggested s LEFT JOIN item o ON o.sentence_id = s.sentence_id AND o.true_label = s.true_label AND o.label = s.true_label
+LEFT JOIN (SELECT sentence_id, min(text) AS text FROM sentences GROUP BY sentence_id) t ON t.sentence_id = s.sentence_id
+WHERE s.label <> s.true_label"""
