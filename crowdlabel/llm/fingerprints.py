@@ -3,8 +3,8 @@
 A text is cut into passages at line ends and after about every fourth word, where the word's hash says so, so an edit
 changes only the passages around it. The passages' digests go into an invertible Bloom lookup table: each digest is
 added to three cells, which hold a count, a sum of digests and a sum of checks. Two tables subtract cell by cell; what
-both texts have cancels, and cells with one digest left are peeled off until all differing digests are known. If cells
-remain, the tables were too small and larger ones are made.
+both texts have cancels, and cells with one digest left are peeled off until all differing digests are known. Tables of
+different size can be compared, as a larger one folds into a smaller one. If cells remain, larger tables are subtracted.
 """
 
 from __future__ import annotations
@@ -14,14 +14,15 @@ import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlabel.llm.common import GOLDEN, _bytes_of, mix, read, slices, word_hashes
 
 CELLS = 24
-GROWTH = 6
+ROOM = 1.4  # cells for each digest; peeling mostly succeeds from 1.3
 ONE, MINUS = np.uint64(1), np.uint64(2 ** 64 - 1)
 _TABLES = np.arange(3, dtype=np.uint64) * GOLDEN
 _CHECK = np.uint64(0x5851F42D4C957F2D)
@@ -80,35 +81,96 @@ def peel(left: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return *map(np.concatenate, parts), np.bincount(owner_of[left.any(axis=0)], minlength=len(cells)) > 0
 
 
-def differing(a: list[np.ndarray], b: list[np.ndarray], cells: int = CELLS) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per pair, the digests that only ``a`` and only ``b`` has, from tables that grow until peeling succeeds."""
-    out, todo = [(_NONE, _NONE)] * len(a), np.arange(len(a))
+def _joined(digests: list[np.ndarray], cells: np.ndarray) -> np.ndarray:
+    flat = np.concatenate([_NONE, *digests])
+    return tables(flat, np.repeat(np.arange(len(digests)), list(map(len, digests))), np.full(len(flat), ONE), cells)
+
+
+def _each(values: np.ndarray, owners: np.ndarray, n: int) -> list[np.ndarray]:
+    """The values of each of ``n`` owners."""
+    order = np.argsort(owners, kind="stable")
+    return np.split(values[order], np.searchsorted(owners[order], np.arange(1, n)))
+
+
+def fingerprints(digests: list[np.ndarray]) -> list[np.ndarray]:
+    """Each text's table: the smallest of ``CELLS`` times a power of two cells from which all its digests can be peeled."""
+    need = np.array([max(1.0, len(d) * ROOM / CELLS) for d in digests])
+    cells, out, todo = CELLS * 2 ** np.ceil(np.log2(need)).astype(np.int64), [_NONE] * len(digests), np.arange(len(digests))
     while len(todo):
-        size = np.full(len(todo), cells)
-        flat = [np.concatenate([_NONE, *(x[i] for i in todo)]) for x in (a, b)]
-        owners = [np.repeat(np.arange(len(todo)), [len(x[i]) for i in todo]) for x in (a, b)]
-        first, second = (tables(d, o, np.full(len(d), ONE), size) for d, o in zip(flat, owners))
-        digests, owner, signs, failed = peel(first - second, size)
-        order = np.argsort(owner, kind="stable")
-        cuts = np.searchsorted(owner[order], np.arange(1, len(todo)))
-        for i, f, d, s in zip(todo, failed, np.split(digests[order], cuts), np.split(signs[order], cuts)):
-            if not f:
-                out[i] = d[s == ONE], d[s == MINUS]
-        todo, cells = todo[failed], cells * GROWTH
+        made = _joined([digests[i] for i in todo], cells[todo])
+        failed = peel(made, cells[todo])[3]
+        for i, table in zip(todo, np.split(made, np.cumsum(cells[todo])[:-1], axis=1)):
+            out[i] = table
+        todo = todo[failed]
+        cells[todo] *= 2
+    return out
+
+
+def folded(prints: list[np.ndarray], cells: np.ndarray) -> np.ndarray:
+    """The tables side by side, each as if made with ``cells[k]`` cells: cells that fall together there are added."""
+    joined, sizes = np.concatenate(prints, axis=1), np.array([t.shape[1] for t in prints])
+    if (sizes == cells).all():
+        return joined
+    owner, own, new = np.repeat(np.arange(len(sizes)), sizes), np.repeat(sizes // 3, sizes), np.repeat(cells // 3, sizes)
+    at = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    place, out = np.repeat(np.cumsum(cells) - cells, sizes) + at // own * new + at % own % new, np.zeros((3, int(cells.sum())), np.uint64)
+    for row, values in zip(out, joined):
+        np.add.at(row, place, values)
+    return out
+
+
+def differing(a: list[np.ndarray], b: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per pair of fingerprints, the digests that only ``a`` and only ``b`` has.
+
+    The tables are folded to a quarter of the smaller one's size and subtracted; where peeling fails, they are subtracted at
+    its full size. If too much differs even for that, each table is peeled alone, which always succeeds.
+    """
+    out, todo = [(_NONE, _NONE)] * len(a), np.arange(len(a))
+    common = np.array([min(x.shape[1], y.shape[1]) for x, y in zip(a, b)], np.int64)
+    for size in (np.maximum(common // 4, CELLS), common):
+        if len(todo):
+            left = folded([a[i] for i in todo], size[todo]) - folded([b[i] for i in todo], size[todo])
+            digests, owner, signs, failed = peel(left, size[todo])
+            for i, f, d, s in zip(todo, failed, *(_each(x, owner, len(todo)) for x in (digests, signs))):
+                if not f:
+                    out[i] = d[s == ONE], d[s == MINUS]
+            todo = todo[failed]
+    if len(todo):
+        whole = []
+        for prints in (a, b):
+            cells = np.array([prints[i].shape[1] for i in todo])
+            digests, owner, _, _ = peel(np.concatenate([prints[i] for i in todo], axis=1), cells)
+            whole.append(_each(digests, owner, len(todo)))
+        for i, x, y in zip(todo, *whole):
+            out[i] = np.setdiff1d(x, y, True), np.setdiff1d(y, x, True)
     return out
 
 
 def likeness(a: list[np.ndarray], b: list[np.ndarray]) -> list[float]:
-    """Per pair of texts, shared passages over all passages; 1 if neither has any."""
-    sizes = [(len(x) + len(y), len(only) + len(other)) for x, y, (only, other) in zip(a, b, differing(a, b))]
+    """Per pair of fingerprints, shared passages over all passages; 1 if neither has any."""
+    sizes = [(int(x[0].sum() + y[0].sum()) // 3, len(only) + len(other)) for x, y, (only, other) in zip(a, b, differing(a, b))]
     return [(both - many) / (both + many) if both else 1.0 for both, many in sizes]
 
 
-def as_text(digests: list[np.ndarray]) -> list[str]:
-    """Each text's smallest table in base64, after its number of passages: the same for equal texts."""
-    flat, owners = np.concatenate([_NONE, *digests]), np.repeat(np.arange(len(digests)), list(map(len, digests)))
-    cells = tables(flat, owners, np.full(len(flat), ONE), np.full(len(digests), CELLS)).astype("<u8")
-    return [f"{len(d)}:{base64.b64encode(cells[:, k * CELLS:(k + 1) * CELLS].tobytes()).decode()}" for k, d in enumerate(digests)]
+def as_text(prints: list[np.ndarray]) -> list[str]:
+    """Fingerprints in base64: the cells' counts, a byte each, then their sums of digests and of checks."""
+    return [base64.b64encode(t[0].astype(np.uint8).tobytes() + t[1:].astype("<u8").tobytes()).decode() for t in prints]
+
+
+def from_text(texts: Iterable[str]) -> list[np.ndarray]:
+    """The fingerprints that ``as_text`` wrote."""
+    data = [base64.b64decode(t) for t in texts]
+    return [np.vstack([np.frombuffer(d, np.uint8, len(d) // 17).astype(np.uint64), np.frombuffer(d, "<u8", offset=len(d) // 17).reshape(2, -1)]) for d in data]
+
+
+def stored_likeness(a: str, b: str) -> Column:
+    """How alike the texts of two fingerprint columns are, from the fingerprints alone; null if either is null."""
+    @F.pandas_udf("double")
+    def compared(x: pd.Series, y: pd.Series) -> pd.Series:
+        known = x.notna() & y.notna()
+        return pd.Series(likeness(from_text(x[known]), from_text(y[known])), x.index[known], float).reindex(x.index)
+
+    return compared(a, b)
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -155,17 +217,17 @@ def with_next(docs: DataFrame) -> DataFrame:
 def compare_edits(pairs: DataFrame) -> DataFrame:
     """Fingerprint each text and an edited version, whose last third is the beginning of ``next_text``, and compare.
 
-    ``near_edited`` and ``near_next`` are the likeness of the text to its edited version and to ``next_text``.
+    ``near_edited`` and ``near_next`` are the likeness of the text's fingerprint to those of its edited version and of ``next_text``.
     """
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             texts, following = part.column(1).to_pylist(), part.column(2).to_pylist()
             edited = [t[:len(t) - len(t) // 3] + n[:len(t) // 3] for t, n in zip(texts, following)]
-            own, new = (passage_digests(pa.array(x, pa.string())) for x in (texts, edited))
+            own, new = (fingerprints(passage_digests(pa.array(x, pa.string()))) for x in (texts, edited))
             apart = [k for k, (a, b) in enumerate(zip(following, [*texts[1:], None])) if a != b]
             after = [*own[1:], None]
-            for k, digests in zip(apart, passage_digests(pa.array([following[k] for k in apart], pa.string()))):
-                after[k] = digests
+            for k, table in zip(apart, fingerprints(passage_digests(pa.array([following[k] for k in apart], pa.string())))):
+                after[k] = table
             columns = (part.column(0), pa.array(map(len, texts), pa.int64()), [hashlib.sha256(t.encode()).hexdigest() for t in edited],
                        as_text(own), as_text(new), likeness(own, new), likeness(own, after))
             yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)

@@ -135,15 +135,23 @@ def test_language_by_code_length(spark, odd_docs, no_docs):
 
 def test_fingerprints_recover_differences():
     texts = [prose(k // 2, 20 + k) for k in range(60)] + ["", None]
+    texts += [prose(7, 3000), prose(7, 3000) + " " + prose(8, 40), prose(9, 500), texts[40]]
     sets = fingerprints.passage_digests(pa.array(texts))
-    for a, b, (only_a, only_b) in zip(sets, sets[1:], fingerprints.differing(sets[:-1], sets[1:])):
-        assert set(only_a) == set(a) - set(b) and set(only_b) == set(b) - set(a)
-    assert fingerprints.likeness(sets[:1], sets[:1]) == [1.0]
+    prints = fingerprints.from_text(fingerprints.as_text(fingerprints.fingerprints(sets)))
+    for step in (1, 2, 5):
+        a, b = prints[:-step], prints[step:]
+        for x, y, (only_x, only_y), near in zip(sets, sets[step:], fingerprints.differing(a, b), fingerprints.likeness(a, b)):
+            x, y = set(x), set(y)
+            assert set(only_x) == x - y and set(only_y) == y - x
+            assert near == (len(x & y) / len(x | y) if x | y else 1.0)
+    assert fingerprints.likeness(prints[:1], prints[:1]) == [1.0]
 
 
 def test_fingerprints_of_edited_texts(odd_docs, no_docs):
     assert fingerprints.with_next(no_docs).count() == 0
-    rows = fingerprints.compare_edits(fingerprints.with_next(odd_docs)).collect()
+    compared = fingerprints.compare_edits(fingerprints.with_next(odd_docs))
+    rows = compared.withColumn("stored", fingerprints.stored_likeness("fingerprint", "edited_fingerprint")).collect()
+    assert all(r.stored == r.near_edited for r in rows)
     order = sorted(((r.doc_id is None, -(r.doc_id or 0), r.text or "") for r in odd_docs.collect()))
     texts = [t for _, _, t in order]
     want = Counter()
