@@ -31,8 +31,8 @@ WIDTH = 5
 PERCENT = 80
 BANDS, ROWS = 32, 4
 REGISTERS = BANDS * ROWS
-BASE = 1.1
-LOWEST = -210  # registers fill one byte: first points from e^-20, the smallest of a billion, up to e^4
+BASE = 1.001  # two unrelated sets agree in a register once in 4,000 times, and in a band hardly ever at any number of documents
+LOWEST = -21_000  # registers fill two bytes: first points from e^-21, the smallest of a billion, up to e^44
 BLOCK, BLOCK_SHINGLES = 1000, 1_000_000
 MARGIN = 0.18  # five standard errors of a similarity of 0.8 estimated from 128 registers
 _SCALE = np.log(BASE)
@@ -61,7 +61,7 @@ def set_sketch(sets: list[np.ndarray], reach: float = 12.0) -> np.ndarray:
     first = first.reshape(len(sets), REGISTERS)
     if len(short := np.flatnonzero(np.isinf(first).any(axis=1))):
         return_rows = set_sketch([sets[i] for i in short], reach * 3)
-    registers = np.clip(np.floor(np.log(np.where(np.isinf(first), 1, first)) / _SCALE) - LOWEST, 0, 255).astype(np.uint8)
+    registers = np.clip(np.floor(np.log(np.where(np.isinf(first), 1, first)) / _SCALE) - LOWEST, 0, 65_535).astype(np.uint16)
     if len(short):
         registers[short] = return_rows
     return registers
@@ -95,16 +95,16 @@ def _sketched(docs: DataFrame, width: int) -> DataFrame:
             sets = shingle_sets(part.column(1), width)
             sizes = np.array([len(s) for s in sets])
             full = np.flatnonzero(sizes)
-            registers = np.zeros((len(sets), REGISTERS), np.uint8)
+            registers = np.zeros((len(sets), REGISTERS), np.uint16)
             if len(full):
                 registers[full] = set_sketch([sets[i] for i in full])
             digests = [[int(mix(s ^ np.uint64(k)).sum(dtype=np.uint64).view(np.int64)) for s in sets] for k in (1, 2)]
-            bands = pa.FixedSizeListArray.from_arrays(pa.array(registers.view(np.int32).ravel()), BANDS).cast(pa.list_(pa.int32()))
+            bands = pa.FixedSizeListArray.from_arrays(pa.array(registers.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes), *map(pa.array, digests), bands], names)
 
     names = ["doc_id", "n_shingles", "digest", "digest2", "bands"]
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketched, "doc_id long, n_shingles long, digest long, digest2 long, bands array<int>")
+        sketched, "doc_id long, n_shingles long, digest long, digest2 long, bands array<long>")
 
 
 def groups(links: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def _linked(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int)
     def likely(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                a, b = (batch.column(k).flatten().to_numpy(zero_copy_only=False).view(np.uint8).reshape(-1, REGISTERS) for k in (2, 3))
+                a, b = (batch.column(k).flatten().to_numpy(zero_copy_only=False).view(np.uint16).reshape(-1, REGISTERS) for k in (2, 3))
                 n, m = (batch.column(k).to_numpy().astype(float) for k in (4, 5))
                 found = likely_similarity(a, b, n, m) >= percent / 100 - MARGIN
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(found))
@@ -166,7 +166,7 @@ def _joined(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _alike(members: pa.StructArray, apart: bool, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places of members in different groups (and parts, if ``apart``) whose registers allow a similarity of ``percent``."""
     part, group, sizes = (members.field(c).to_numpy() for c in ("part", "group_node", "n_shingles"))
-    registers = members.field("bands").flatten().to_numpy().view(np.uint8).reshape(-1, REGISTERS)
+    registers = members.field("bands").flatten().to_numpy().view(np.uint16).reshape(-1, REGISTERS)
     n, places = len(part), np.arange(len(part))
     step = max(1, 30_000 // n)
     for at in range(0, n, step):
