@@ -3,6 +3,7 @@
 import pytest
 
 from crowdlabel.operators import agreement as A
+from crowdlabel.operators.reliability import weighted_labels
 from crowdlabel.plans import annotation as PA
 from crowdlabel.plans import annotation_sql as S
 from crowdlabel.sources.files import read_annotation_csv
@@ -40,3 +41,14 @@ def test_backlog_posts_its_texts(spark, data_root, tmp_path):
     backlog = PA.annotation_backlog(spark, folder(data_root, "odd"), str(tmp_path))
     posted = read_annotation_csv(spark, str(tmp_path / "posting"), backlog.select("text").schema)
     assert sorted(posted.collect()) == sorted(backlog.select("text").collect())
+
+
+def test_weighted_labels_send_no_table_to_the_driver(spark, tmp_path):
+    # Made-up votes: "c" contradicts the two others.
+    votes = spark.createDataFrame([(i, w, "Work" if w != "c" else "School") for i in range(30) for w in "abc"], "hit_id long, worker_id string, label string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")  # any broadcast fails
+    try:
+        labels, rates = weighted_labels(votes, str(tmp_path), rounds=2)
+        assert {(r.top_label, r.n_votes) for r in labels.collect()} == {("Work", 3)} and rates.count() == 12
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
