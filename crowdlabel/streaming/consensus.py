@@ -1,14 +1,12 @@
 """Per-task consensus maintained continuously as judgements arrive.
 
 Plan: the vote export is read as an append-only file stream; row-level form
-rules run on each micro-batch; one stateful operator keyed by task
-(``applyInPandasWithState``) keeps, per task, the ids of the valid judgements
-seen so far and the first k valid votes in vote order. Its state is bounded
-by the task's own judgements (a task is one sentence sent to a handful of
-judges), never by the stream. Repeated rows are dropped against the seen ids,
-however far apart they arrive; a late vote with an earlier place in vote
-order displaces a later one from the first k; nothing is dropped for being
-late, so no watermark is set.
+rules run on each micro-batch; one streaming aggregate keyed by task keeps,
+per task, the different valid votes seen so far. Its state is bounded by the
+task's own judgements (a task is one sentence sent to a handful of judges),
+never by the stream. Repeated rows add nothing to the set, however far apart
+they arrive; a late vote with an earlier place in vote order displaces a later
+one from the first k; nothing is dropped for being late, so no watermark is set.
 
 Each micro-batch's updated tasks go through ``foreachBatch``: the consensus
 columns are the same built-in expressions as the batch job, and the rows are
@@ -19,93 +17,38 @@ table is the latest row per task.
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crowdlabel.operators.consensus import valid_vote_rows, with_consensus
 from crowdlabel.session import checkpoint_dir
 from crowdlabel.sources.tables import SCHEMAS
 
 K = 5
-STATE_SCHEMA = "n_valid long, seen string, votes string"
-OUTPUT_SCHEMA = "hit_id long, n_valid long, votes string"
-VOTE_JSON_SCHEMA = ("array<struct<vote_seq:int,submitted_us:bigint,judgement_id:bigint,labels:array<string>,"
-                    "severity:int,is_stress:int,is_covid:int,batch:string>>")
 RESULT_COLUMNS = ("hit_id", "top_label", "second_label", "n_ticked", "is_stressor", "n_valid")
 
 
-def _clean(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and v != v:
-        return None
-    if hasattr(v, "tolist"):
-        return v.tolist()
-    return v
-
-
-def _vote_order(v: dict) -> tuple:
-    return (v["vote_seq"], v["submitted_us"], v["judgement_id"])
-
-
-def update_task(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State step for one task: add unseen valid votes, keep the first K in vote order, emit the task."""
-    if state.exists:
-        n_valid, seen_json, votes_json = state.get
-        seen = set(json.loads(seen_json))
-        votes = json.loads(votes_json)
-    else:
-        n_valid, seen, votes = 0, set(), []
-    frames = [pdf for pdf in batches if not pdf.empty]
-    if frames:
-        new = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-        new = new.drop_duplicates("judgement_id")
-        new = new[~new["judgement_id"].isin(seen)]
-        if len(new):
-            n_valid += len(new)
-            seen.update(int(j) for j in new["judgement_id"])
-            # Only the earliest K new votes can enter the task's first K.
-            new = new.sort_values(["vote_seq", "submitted_us", "judgement_id"]).head(K)
-            for rec in new.to_dict("records"):
-                votes.append({
-                    "vote_seq": int(rec["vote_seq"]), "submitted_us": int(rec["submitted_us"]),
-                    "judgement_id": int(rec["judgement_id"]), "labels": list(_clean(rec["labels"]) or []),
-                    "severity": _as_int(rec["severity"]), "is_stress": _as_int(rec["is_stress"]),
-                    "is_covid": _as_int(rec["is_covid"]), "batch": rec["batch"]})
-            votes = sorted(votes, key=_vote_order)[:K]
-    state.update((n_valid, json.dumps(sorted(seen)), json.dumps(votes)))
-    yield pd.DataFrame({"hit_id": [int(key[0])], "n_valid": [n_valid], "votes": [json.dumps(votes)]})
-
-
-def _as_int(v):
-    v = _clean(v)
-    return None if v is None else int(v)
-
-
 def task_updates(judgements: DataFrame) -> DataFrame:
-    """Streaming rows (hit_id, n_valid, votes JSON) for every task touched by a micro-batch."""
-    valid = valid_vote_rows(judgements).select(
-        "hit_id", "judgement_id", "vote_seq", F.unix_micros("submitted_at").alias("submitted_us"), "labels",
-        "severity", "is_stress", "is_covid", "batch")
-    return valid.groupBy("hit_id").applyInPandasWithState(
-        update_task, OUTPUT_SCHEMA, STATE_SCHEMA, "Update", GroupStateTimeout.NoTimeout)
+    """Streaming rows (hit_id, votes) for every task touched by a micro-batch: all its different valid votes so far."""
+    vote = F.struct("vote_seq", "submitted_at", "judgement_id", "labels", "severity", "is_stress", "is_covid", "batch")
+    return valid_vote_rows(judgements).groupBy("hit_id").agg(F.collect_set(vote).alias("votes"))
 
 
 def consensus_of_updates(updates: DataFrame) -> DataFrame:
-    """Consensus columns of emitted task rows, by the same expressions as the batch job."""
-    parsed = updates.withColumn("_votes", F.from_json("votes", VOTE_JSON_SCHEMA))
-    ranked = F.transform("_votes", lambda v, i: F.struct(
+    """Consensus columns of the tasks' first K votes, by the same expressions as the batch job."""
+    ids = F.transform("votes", lambda v: v["judgement_id"])
+    # A judgement that was exported with different contents counts once, with its first place in vote order.
+    once = F.filter("votes", lambda v, i: F.array_position("ids", v["judgement_id"]) == i + 1)
+    tasks = updates.withColumn("votes", F.array_sort("votes")).withColumn("ids", ids).withColumn("n_valid", F.size(F.array_distinct("ids")).cast("long"))
+    tasks = tasks.withColumn("votes", F.slice(F.when(F.col("n_valid") < F.size("votes"), once).otherwise(F.col("votes")), 1, K))
+    ranked = F.transform("votes", lambda v, i: F.struct(
         (i + 1).alias("rank"), v["judgement_id"].alias("judgement_id"), v["labels"].alias("labels"),
         v["severity"].alias("severity"), v["is_stress"].alias("is_stress"), v["is_covid"].alias("is_covid"),
         v["batch"].alias("batch")))
-    return with_consensus(parsed, ranked, ["hit_id", "n_valid"]).select(*RESULT_COLUMNS)
+    return with_consensus(tasks, ranked, ["hit_id", "n_valid"]).select(*RESULT_COLUMNS)
 
 
 def _sink_writer(sink_dir: str):

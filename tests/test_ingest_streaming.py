@@ -77,3 +77,14 @@ def test_upsert_is_idempotent(spark, data_root, tmp_path):
     assert table.merge("again", j.filter(F.col("batch") == batches[-1])) is True
     assert sorted(table.table().collect()) == before
     assert table.merged_batches() == sorted(batches + ["again"])
+
+
+def test_stream_state_needs_no_python_and_counts_a_judgement_once(spark, sf0001):
+    stream = spark.readStream.schema(Tables(spark, sf0001).judgements.schema).parquet(sf0001)
+    assert "Pandas" not in SC.task_updates(stream)._jdf.queryExecution().analyzed().toString()
+    # Made-up votes: judgement 7 was exported twice with different places in vote order, and a later one disagrees.
+    votes = spark.createDataFrame(
+        [(1, s, j, "a text", label, 5, 1, 0, "b") for s, j, label in ((3, 7, "Work"), (1, 7, "School"), (2, 8, "Work"), (2, 8, "Work"))],
+        "hit_id long, vote_seq int, judgement_id long, text string, answer string, severity int, is_stress int, is_covid int, batch string")
+    got = SC.consensus_of_updates(SC.task_updates(votes.withColumn("submitted_at", F.lit("2021-01-01").cast("timestamp")))).first()
+    assert (got.hit_id, got.n_valid, got.n_ticked, got.top_label) == (1, 2, 2, "School")
