@@ -258,6 +258,7 @@ def embed_corpus(spark: SparkSession, data_dir: str,
     t = Tables(spark, data_dir)
     if load_encoder is not None:
         return t.sentences.select("sentence_id", N.encode_texts(F.col("text"), load_encoder).alias("vector"), word_count(F.col("text")).alias("n_words"))
-    pooled = N.pool_words(t.sentences, t.word_vectors, ["sentence_id"])
+    # Gathered by sentence first, no sums of vectors have to move.
+    pooled = N.pool_words(t.sentences.repartition("sentence_id"), t.word_vectors, ["sentence_id"])
     return t.sentences.select("sentence_id").distinct().join(pooled, "sentence_id", "left").select(
         "sentence_id", "vector", F.coalesce("n_words", F.lit(0)).cast("int").alias("n_words"))

@@ -103,3 +103,9 @@ def test_topic_words_are_compared_by_their_vectors(spark, sf0001):
 def test_lda_topics_have_coherence(spark, sf0001):
     rows = TP.topic_vector_coherence(spark, sf0001).collect()
     assert sorted(r.topic for r in rows) == list(range(9)) and all(len(set(r.words)) == 20 and -1 <= r.coherence <= 1 for r in rows)
+
+
+def test_corpus_vectors_move_no_sums(spark, sf0001):
+    plan = VX.embed_corpus(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    # The texts are gathered by sentence, so the counts of its words needn't be.
+    assert "REPARTITION_BY_COL" in plan and not re.search(r"hashpartitioning\(sentence_id#\w+, word#", plan)
