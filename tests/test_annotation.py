@@ -52,3 +52,8 @@ def test_weighted_labels_send_no_table_to_the_driver(spark, tmp_path):
         assert {(r.top_label, r.n_votes) for r in labels.collect()} == {("Work", 3)} and rates.count() == 12
     finally:
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+def test_agreement_sorts_votes_once_by_task_and_once_by_key(spark):
+    votes = spark.range(9).selectExpr("id hit_id", "string(id) worker_id", "1 severity", "array('Work') labels")
+    assert A.annotator_agreement(votes)._jdf.queryExecution().executedPlan().toString().count("Sort [") == 2
