@@ -73,3 +73,9 @@ def test_topics_recover_planted_words(spark):
     cv, lda, _ = fit_lda(spark.createDataFrame(rows, "id long, tokens array<string>"), "tokens", k=2, max_iter=20)
     topics = [{cv.vocabulary[i][:3] for i in r.termIndices} for r in lda.describeTopics(6).collect()]
     assert sorted(map(sorted, topics)) == [["ice"], ["sun"]] and lda.getSubsamplingRate() == 1.0
+
+
+def test_topic_fit_reads_stored_term_counts(spark):
+    docs = spark.createDataFrame([(1, ["a", "b"]), (2, []), (3, ["b"])], "id long, tokens array<string>")
+    _, _, counts = fit_lda(docs, "tokens", k=2, max_iter=2)
+    assert counts.count() == 2 and "UDF" not in counts._jdf.queryExecution().executedPlan().toString()
