@@ -209,7 +209,8 @@ def covid_flag_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _vector_rows(spark, data_dir).join(
         consensus(spark, data_dir).select("sentence_id", F.col("is_covid").cast("double").alias("label")),
         "sentence_id").filter(F.col("label").isNotNull())
-    rows = rows.withColumn("features", array_to_vector("features_arr"))
+    # Class sizes, fit and scores read the rows again, so the consensus is stored with them.
+    rows = _cut(spark, rows.select("sentence_id", "split", "label", array_to_vector("features_arr").alias("features")))
     train = M.balanced_weights(rows.filter(F.col("split") == "train"))
     lr = LogisticRegression(family="multinomial", weightCol="weight", maxIter=200, regParam=1e-4,
                             probabilityCol="_p", rawPredictionCol="_r", predictionCol="_pr")

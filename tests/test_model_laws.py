@@ -100,3 +100,8 @@ def test_classifiers_beat_majority(spark, d, run, job):
     pred = getattr(PM, job)(spark, d)
     assert pred.count() == run.filter("split = 'test' AND true_label IS NOT NULL").count()
     assert accuracy(pred, run) > majority_share(run)
+
+
+def test_covid_scores_read_stored_rows(spark, sf0001):
+    scores = PM.covid_flag_classifier(spark, sf0001)
+    assert "FileScan" not in scores._jdf.queryExecution().executedPlan().toString()
