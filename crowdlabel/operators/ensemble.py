@@ -1,9 +1,9 @@
 """Savable classical models: a kernel-map SVM and the soft-vote ensemble of kernel SVM, forest and boosted stumps.
 
-Each model fits with distributed MLlib estimators and saves as a folder of
-MLlib model folders plus one small Parquet table for the kernel map (its
-landmarks are bounded by ``MAX_LANDMARKS`` rows), so a saved model can be
-reloaded by a later batch job and scores exactly as the fitted one.
+The forest saves as an MLlib model folder, the kernel map (its landmarks are
+bounded by ``MAX_LANDMARKS`` rows) and the stumps as small Parquet tables, so
+a saved model can be reloaded by a later batch job and scores exactly as the
+fitted one.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import OneVsRestModel, RandomForestClassificationModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from crowdlabel.functions.sparse import SparseRows, vector_values
 from crowdlabel.labels import STRESS_LABELS
 from crowdlabel.operators.model_selection import SUMS_SCHEMA, kernel_matrix, landmark_rows, nystroem_normalizer, tree_sum
 from crowdlabel.operators.models import balanced_weights, boosted_scores, fit_boosted, fit_forest, forest_scores
+from crowdlabel.operators.stumps import BoostedStumps
 
 MAX_LANDMARKS = 2000
 N_LABELS = len(STRESS_LABELS)
@@ -141,7 +142,7 @@ def _normalized(scores: F.Column) -> F.Column:
 class SoftVoteEnsemble:
     """Mean of the class probabilities of a kernel SVM, a class-balanced forest and per-label boosted stumps."""
 
-    def __init__(self, kernel: KernelSvm, forest: RandomForestClassificationModel, boosted: OneVsRestModel):
+    def __init__(self, kernel: KernelSvm, forest: RandomForestClassificationModel, boosted: BoostedStumps):
         self.kernel = kernel
         self.forest = forest
         self.boosted = boosted
@@ -164,10 +165,10 @@ class SoftVoteEnsemble:
     def save(self, spark: SparkSession, path: str) -> None:
         self.kernel.save(spark, os.path.join(path, "kernel_svm"))
         self.forest.write().overwrite().save(os.path.join(path, "forest"))
-        self.boosted.write().overwrite().save(os.path.join(path, "boosted"))
+        self.boosted.save(spark, os.path.join(path, "boosted"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SoftVoteEnsemble:
         return cls(KernelSvm.load(spark, os.path.join(path, "kernel_svm")),
                    RandomForestClassificationModel.load(os.path.join(path, "forest")),
-                   OneVsRestModel.load(os.path.join(path, "boosted")))
+                   BoostedStumps.load(spark, os.path.join(path, "boosted")))

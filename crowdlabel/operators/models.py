@@ -15,13 +15,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression, LogisticRegressionModel, OneVsRest,
-                                       OneVsRestModel, RandomForestClassificationModel, RandomForestClassifier)
+from pyspark.ml.classification import (LinearSVC, LogisticRegression, LogisticRegressionModel, OneVsRest, OneVsRestModel,
+                                       RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdlabel.labels import STRESS_LABELS
+from crowdlabel.operators.stumps import BoostedStumps
 
 
 FIT_TASK_ROWS = 5_000
@@ -32,6 +33,12 @@ def fit_partitions(train: DataFrame) -> int:
     return 1 + train.count() // FIT_TASK_ROWS
 
 
+def pass_partitions(rows: DataFrame) -> int:
+    """How many tasks each of hundreds of short passes gets: from a dozen on their number grows slowly, as every task sends sums as wide as the features."""
+    n = rows.count()
+    return min(1 + n // FIT_TASK_ROWS, 12 + n // 200_000)
+
+
 def label_index(col: Column, labels: Sequence[str] = STRESS_LABELS) -> Column:
     return (F.array_position(F.array(*[F.lit(x) for x in labels]), col) - 1).cast("double")
 
@@ -94,14 +101,16 @@ def forest_scores(model: RandomForestClassificationModel, df: DataFrame) -> Data
     return out.withColumn("scores", F.concat("_pa", pad)).drop("_p", "_r", "_pr", "_pa")
 
 
-def fit_boosted(train: DataFrame, rounds: int = 100, step: float = 1.0, seed: int = 0) -> OneVsRestModel:
+def fit_boosted(train: DataFrame, rounds: int = 100, step: float = 1.0, seed: int = 0) -> BoostedStumps:
     """Per label, gradient-boosted depth-one trees."""
-    return fit_each_label(train, GBTClassifier(maxIter=rounds, maxDepth=1, stepSize=step, seed=seed))
+    return BoostedStumps.fit(train, pass_partitions(train), rounds, step, seed)
 
 
-def boosted_scores(model: OneVsRestModel, df: DataFrame) -> DataFrame:
-    """``df`` with ``scores``, the per-label probabilities sigmoid(2 F(x))."""
-    return margins(model, df).withColumn("scores", F.transform("margins", lambda m: 1 / (1 + F.exp(-2 * m))))
+def boosted_scores(model: BoostedStumps, df: DataFrame) -> DataFrame:
+    """``df`` with ``scores``, the per-label probabilities sigmoid(2 F(x)); labels after the last one seen in training get 0."""
+    out = df.withColumn("margins", model.margins())
+    seen = F.transform("margins", lambda m: 1 / (1 + F.exp(-2 * m)))
+    return out.withColumn("scores", F.concat(seen, F.array_repeat(F.lit(0.0), len(STRESS_LABELS) - model.n_labels)))
 
 
 # ----------------------------------------------------------------- per-label sigmoid heads
