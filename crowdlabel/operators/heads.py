@@ -6,9 +6,11 @@ minimizing (1 / (L n)) sum_i cross_entropy(sigmoid(x_i b), y_i) + (reg / 2) |b|^
 over the n training rows of its trial (L labels): the same objective as one
 logistic fit over block-diagonal label copies. Newton's method needs, per
 head, the gradient and the Hessian sums, which one ``mapInPandas`` pass
-computes for all heads at once; they are tree-summed and each head's small
-system is solved on the driver (heads x (dim + 1)^2 numbers, not rows). A few
-passes replace thousands of iteration jobs.
+computes for all heads at once: a head's Hessian is a weighted sum of the
+products of a row's values, so one matrix product of these products with all
+heads' weights gives every Hessian. The sums are tree-summed and each head's
+small system is solved on the driver (heads x (dim + 1)^2 numbers, not rows).
+A few passes replace thousands of iteration jobs.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from crowdlabel.functions.hashing import HASH_BITS, seeded_hash
 from crowdlabel.operators import sampling as S
 from crowdlabel.operators.model_selection import SUMS_SCHEMA, tree_sum
 
+CHUNK_ROWS = 2_000  # rows whose products of values are held at once
+
 
 def held_out_trials(base: DataFrame, trials: int, p: float, label: str = "top_label",
                     id_col: str = "sentence_id") -> DataFrame:
@@ -66,48 +70,41 @@ def fit_heads(spark: SparkSession, rows: DataFrame, trials: int, n_labels: int,
     counts = {t: everything - tests.get(t, 0) for t in range(trials) if everything > tests.get(t, 0)}
     m = dim + 1
     coef = {t: np.zeros((m, n_labels)) for t in counts}
+    # The Hessians are symmetric: each pair of values counts once.
+    first, second = np.triu_indices(m)
     rows = rows.select("features_arr", "targets", "held_out")
-    for _ in range(max_iter):
+    for _ in range(max_iter if coef else 0):
         block = spark.sparkContext.broadcast(coef)
 
         def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            b = block.value
-            acc = {}
+            fitted = list(block.value)
+            b = np.hstack([block.value[t] for t in fitted])
+            hess, grad = np.zeros((len(first), b.shape[1])), np.zeros(b.shape)
             for pdf in batches:
-                if pdf.empty:
-                    continue
-                design, targets, tests = _design(pdf), np.stack(pdf["targets"].to_numpy()).astype(np.float64), _held_out(pdf, trials)
-                for t in b:
-                    x, y = design[~tests[:, t]], targets[~tests[:, t]]
-                    prob = 1.0 / (1.0 + np.exp(-(x @ b[int(t)])))
-                    grad = x.T @ (prob - y)
-                    curv = prob * (1 - prob)
-                    for j in range(n_labels):
-                        hess = (x * curv[:, j:j + 1]).T @ x
-                        key = (int(t), j)
-                        if key in acc:
-                            acc[key][0] += hess
-                            acc[key][1] += grad[:, j]
-                        else:
-                            acc[key] = [hess, grad[:, j].copy()]
-            if acc:
-                keys = list(acc)
-                yield pd.DataFrame({"map": [k[0] for k in keys], "fold": [k[1] for k in keys],
-                                    "zz": [acc[k][0].ravel() for k in keys], "zy": [acc[k][1] for k in keys]})
+                for a in range(0, len(pdf), CHUNK_ROWS):
+                    part = pdf.iloc[a:a + CHUNK_ROWS]
+                    x, y = _design(part), np.stack(part["targets"].to_numpy()).astype(np.float64)
+                    used = np.repeat(~_held_out(part, trials)[:, fitted], n_labels, axis=1)
+                    prob = 1.0 / (1.0 + np.exp(-(x @ b)))
+                    grad += x.T @ ((prob - np.tile(y, len(fitted))) * used)
+                    hess += (x[:, first] * x[:, second]).T @ (prob * (1 - prob) * used)
+            by_trial = [(s.T.reshape(len(fitted), -1)) for s in (hess, grad)]
+            yield pd.DataFrame({"map": fitted, "fold": 0, "zz": list(by_trial[0]), "zy": list(by_trial[1])})
 
         totals = tree_sum(rows.mapInPandas(sums, SUMS_SCHEMA)).collect()
         block.unpersist()
         step = 0.0
         new = {t: c.copy() for t, c in coef.items()}
         for r in totals:
-            t, j = r["map"], r["fold"]
+            t = r["map"]
             scale = 1.0 / (n_labels * counts[t])
-            beta = coef[t][:, j]
-            g = np.asarray(r["zy"]) * scale + reg * beta
-            h = np.asarray(r["zz"]).reshape(m, m) * scale + reg * np.eye(m)
-            delta = np.linalg.solve(h, g)
-            new[t][:, j] = beta - delta
-            step = max(step, float(np.max(np.abs(delta))))
+            for j, (pairs, grad) in enumerate(zip(np.reshape(r["zz"], (n_labels, -1)), np.reshape(r["zy"], (n_labels, m)))):
+                beta = coef[t][:, j]
+                h = np.zeros((m, m))
+                h[first, second] = h[second, first] = pairs * scale
+                delta = np.linalg.solve(h + reg * np.eye(m), grad * scale + reg * beta)
+                new[t][:, j] = beta - delta
+                step = max(step, float(np.max(np.abs(delta))))
         coef = new
         if step < tol:
             break
