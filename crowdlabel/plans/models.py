@@ -76,7 +76,7 @@ def _cut(spark: SparkSession, df: DataFrame) -> DataFrame:
 def _for_passes(spark: SparkSession, df: DataFrame) -> DataFrame:
     """``df`` materialized for a fit of many passes, in partitions of equal size: most of a pass over a few sparse rows is task start-up."""
     rows = _cut(spark, df)
-    return _cut(spark, rows.repartition(M.fit_partitions(rows)))
+    return _cut(spark, rows.repartition(M.pass_partitions(rows)))
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
