@@ -2,7 +2,7 @@
 
 A label's model is a sum of stumps that tell it from the other labels, fitted by gradient boosting on the log loss
 2 log(1 + exp(-2 y F)) with y = 1 or -1 (Friedman 2001): the first stump fits y, each later one the residuals
-4 y / (1 + exp(2 y F)). Rows are stored as the bins of their stored values. A pass adds up the residuals by bin in every task,
+4 y / (1 + exp(2 y F)). Rows are stored in blocks, as the bins of their stored values. A pass adds up the residuals by bin in every task,
 the best split of each block of features is found where those sums meet, and only the splits reach the driver. So a pass costs as
 much as the stored values, whatever the size of the vocabulary, and nothing has to be kept for a row between passes.
 """
@@ -24,6 +24,7 @@ from crowdlabel.session import checkpoint_dir
 MAX_BINS = 32
 THRESHOLD_ROWS = 10_000  # thresholds are placed by so many rows; all rows count in the choice among them
 BLOCK = 512  # features whose splits are compared in one task
+BLOCKS_SCHEMA = "labels binary, sizes binary, bins binary"  # a batch of rows: their labels, numbers of stored values, and those values' bins
 NEAR = 1 + 1e-9  # gains that differ by less are ties, which go to the first feature and threshold
 STUMPS_SCHEMA = "label int, round int, feature int, threshold double, below double, above double"
 
@@ -74,7 +75,7 @@ class Bins:
 
 def _margins(base: np.ndarray, table: np.ndarray, row: np.ndarray, bins: np.ndarray, n: int) -> np.ndarray:
     """Per label (first axis), the sum of its stumps on each of ``n`` rows, whose stored values are in ``bins``."""
-    return np.stack([b + np.bincount(row, t[bins], n) for b, t in zip(base, table)])
+    return np.stack([b + np.bincount(row, t.take(bins), n) for b, t in zip(base, table)])
 
 
 def _fit_bins(train: DataFrame, seed: int) -> Bins:
@@ -123,11 +124,11 @@ class BoostedStumps:
         def to_bins(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pdf in batches:
                 rows = SparseRows(pdf)
-                found = np.split(layout.value.find(rows.at, rows.values).astype(np.int32), np.cumsum(rows.sizes)[:-1])
-                yield pd.DataFrame({"label": pdf["label"].astype(np.int32), "bins": found[:len(pdf)]})
+                found = layout.value.find(rows.at, rows.values)
+                yield pd.DataFrame({k: [np.asarray(v, np.int32).tobytes()] for k, v in (("labels", pdf["label"]), ("sizes", rows.sizes), ("bins", found))})
 
         rows = train.select(*vector_values("features"), "label").repartition(partitions) \
-            .mapInPandas(to_bins, "label int, bins array<int>").checkpoint()
+            .mapInPandas(to_bins, BLOCKS_SCHEMA).checkpoint()
         chosen, stumps = [], []
         for number in range(rounds):
             best = {}
@@ -166,6 +167,11 @@ class BoostedStumps:
         return cls(spark.read.schema(STUMPS_SCHEMA).parquet(path).collect())
 
 
+def _integers(stored: bytes) -> np.ndarray:
+    # In NumPy's own width for positions, which it would otherwise convert them to for every label.
+    return np.frombuffer(stored, np.int32).astype(np.intp)
+
+
 def _round(rows: DataFrame, layout, chosen: Sequence[tuple], n_labels: int) -> DataFrame:
     """The best next split of each label and block of features, after the stumps ``chosen`` so far."""
 
@@ -173,14 +179,13 @@ def _round(rows: DataFrame, layout, chosen: Sequence[tuple], n_labels: int) -> D
         found = layout.value
         base, table = found.tables(chosen, n_labels)
         total, overall = np.zeros((n_labels + 1, table.shape[1])), np.zeros(n_labels + 1)
-        for batch in batches:
-            labels, lists, n = batch.column("label").to_numpy(), batch.column("bins"), batch.num_rows
-            bins, row = lists.flatten().to_numpy(), np.repeat(np.arange(n), lists.value_lengths().to_numpy())
+        for labels, sizes, bins in (map(_integers, block.values()) for batch in batches for block in batch.to_pylist()):
+            n, row = len(labels), np.repeat(np.arange(len(labels)), sizes)
             y = np.where(labels == np.arange(n_labels)[:, None], 1.0, -1.0)
             if chosen:
                 y = 4 * y / (1 + np.exp(np.minimum(2 * y * _margins(base, table, row, bins, n), 700)))
             for i, residuals in enumerate([*y, np.ones(n)]):
-                total[i] += np.bincount(bins, residuals[row], total.shape[1])
+                total[i] += np.bincount(bins, np.repeat(residuals, sizes), total.shape[1])
                 overall[i] += residuals.sum()
         if overall[-1]:
             parts = range(0, total.shape[1], BLOCK * found.width)

@@ -48,5 +48,13 @@ def test_all_labels_share_the_passes(spark, train):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
+def test_passes_read_blocks_of_rows(spark, train, monkeypatch):
+    counts = []
+    monkeypatch.setattr("crowdlabel.operators.stumps._round", lambda rows, *_: counts.append(rows.count()) or spark.createDataFrame(
+        [(0, 0, 1.0, 0, -1.0, 1.0)], "label int, feature int, gain double, cut int, below double, above double"))
+    BoostedStumps.fit(train, 2, rounds=1)
+    assert counts == [2]
+
+
 def test_tasks_of_a_pass_grow_slowly(spark):
     assert [M.pass_partitions(spark.range(n)) for n in (0, 4_999, 20_000, 400_000, 2_400_000)] == [1, 1, 5, 14, 24]
