@@ -28,11 +28,6 @@ from crowdlabel.operators.stumps import BoostedStumps
 FIT_TASK_ROWS = 5_000
 
 
-def fit_partitions(train: DataFrame) -> int:
-    """How many tasks each pass of an iterative fit gets: their number follows the rows."""
-    return 1 + train.count() // FIT_TASK_ROWS
-
-
 def pass_partitions(rows: DataFrame) -> int:
     """How many tasks each of hundreds of short passes gets: from a dozen on their number grows slowly, as every task sends sums as wide as the features."""
     n = rows.count()
@@ -90,7 +85,7 @@ def fit_forest(train: DataFrame, seed: int = 0, n_trees: int = 100, max_depth: i
                                 predictionCol="_pr")
     # Trees draw their rows by partition and position, so both are fixed before the fit.
     content = F.xxhash64(F.unwrap_udt("features"), "label")
-    rows = balanced_weights(train).repartition(fit_partitions(train), content)
+    rows = balanced_weights(train).repartition(pass_partitions(train), content)
     return rf.fit(rows.sortWithinPartitions(content))
 
 

@@ -56,5 +56,11 @@ def test_passes_read_blocks_of_rows(spark, train, monkeypatch):
     assert counts == [2]
 
 
+def test_forest_tasks_grow_slowly(spark, train, monkeypatch):
+    monkeypatch.setattr(M, "FIT_TASK_ROWS", 1)
+    monkeypatch.setattr(M.RandomForestClassifier, "fit", lambda self, rows: rows.rdd.getNumPartitions())
+    assert M.fit_forest(train) == 12
+
+
 def test_tasks_of_a_pass_grow_slowly(spark):
     assert [M.pass_partitions(spark.range(n)) for n in (0, 4_999, 20_000, 400_000, 2_400_000)] == [1, 1, 5, 14, 24]
