@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from crowdlabel.operators import text as X
 from crowdlabel.operators.ensemble import SoftVoteEnsemble
+from crowdlabel.session import checkpoint_dir
 
 DIM = 32
 WORDS_SCHEMA = "kind string, word string, lemma string"
@@ -41,9 +42,11 @@ class TextFeatures:
     def fit(cls, train: DataFrame, stop: list[str], stop_as_written: list[str] = (), lemmas: dict[str, str] | None = None) -> TextFeatures:
         """Learn the vocabulary (at most 5,000 terms) and its document frequencies from training sentences."""
         words = list(stop), list(stop_as_written), lemmas or {}
-        docs = train.select("sentence_id", cls.tokens(*words).alias("tokens"))
+        # Stored, as Spark would otherwise split the text again for every use of the tokens.
+        checkpoint_dir(train.sparkSession)
+        docs = train.select("sentence_id", cls.tokens(*words).alias("tokens")).checkpoint()
         counts = docs.select("sentence_id", F.explode("tokens").alias("term")).groupBy("sentence_id", "term").agg(F.count(F.lit(1)).alias("count"))
-        terms = X.tfidf_vocabulary(counts, train.count()).orderBy("index").collect()
+        terms = X.tfidf_vocabulary(counts, docs.count()).orderBy("index").collect()
         # MLlib needs a term: tokens are never empty, so this one never occurs.
         known, idf = zip(*((r["term"], r["idf"]) for r in terms)) if terms else ([""], [0.0])
         return cls(PipelineModel([

@@ -8,11 +8,14 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from crowdlabel.functions.sparse import SparseRows, vector_values
 from crowdlabel.operators import models as M
 from crowdlabel.operators.ensemble import KernelSvm, SoftVoteEnsemble
+from crowdlabel.operators import text as X
 from crowdlabel.operators.model_selection import kernel_matrix
+from crowdlabel.operators.text_model import TextFeatures
 from crowdlabel.plans import models as PM
 from crowdlabel.plans import text as TX
 
@@ -50,6 +53,32 @@ def test_features_are_vector_then_tfidf_in_term_order(spark, d):
         assert r.split == split[r.sentence_id] and np.allclose(r.features, want, atol=1e-9)
 
 
+def test_fit_splits_each_text_once(spark, monkeypatch):
+    split = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def tokens(text):
+        split.add(1)
+        return text.split()
+
+    monkeypatch.setattr(TextFeatures, "tokens", staticmethod(lambda *_: tokens("text")))
+    docs = spark.createDataFrame([(i, f"tired word{i % 3}") for i in range(12)], "sentence_id long, text string")
+    TextFeatures.fit(docs, [])
+    assert split.value == 12
+
+
+def test_words_are_looked_up_in_hashed_lists(spark):
+    # Made up: a lexicon with a null lemma, words of other scripts, and words that are in no list.
+    lexicon = {f"word{i}": f"lemma{i % 7}" for i in range(40)} | {"naïve": "naïf", "語": None}
+    words = [*lexicon, "other", "", "word"]
+    df = spark.createDataFrame([(words,)], "words array<string>")
+    row = df.select(X.lemmatize(F.col("words"), lexicon).alias("lemmas"), X.lemmatize(F.col("words"), {}).alias("none"),
+                    X.drop_words(F.col("words"), words[:30]).alias("kept"), X.drop_words(F.col("words"), []).alias("all")).first()
+    assert row.lemmas == [*lexicon.values()] and row.none == [] and row.kept == words[30:] and row.all == words
+    plan = df.select(X.drop_words(F.col("words"), words[:30]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "INSET" in plan and "array_contains" not in plan
+
+
 def test_reloaded_text_model_scores_alike(spark, d, tmp_path):
     rows = PM.classical_model_reload(spark, d, str(tmp_path / "model")).collect()
     truth = {r.sentence_id: r for r in PM.run_rows(spark, d).where("true_label is not null").collect()}
